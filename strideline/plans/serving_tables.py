@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strideline.operators import serving
 from strideline.plans.warehouse import Warehouse
@@ -37,6 +38,10 @@ class ServingTables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _read_bucketed(self, name: str, schema: StructType) -> DataFrame:
+        full = StructType([*schema.fields, StructField("bucket", IntegerType())])
+        return self.spark.read.schema(full).parquet(self.path(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name)).drop("bucket")
 
@@ -65,7 +70,7 @@ class ServingTables:
             return
         fresh = self.compute(users, warehouse)
         for name, rows in fresh.items():
-            current = self.spark.read.parquet(self.path(name)).where(F.col("bucket").isin(buckets)).drop("bucket")
+            current = self._read_bucketed(name, rows.schema).where(F.col("bucket").isin(buckets)).drop("bucket")
             kept = current.join(users, "user_id", "left_anti")
             merged = kept.unionByName(rows).withColumn("bucket", bucket_of("user_id"))
             scratch = f"{self.root}/_scratch/{name}-{uuid.uuid4().hex[:12]}"

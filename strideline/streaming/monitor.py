@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from strideline.sources.stored import _exists
 from strideline.streaming.landing import landing_stream, run_available
 
 SEEN = "fetch_outcomes"
+PERIOD = "period"
 COUNTS = "outcome_counts"
 
 
@@ -18,7 +20,8 @@ class OutcomeMonitor:
     """One row per fetch seen so far, and the counts derived from them, under ``root``.
 
     Counts are exact: a micro-batch records the outcomes of fetches not seen
-    before, then recounts only the requested days the micro-batch holds. A
+    before, then recounts only the requested months the micro-batch holds
+    (both tables are partitioned by month of the requested day). A
     fetch that lands twice, or a replayed micro-batch, is recorded once.
     """
 
@@ -33,21 +36,34 @@ class OutcomeMonitor:
         return self.spark.read.parquet(self.path(SEEN)) if _exists(self.spark, self.path(SEEN)) else None
 
     def apply(self, batch: DataFrame) -> None:
-        outcomes = payload_outcomes(batch).select("fetch_id", "user_id", "date", "kind", "outcome")
-        dates = [r[0] for r in outcomes.select("date").distinct().collect()]
-        if not dates:
-            return
-        seen = self._seen()
-        new = outcomes if seen is None else outcomes.join(seen.where(F.col("date").isin(dates)).select("fetch_id"), "fetch_id", "left_anti")
-        new.write.mode("append").partitionBy("date").parquet(self.path(SEEN))
-        recorded = self.spark.read.parquet(self.path(SEEN)).where(F.col("date").isin(dates))
-        counts = outcome_counts_by_day(recorded)
-        (
-            counts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(self.path(COUNTS))
+        outcomes = (
+            payload_outcomes(batch)
+            .select("fetch_id", "user_id", "date", "kind", "outcome")
+            .withColumn(PERIOD, F.trunc("date", "MM"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
         )
+        try:
+            months = [r[0] for r in outcomes.select(PERIOD).distinct().collect()]
+            if not months:
+                return
+            seen = self._seen()
+            new = outcomes
+            if seen is not None:
+                new = outcomes.join(seen.where(F.col(PERIOD).isin(months)).select("fetch_id"), "fetch_id", "left_anti")
+            new.hint("rebalance", PERIOD).write.mode("append").partitionBy(PERIOD).parquet(self.path(SEEN))
+            # Recount every month the micro-batch holds, also when all its fetches
+            # were seen before, so a replay after a failed recount repairs it.
+            recorded = self.spark.read.parquet(self.path(SEEN)).where(F.col(PERIOD).isin(months))
+            counts = outcome_counts_by_day(recorded).withColumn(PERIOD, F.trunc("date", "MM"))
+            (
+                counts.hint("rebalance", PERIOD)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PERIOD)
+                .parquet(self.path(COUNTS))
+            )
+        finally:
+            outcomes.unpersist()
 
     def counts(self) -> DataFrame:
         cols = ["date", "kind", "outcome", "fetches", "users"]
