@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import json
 import math
 
 import duckdb
@@ -39,9 +40,29 @@ def canon(value):
         return value.isoformat()
     if isinstance(value, (list, tuple)):
         return tuple(canon(v) for v in value)
+    if isinstance(value, dict):
+        return json.dumps(value, sort_keys=True)
+    if isinstance(value, str) and value[:1] in "{[":
+        try:
+            return json.dumps(_json_canon(json.loads(value)), sort_keys=True)
+        except ValueError:
+            return value
     return str(value)
 
 
+def _json_canon(v):
+    """JSON compared by value: numbers as floats rounded, keys sorted."""
+    if isinstance(v, dict):
+        return {k: _json_canon(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_json_canon(x) for x in v]
+    if isinstance(v, bool) or v is None:
+        return v
+    if isinstance(v, (int, float)):
+        return round(float(v), 9)
+    return v
+
+
 def canon_rows(rows, cols):
     out = [tuple(canon(r[c] if isinstance(r, dict) else r[i]) for i, c in enumerate(cols)) for r in rows]
     return sorted(out, key=lambda t: tuple("" if v is None else str(v) for v in t))
