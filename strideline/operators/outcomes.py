@@ -23,7 +23,8 @@ OUTCOMES = ["ok", "empty", "privacy_protected", "error"]
 OUTCOME_COLUMNS = ["fetch_id", "user_id", "date", "kind", "fetched_at", "outcome"]
 
 
-def _outcome(kind: Column, error: Column, rejected: Column, empty: Column) -> Column:
+def classify(kind: Column, error: Column, rejected: Column, empty: Column) -> Column:
+    """The outcome of one fetch from its kind, error text, and whether its payload was rejected or empty."""
     return (
         F.when((kind == "daily_stats") & F.coalesce(error.contains(PRIVACY_MARKER), F.lit(False)), F.lit("privacy_protected"))
         .when(error.isNotNull() | F.coalesce(rejected, F.lit(False)), F.lit("error"))
@@ -49,7 +50,7 @@ def _object_kind_outcomes(fetches: DataFrame, spec: N.ObjectKind) -> DataFrame:
         *OUTCOME_COLUMNS[:-1], "error", F.lit(False).alias("rejected"), F.lit(False).alias("empty")
     )
     both = ok_rows.unionByName(failed)
-    return both.select(*OUTCOME_COLUMNS[:-1], _outcome(F.col("kind"), F.col("error"), F.col("rejected"), F.col("empty")).alias("outcome"))
+    return both.select(*OUTCOME_COLUMNS[:-1], classify(F.col("kind"), F.col("error"), F.col("rejected"), F.col("empty")).alias("outcome"))
 
 
 def _activity_outcomes(fetches: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def _activity_outcomes(fetches: DataFrame) -> DataFrame:
         F.max(F.size("elements") == 0).alias("empty"),
     )
     rejected = per_fetch.not_list | F.coalesce(per_fetch.bad_element, F.lit(False))
-    return per_fetch.select(*OUTCOME_COLUMNS[:-1], _outcome(F.col("kind"), F.col("error"), rejected, F.col("empty")).alias("outcome"))
+    return per_fetch.select(*OUTCOME_COLUMNS[:-1], classify(F.col("kind"), F.col("error"), rejected, F.col("empty")).alias("outcome"))
 
 
 def _opaque_outcomes(fetches: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def _opaque_outcomes(fetches: DataFrame) -> DataFrame:
     rows = _parsed(fetches, F.col("kind").isin(BUNDLED_ONLY_KINDS) | ~F.col("kind").isin(N.KNOWN_KINDS))
     return rows.select(
         *OUTCOME_COLUMNS[:-1],
-        _outcome(F.col("kind"), F.col("error"), F.col("v").isNull(), N.is_empty_json(F.col("v"))).alias("outcome"),
+        classify(F.col("kind"), F.col("error"), F.col("v").isNull(), N.is_empty_json(F.col("v"))).alias("outcome"),
     )
 
 

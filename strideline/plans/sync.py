@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strideline.operators import metrics, normalize, staging
-from strideline.operators.sync_report import sync_summary
+from strideline.operators import metrics, staging
+from strideline.operators.sync_report import summary_from
+from strideline.plans.parsed import ParsedBatch
 from strideline.plans.warehouse import Warehouse
 from strideline.sources.calendar import backfill_dates
 
@@ -31,13 +33,7 @@ STAGERS = {
 
 def touched_days(batch: DataFrame) -> DataFrame:
     """The ``(user_id, date)`` pairs a batch can change: days of heart-rate rows and start days of accepted activities."""
-    hr = normalize.normalize_heart_rate(batch, dedup=False).select("user_id", "date")
-    acts = (
-        normalize.normalize_activities(batch, dedup=False)
-        .where(F.col("start_time").isNotNull())
-        .select("user_id", F.to_date("start_time").alias("date"))
-    )
-    return hr.unionByName(acts).distinct()
+    return ParsedBatch(batch, persist=False).touched()
 
 
 def rescore(heart_rate: DataFrame, activities: DataFrame, touched: DataFrame, now) -> DataFrame:
@@ -51,21 +47,43 @@ def _activities_on(activities: DataFrame, touched: DataFrame) -> DataFrame:
     return days.join(touched, ["user_id", "date"], "left_semi").drop("date")
 
 
-def sync_batch(batch: DataFrame, warehouse: Warehouse, now, restrict_to: DataFrame | None = None) -> DataFrame:
+def stage_parsed(parsed: ParsedBatch, warehouse: Warehouse) -> None:
+    """Append the first writes of a typed batch to the six staging tables and its rejects to the quarantine."""
+    # Every date-keyed staging row carries its fetch's requested date, so the
+    # batch's requested dates bound the partitions all six appends touch.
+    periods = warehouse.periods_of(parsed.batch)
+    warehouse.append_new("staged_activities", staging.stage_activities(parsed.activities()))
+    warehouse.append_new("staged_heart_rate", staging.stage_heart_rate(parsed.normalized("heart_rate")), periods)
+    warehouse.append_new("staged_sleep", staging.stage_sleep(parsed.normalized("sleep")), periods)
+    warehouse.append_new("staged_daily_stats", staging.stage_daily_stats(parsed.normalized("daily_stats")), periods)
+    warehouse.append_new("staged_stress_log", staging.stage_stress_log(parsed.normalized("stress")), periods)
+    warehouse.append_new("staged_body_composition_log", staging.stage_body_composition_log(parsed.normalized("body_composition")), periods)
+    warehouse.append_new("conform_rejects", parsed.rejects(), periods)
+
+
+def sync_batch(batch: DataFrame, warehouse: Warehouse, now, restrict_to: DataFrame | None = None, summary: bool = True):
     """Stage ``batch``, quarantine its rejects, rescore touched days and upsert them; return the sync summary.
 
-    ``restrict_to`` (pairs of ``user_id`` and ``date``) limits which days may be
-    rescored, as a backfill window does.
+    The batch is typed once and its typed rows are kept while the sync runs.
+    ``restrict_to`` (pairs of ``user_id`` and ``date``) limits which days may
+    be rescored, as a backfill window does. With ``summary`` false nothing is
+    returned (a stream's micro-batches need no report).
     """
-    for table, stager in STAGERS.items():
-        warehouse.append_new(table, stager(batch))
-    warehouse.append_new("conform_rejects", normalize.conform_rejects(batch))
-    touched = touched_days(batch)
-    if restrict_to is not None:
-        touched = touched.join(restrict_to.select("user_id", "date"), ["user_id", "date"], "left_semi")
-    updates = rescore(warehouse.read("staged_heart_rate"), warehouse.read("staged_activities"), touched, now)
-    warehouse.upsert_metrics(updates)
-    return sync_summary(batch)
+    parsed = ParsedBatch(batch)
+    try:
+        stage_parsed(parsed, warehouse)
+        touched = parsed.touched()
+        if restrict_to is not None:
+            touched = touched.join(restrict_to.select("user_id", "date"), ["user_id", "date"], "left_semi")
+        updates = rescore(warehouse.read("staged_heart_rate"), warehouse.read("staged_activities"), touched, now)
+        warehouse.upsert_metrics(updates)
+        if not summary:
+            return None
+        report = summary_from(parsed.outcomes(), parsed.activities()).persist(StorageLevel.MEMORY_AND_DISK)
+        report.count()
+        return report
+    finally:
+        parsed.release()
 
 
 def backfill_batch(raw: DataFrame, wearers: DataFrame, as_of, days: int) -> tuple[DataFrame, DataFrame]:

@@ -86,19 +86,21 @@ class Warehouse:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
 
-    def append_new(self, name: str, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet (NULL keys compare equal to stored NULL keys)."""
+    def periods_of(self, df: DataFrame) -> list:
+        """The partitions that rows with ``df``'s dates fall in."""
+        return self._periods(df)
+
+    def append_new(self, name: str, rows: DataFrame, periods: list | None = None) -> None:
+        """Append the rows whose key is not stored yet (NULL keys compare equal to stored NULL keys).
+
+        ``periods``, when known, must cover the rows' dates; the stored keys
+        are then read from those partitions only without a pass over the rows.
+        """
         schema, key, partitioned = TABLES[name]
         cols = [f.name for f in schema.fields]
-        rows = rows.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._append_new(name, rows, key, cols, partitioned)
-        finally:
-            rows.unpersist()
-
-    def _append_new(self, name, rows, key, cols, partitioned) -> None:
+        rows = rows.select(*cols)
         if partitioned:
-            periods = self._periods(rows)
+            periods = self._periods(rows) if periods is None else periods
             if not periods:
                 return
             stored = self._read(name, periods)

@@ -26,7 +26,7 @@ def sync_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, che
     """
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        sync_batch(batch, warehouse, _now(now))
+        sync_batch(batch, warehouse, _now(now), summary=False)
 
     writer = landing_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply)
     return run_available(writer, checkpoint)
@@ -60,7 +60,7 @@ def refresh_serving(
     serving_tables.init_if_missing(wearers, warehouse)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        sync_batch(batch, warehouse, _now(now))
+        sync_batch(batch, warehouse, _now(now), summary=False)
         touched = batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()
         serving_tables.refresh(wearers.join(touched, "user_id", "left_semi"), warehouse)
 
