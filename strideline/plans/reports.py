@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strideline.operators import bundles, metrics, normalize, outcomes, quality, serving, settings, staging, sync_report, upsert
+from strideline.operators import bundles, metrics, normalize, outcomes, predictions, quality, serving, settings, staging, sync_report, upsert
 from strideline.plans import tables
 from strideline.sources import calendar, landing, stored
 
@@ -202,6 +202,10 @@ def trend_points(spark: SparkSession, root: str, as_of=STORE_AS_OF, days: int =
     return serving.trend_points(health_trends(spark, root, as_of, days))
 
 
+def health_predictions(spark: SparkSession, root: str, as_of=STORE_AS_OF, horizon: int = predictions.HORIZON_DAYS) -> DataFrame:
+    return predictions.health_predictions(tables.stored_metrics(spark, root), as_of, horizon)
+
+
 def approx_score_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_score_percentiles(tables.stored_metrics(spark, root))
 
