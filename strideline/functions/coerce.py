@@ -6,7 +6,7 @@ Each coerced column comes with a problem column: NULL when the value fits,
 Numbers round half away from zero to the column's scale (``1800.5`` seconds
 is stored as 1801), which is Spark's ``round`` on decimals.
 
-The work is laid out as a few narrow projections (look up, inspect, judge,
+The work is laid out as three projections (look up and inspect, judge,
 pick), each referring to the previous one's columns, so that expressions stay
 small enough for whole-stage code generation however many keys a payload has.
 """
@@ -16,8 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 MALFORMED = "malformed"
 OUT_OF_RANGE = "out_of_range"
@@ -86,86 +85,97 @@ def problem_column(f: Field) -> str:
     return f"{f.column}__problem"
 
 
-def _range(f: Field) -> tuple[Column, Column] | None:
+def _range(f: Field) -> tuple[int, int] | None:
     if f.kind == "int":
-        return F.lit(-(2**31)), F.lit(2**31 - 1)
+        return -(2**31), 2**31 - 1
     if f.kind == "bigint":
-        return F.lit(-(2**63)), F.lit(2**63 - 1)
+        return -(2**63), 2**63 - 1
     if f.kind == "decimal":
         limit = 10 ** (f.precision - f.scale)
-        return F.lit(-limit), F.lit(limit)
+        return -limit, limit
     return None
 
 
+_NUMBER_TEST = "({t} IN ({types}) OR startswith({t}, 'DECIMAL'))"
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
 def with_typed_fields(df: DataFrame, source: str, fields: Sequence[Field]) -> DataFrame:
-    """Add a typed column and a problem column for every field of the JSON object in variant ``source``."""
+    """Add a typed column and a problem column for every field of the JSON object in variant ``source``.
+
+    The expressions are written as SQL text, so a payload kind with many keys
+    costs three calls into the JVM rather than hundreds.
+    """
+    types = ", ".join(f"'{t}'" for t in _NUMBER_TYPES)
     v = {f.column: f"__v_{f.column}" for f in fields}
     t = {f.column: f"__t_{f.column}" for f in fields}
     n = {f.column: f"__n_{f.column}" for f in fields}
-    # Look up each key once.
-    df = df.select("*", *[F.try_variant_get(F.col(source), f"$.{f.path}", "variant").alias(v[f.column]) for f in fields])
-    # Inspect: JSON type, and the value read widely (exact decimal, double or text).
-    inspect = []
+    # Look up each key and inspect it: its JSON type, and the value read
+    # widely (exact decimal, double or text).
+    looked = []
     for f in fields:
-        var = F.col(v[f.column])
-        inspect.append(F.schema_of_variant(var).alias(t[f.column]))
+        var = f"try_variant_get({_q(source)}, '$.{f.path}', 'variant')"
+        looked.append(f"{var} AS {_q(v[f.column])}")
+        looked.append(f"schema_of_variant({var}) AS {_q(t[f.column])}")
         if f.kind in ("int", "bigint", "decimal"):
-            inspect.append(F.round(F.try_variant_get(var, "$", _WIDE), f.scale).alias(n[f.column]))
+            looked.append(f"round(try_variant_get({var}, '$', '{_WIDE}'), {f.scale}) AS {_q(n[f.column])}")
         elif f.kind == "double":
-            inspect.append(F.try_variant_get(var, "$", "double").alias(n[f.column]))
+            looked.append(f"try_variant_get({var}, '$', 'double') AS {_q(n[f.column])}")
         else:
-            inspect.append(F.try_variant_get(var, "$", "string").alias(n[f.column]))
-    df = df.select("*", *inspect)
-    # Judge: why a present value cannot be stored.
+            looked.append(f"try_variant_get({var}, '$', 'string') AS {_q(n[f.column])}")
+    df = df.selectExpr("*", *looked)
+    # Judge why a present value cannot be stored.
     judged = []
     for f in fields:
-        var, sch, num = F.col(v[f.column]), F.col(t[f.column]), F.col(n[f.column])
-        absent = var.isNull() | F.is_variant_null(var)
-        is_number = sch.isin(*_NUMBER_TYPES) | sch.startswith("DECIMAL")
+        var, sch, num = _q(v[f.column]), _q(t[f.column]), _q(n[f.column])
+        is_number = _NUMBER_TEST.format(t=sch, types=types)
         if f.kind in ("int", "bigint", "decimal"):
             lo, hi = _range(f)
             if f.kind == "decimal":
-                fits = num.isNotNull() & (num > lo) & (num < hi)
+                fits = f"({num} IS NOT NULL AND {num} > {lo} AND {num} < {hi})"
             else:
-                fits = num.isNotNull() & (num >= lo) & (num <= hi)
-            problem = F.when(~is_number, F.lit(MALFORMED)).when(~fits, F.lit(OUT_OF_RANGE))
+                fits = f"({num} IS NOT NULL AND {num} >= {lo} AND {num} <= {hi})"
+            problem = f"CASE WHEN NOT {is_number} THEN '{MALFORMED}' WHEN NOT {fits} THEN '{OUT_OF_RANGE}' END"
         elif f.kind == "double":
-            problem = F.when(~is_number, F.lit(MALFORMED)).when(
-                num.isNull() | (F.abs(num) == F.lit(float("inf"))), F.lit(OUT_OF_RANGE)
+            problem = (
+                f"CASE WHEN NOT {is_number} THEN '{MALFORMED}' "
+                f"WHEN {num} IS NULL OR abs({num}) = double('inf') THEN '{OUT_OF_RANGE}' END"
             )
         elif f.kind == "timestamp":
-            blank = (sch == F.lit("STRING")) & (num == F.lit(""))
-            good = (sch == F.lit("STRING")) & num.rlike(LOCAL_TIMESTAMP_PATTERN) & num.try_cast("timestamp_ntz").isNotNull()
-            problem = F.when(blank, F.lit(None).cast("string")).when(~good, F.lit(MALFORMED))
+            pattern = LOCAL_TIMESTAMP_PATTERN.replace("\\", "\\\\")
+            good = f"({sch} = 'STRING' AND {num} RLIKE '{pattern}' AND try_cast({num} AS timestamp_ntz) IS NOT NULL)"
+            problem = f"CASE WHEN {sch} = 'STRING' AND {num} = '' THEN NULL WHEN NOT {good} THEN '{MALFORMED}' END"
         else:
-            problem = F.lit(None).cast("string")
-        judged.append(F.when(absent, F.lit(None).cast("string")).otherwise(problem).alias(problem_column(f)))
-    df = df.select("*", *judged)
-    # Pick the stored value.
+            problem = "CAST(NULL AS string)"
+        absent = f"({var} IS NULL OR is_variant_null({var}))"
+        judged.append(f"CASE WHEN {absent} THEN CAST(NULL AS string) ELSE {problem} END AS {_q(problem_column(f))}")
+    df = df.selectExpr("*", *judged)
+    # Pick the stored value, and keep only the caller's columns plus the new ones.
+    internal = {*v.values(), *t.values(), *n.values()}
     picked = []
     for f in fields:
-        var, num, prob = F.col(v[f.column]), F.col(n[f.column]), F.col(problem_column(f))
+        var, num, prob = _q(v[f.column]), _q(n[f.column]), _q(problem_column(f))
         if f.kind == "timestamp":
-            stored = F.when(num != F.lit(""), num.try_cast("timestamp_ntz"))
+            stored = f"CASE WHEN {num} <> '' THEN try_cast({num} AS timestamp_ntz) END"
         else:
-            stored = num.cast(f.dtype)
-        value = F.when(F.is_variant_null(var) | prob.isNotNull(), F.lit(None).cast(f.dtype)).otherwise(stored)
+            stored = f"CAST({num} AS {f.dtype})"
+        value = f"CASE WHEN is_variant_null({var}) OR {prob} IS NOT NULL THEN CAST(NULL AS {f.dtype}) ELSE {stored} END"
         if f.default is not None:
-            value = F.when(var.isNull(), F.lit(f.default).cast(f.dtype)).otherwise(value)
-        picked.append(value.alias(f.column))
-    df = df.select("*", *picked)
-    return df.drop(*v.values(), *t.values(), *n.values())
-
-
-def first_problem(*problems: Column) -> Column:
-    """The most serious of several problems: malformed, then out of range, then too long."""
-    found = F.array(*problems)
+            default = f"'{f.default}'" if isinstance(f.default, str) else str(f.default)
+            value = f"CASE WHEN {var} IS NULL THEN CAST({default} AS {f.dtype}) ELSE {value} END"
+        picked.append(f"{value} AS {_q(f.column)}")
+    keep = [_q(c) for c in df.columns if c not in internal]
+    return df.selectExpr(*keep, *picked)
 
-    def anyof(reason):
-        return F.coalesce(F.array_contains(found, F.lit(reason)), F.lit(False))
 
+def first_problem_sql(problems: Sequence[str]) -> str:
+    """The most serious of several problems (SQL expressions): malformed, then out of range, then too long."""
+    found = f"array({', '.join(problems)})"
     return (
-        F.when(anyof(MALFORMED), F.lit(MALFORMED))
-        .when(anyof(OUT_OF_RANGE), F.lit(OUT_OF_RANGE))
-        .when(anyof(TOO_LONG), F.lit(TOO_LONG))
+        f"CASE WHEN coalesce(array_contains({found}, '{MALFORMED}'), false) THEN '{MALFORMED}' "
+        f"WHEN coalesce(array_contains({found}, '{OUT_OF_RANGE}'), false) THEN '{OUT_OF_RANGE}' "
+        f"WHEN coalesce(array_contains({found}, '{TOO_LONG}'), false) THEN '{TOO_LONG}' END"
     )

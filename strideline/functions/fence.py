@@ -14,12 +14,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+
+def _q(name: str) -> str:
+    return f"`{name}`"
 
 
 def fence(df: DataFrame, computed: Sequence[str]) -> DataFrame:
     """``df`` with ``computed`` materialised per row; column order is kept."""
     computed = list(computed)
-    passthrough = [c for c in df.columns if c not in computed]
-    fenced = df.select(*passthrough, F.inline(F.array(F.struct(*computed))))
-    return fenced.select(*df.columns)
+    columns = df.columns
+    passthrough = [_q(c) for c in columns if c not in computed]
+    inner = ", ".join(_q(c) for c in computed)
+    fenced = df.selectExpr(*passthrough, f"inline(array(struct({inner})))")
+    return fenced.selectExpr(*[_q(c) for c in columns])

@@ -30,7 +30,7 @@ from strideline.functions.coerce import (
     bigint_field,
     decimal_field,
     double_field,
-    first_problem,
+    first_problem_sql,
     int_field,
     problem_column,
     text_field,
@@ -203,33 +203,31 @@ def typed_payloads(raw: DataFrame, spec: ObjectKind, dedup: bool = True) -> Data
     not rejected; other values that are not objects are ``malformed``.
     """
     fetches = successful_fetches(raw, spec.kind, dedup)
-    v = F.col("v")
+    as_map = "try_variant_get({x}, '$', 'map<string,variant>')"
+    as_list = "try_variant_get({x}, '$', 'array<variant>')"
+    empty_json = "(is_variant_null({x}) OR size(" + as_map + ") = 0 OR size(" + as_list + ") = 0)"
     if spec.unwrap_list:
-        first = element(v, 0)
-        counted = F.when(as_array(v).isNotNull(), first).otherwise(v)
-        empty = is_empty_json(v) | F.is_variant_null(first) | is_empty_json(counted)
+        first = "try_variant_get(v, '$[0]', 'variant')"
+        counted = f"CASE WHEN {as_list.format(x='v')} IS NOT NULL THEN {first} ELSE v END"
+        empty = f"({empty_json.format(x='v')} OR is_variant_null({first}) OR {empty_json.format(x='counted')})"
     else:
-        counted = v
-        empty = F.is_variant_null(v) | (F.size(_as_map(v)) == 0)
-    fetches = fetches.select("*", counted.alias("counted"))
-    fetches = fetches.select("*", F.coalesce(F.col("v").isNotNull() & empty, F.lit(False)).alias("empty"))
+        counted = "v"
+        empty = f"(is_variant_null(v) OR size({as_map.format(x='v')}) = 0)"
+    fetches = fetches.selectExpr("*", f"{counted} AS counted")
+    fetches = fetches.selectExpr("*", f"coalesce(v IS NOT NULL AND {empty}, false) AS empty")
     typed = with_typed_fields(fetches, "counted", spec.fields)
-    problems = [F.col(problem_column(f)) for f in spec.fields]
+    problems = [f"`{problem_column(f)}`" for f in spec.fields]
     for parent in spec.parents:
-        node = F.try_variant_get(F.col("counted"), f"$.{parent}", "variant")
-        problems.append(F.when(node.isNotNull() & ~F.is_variant_null(node) & ~is_object(node), F.lit(MALFORMED)))
-    shape = F.when(F.col("v").isNull() | ~is_object(F.col("counted")), F.lit(MALFORMED))
-    problem = F.when(~F.col("empty"), F.coalesce(shape, first_problem(*problems)))
-    typed = typed.select("*", problem.alias("problem"))
-    typed = typed.select(
-        *_KEYS,
-        "kind",
-        "extracted_at",
-        "payload",
-        "v",
-        *spec.columns,
-        "problem",
-        (F.col("problem").isNull() & ~F.col("empty")).alias("yields"),
+        node = f"try_variant_get(counted, '$.{parent}', 'variant')"
+        problems.append(
+            f"CASE WHEN {node} IS NOT NULL AND NOT is_variant_null({node}) "
+            f"AND try_variant_get({node}, '$', 'struct<>') IS NULL THEN '{MALFORMED}' END"
+        )
+    shape = f"CASE WHEN v IS NULL OR try_variant_get(counted, '$', 'struct<>') IS NULL THEN '{MALFORMED}' END"
+    problem = f"CASE WHEN NOT empty THEN coalesce({shape}, {first_problem_sql(problems)}) END"
+    typed = typed.selectExpr("*", f"{problem} AS problem")
+    typed = typed.selectExpr(
+        *_KEYS, "kind", "extracted_at", "payload", "v", *spec.columns, "problem", "(problem IS NULL AND NOT empty) AS yields"
     )
     return fence(typed, ["v", *spec.columns, "problem", "yields"])
 
@@ -284,35 +282,33 @@ def activity_payloads(raw: DataFrame, dedup: bool = True) -> DataFrame:
 
 def element_problems(items: DataFrame, source: str) -> DataFrame:
     """Add the typed activity columns and ``problem`` (NULL when accepted) for the element in ``source``."""
-    el = F.col(source)
-    items = items.select(
+    el = f"`{source}`"
+    items = items.selectExpr(
         "*",
-        F.try_variant_get(el, "$.activityType", "variant").alias("atype"),
-        is_object(el).alias("el_is_object"),
+        f"try_variant_get({el}, '$.activityType', 'variant') AS atype",
+        f"try_variant_get({el}, '$', 'struct<>') IS NOT NULL AS el_is_object",
     )
-    items = items.select(
+    items = items.selectExpr(
         "*",
-        F.try_variant_get(F.col("atype"), "$.typeKey", "variant").alias("type_key"),
-        is_object(F.col("atype")).alias("atype_is_object"),
+        "try_variant_get(atype, '$.typeKey', 'variant') AS type_key",
+        "try_variant_get(atype, '$', 'struct<>') IS NOT NULL AS atype_is_object",
     )
     typed = with_typed_fields(items, source, ACTIVITY_FIELDS)
-    atype, type_key = F.col("atype"), F.col("type_key")
-    activity_type = (
-        F.when(atype.isNull() | type_key.isNull(), F.lit("unknown"))
-        .when(F.is_variant_null(type_key), F.lit(None).cast("string"))
-        .otherwise(F.try_variant_get(type_key, "$", "string"))
-    )
-    typed = typed.select("*", activity_type.alias("activity_type"))
-    type_problem = F.when(atype.isNotNull() & ~F.col("atype_is_object"), F.lit(MALFORMED))
-    too_long = F.when(
-        (F.length("activity_type") > ACTIVITY_TYPE_MAX) | (F.length("activity_name") > ACTIVITY_NAME_MAX),
-        F.lit(TOO_LONG),
+    typed = typed.selectExpr(
+        "*",
+        "CASE WHEN atype IS NULL OR type_key IS NULL THEN 'unknown' WHEN is_variant_null(type_key) THEN CAST(NULL AS string) "
+        "ELSE try_variant_get(type_key, '$', 'string') END AS activity_type",
     )
-    problem = F.when(~F.col("el_is_object"), F.lit(MALFORMED)).otherwise(
-        first_problem(type_problem, *[F.col(problem_column(f)) for f in ACTIVITY_FIELDS], too_long)
+    type_problem = f"CASE WHEN atype IS NOT NULL AND NOT atype_is_object THEN '{MALFORMED}' END"
+    too_long = (
+        f"CASE WHEN length(activity_type) > {ACTIVITY_TYPE_MAX} OR length(activity_name) > {ACTIVITY_NAME_MAX} "
+        f"THEN '{TOO_LONG}' END"
     )
-    internal = ["atype", "el_is_object", "type_key", "atype_is_object", *[problem_column(f) for f in ACTIVITY_FIELDS]]
-    typed = typed.select("*", problem.alias("problem")).drop(*internal)
+    problems = [type_problem, *[f"`{problem_column(f)}`" for f in ACTIVITY_FIELDS], too_long]
+    problem = f"CASE WHEN NOT el_is_object THEN '{MALFORMED}' ELSE {first_problem_sql(problems)} END"
+    internal = {"atype", "el_is_object", "type_key", "atype_is_object", *[problem_column(f) for f in ACTIVITY_FIELDS]}
+    keep = [f"`{c}`" for c in typed.columns if c not in internal]
+    typed = typed.selectExpr(*keep, f"{problem} AS problem")
     return fence(typed, [*ACTIVITY_COLUMNS, "problem"])
 
 
