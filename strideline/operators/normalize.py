@@ -233,8 +233,11 @@ def typed_payloads(raw: DataFrame, spec: ObjectKind, dedup: bool = True) -> Data
 
 
 def _normalized(raw: DataFrame, spec: ObjectKind, dedup: bool) -> DataFrame:
-    typed = typed_payloads(raw, spec, dedup).where("yields")
-    return typed.select(*_KEYS, *spec.columns, "extracted_at")
+    # Copies of a fetch are identical, so they are dropped after typing, on
+    # the narrow typed rows, instead of shuffling whole payloads first.
+    typed = typed_payloads(raw, spec, dedup=False).where("yields")
+    rows = typed.select(*_KEYS, *spec.columns, "extracted_at")
+    return rows.dropDuplicates(["fetch_id"]) if dedup else rows
 
 
 def normalize_heart_rate(raw: DataFrame, dedup: bool = True) -> DataFrame:
@@ -333,8 +336,9 @@ def typed_activity_elements(raw: DataFrame, dedup: bool = True) -> DataFrame:
 
 def normalize_activities(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """One typed row per accepted element of every activities list."""
-    typed = typed_activity_elements(raw, dedup).where(F.col("problem").isNull())
-    return typed.select("fetch_id", "position", "user_id", "date", *ACTIVITY_COLUMNS, "extracted_at")
+    typed = typed_activity_elements(raw, dedup=False).where(F.col("problem").isNull())
+    rows = typed.select("fetch_id", "position", "user_id", "date", *ACTIVITY_COLUMNS, "extracted_at")
+    return rows.dropDuplicates(["fetch_id", "position"]) if dedup else rows
 
 
 # --------------------------------------------------------------------- rejects
@@ -351,19 +355,20 @@ def conform_rejects(raw: DataFrame) -> DataFrame:
     no_position = F.lit(None).cast("int").alias("position")
     payload_raw = F.when(F.col("v").isNull(), F.col("payload")).otherwise(F.to_json(F.col("v"))).alias("raw")
     elements = (
-        typed_activity_elements(raw)
+        typed_activity_elements(raw, dedup=False)
         .where(F.col("problem").isNotNull())
         .select(*_KEYS, "position", "kind", F.col("problem").alias("reason"), "raw")
     )
     parts = [elements.select(*REJECT_COLUMNS)]
-    lists = activity_payloads(raw).where(F.col("problem").isNotNull())
+    lists = activity_payloads(raw, dedup=False).where(F.col("problem").isNotNull())
     parts.append(lists.select(*_KEYS, no_position, "kind", F.col("problem").alias("reason"), payload_raw).select(*REJECT_COLUMNS))
     for spec in OBJECT_KINDS:
-        rejected = typed_payloads(raw, spec).where(F.col("problem").isNotNull())
+        rejected = typed_payloads(raw, spec, dedup=False).where(F.col("problem").isNotNull())
         parts.append(
             rejected.select(*_KEYS, no_position, "kind", F.col("problem").alias("reason"), payload_raw).select(*REJECT_COLUMNS)
         )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    # Copies of a fetch give identical rejects; drop them on the narrow rows.
+    return out.dropDuplicates(["fetch_id", "position"])
