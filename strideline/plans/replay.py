@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strideline.operators import metrics, normalize, staging
-from strideline.plans.sync import rescore, touched_days
+from strideline.plans.sync import rescore
 
 SCORED_COLUMNS = [
     "user_id",
@@ -29,20 +29,35 @@ SCORED_COLUMNS = [
 ]
 
 
+def rescore_from(hr_rows: DataFrame, act_rows: DataFrame, cutoff) -> DataFrame:
+    """Metrics of the user-days touched by typed rows extracted at or after ``cutoff``, staging all rows."""
+    since = F.col("extracted_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    touched = (
+        hr_rows.where(since)
+        .select("user_id", "date")
+        .unionByName(
+            act_rows.where(since & F.col("start_time").isNotNull()).select("user_id", F.to_date("start_time").alias("date"))
+        )
+        .distinct()
+    )
+    hr = staging.stage_heart_rate(hr_rows)
+    acts = staging.stage_activities(act_rows)
+    return rescore(hr, acts, touched, None).select(*SCORED_COLUMNS)
+
+
 def rescore_touched_days(raw: DataFrame, cutoff) -> DataFrame:
     """Metrics of the user-days touched by fetches at or after ``cutoff``, from staging over the whole table."""
-    batch = raw.where(F.col("fetched_at") >= F.lit(cutoff).cast("timestamp_ntz"))
-    touched = touched_days(batch)
-    hr = staging.staged_heart_rate_from(raw)
-    acts = staging.staged_activities_from(raw)
-    return rescore(hr, acts, touched, None).select(*SCORED_COLUMNS)
+    return rescore_from(normalize.normalize_heart_rate(raw, dedup=False), normalize.normalize_activities(raw, dedup=False), cutoff)
 
 
 def daily_sync_replay(raw: DataFrame) -> DataFrame:
     """What each daily run would write, for every fetch day in order; one row per run and touched scored day."""
+    return replay_from(normalize.normalize_heart_rate(raw, dedup=False), normalize.normalize_activities(raw, dedup=False))
+
+
+def replay_from(hr_rows: DataFrame, act_rows: DataFrame) -> DataFrame:
+    """The replay from typed heart-rate and activity rows (copies of a fetch may repeat)."""
     run_of = F.to_date("extracted_at")
-    hr_rows = normalize.normalize_heart_rate(raw, dedup=False)
-    act_rows = normalize.normalize_activities(raw, dedup=False)
 
     touches = (
         hr_rows.select(run_of.alias("batch_date"), "user_id", "date")

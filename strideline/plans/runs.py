@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strideline.operators import bundles, metrics, normalize, settings
 from strideline.plans import replay, reports, sync, tables
+from strideline.plans.parsed import ParsedBatch
 from strideline.plans.warehouse import Warehouse
 from strideline.session import run_dir
 from strideline.sources.calendar import DEFAULT_BACKFILL_DAYS
@@ -27,7 +28,8 @@ def _warehouse(spark: SparkSession, job: str) -> Warehouse:
 
 def _stage(spark: SparkSession, root: str, table: str) -> DataFrame:
     wh = _warehouse(spark, table)
-    wh.append_new(table, sync.STAGERS[table](tables.raw_fetches(spark, root)))
+    raw = tables.raw_fetches(spark, root)
+    wh.append_new(table, sync.STAGERS[table](raw), wh.periods_of(raw))
     return wh.read(table)
 
 
@@ -59,7 +61,8 @@ def stage_body_composition_log(spark: SparkSession, root: str) -> DataFrame:
 def conform_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantine of rejected payloads and activity elements and read it back."""
     wh = _warehouse(spark, "conform_rejects")
-    wh.append_new("conform_rejects", normalize.conform_rejects(tables.raw_fetches(spark, root)))
+    raw = tables.raw_fetches(spark, root)
+    wh.append_new("conform_rejects", normalize.conform_rejects(raw), wh.periods_of(raw))
     return wh.read("conform_rejects").select(*normalize.REJECT_COLUMNS)
 
 
@@ -86,13 +89,25 @@ def backfill_sync(spark: SparkSession, root: str, as_of=reports.AS_OF, days: int
 
 
 def rescore_touched_days(spark: SparkSession, root: str, cutoff=RESCORE_CUTOFF) -> DataFrame:
-    return replay.rescore_touched_days(tables.raw_fetches(spark, root), cutoff)
+    """Rescore only the user-days touched by fetches from ``cutoff`` on; the typed rows are computed once."""
+    out = run_dir(spark, "rescore_touched_days")
+    parsed = ParsedBatch(tables.raw_fetches(spark, root))
+    try:
+        replay.rescore_from(parsed.normalized("heart_rate"), parsed.activities(), cutoff).write.mode("overwrite").parquet(out)
+    finally:
+        parsed.release()
+    return spark.read.parquet(out).select(*replay.SCORED_COLUMNS)
 
 
 def daily_sync_replay(spark: SparkSession, root: str) -> DataFrame:
     """What each daily run writes when fetches are replayed one fetch day at a time; recorded per run."""
     out = run_dir(spark, "daily_sync_replay")
-    replay.daily_sync_replay(tables.raw_fetches(spark, root)).write.mode("overwrite").partitionBy("batch_date").parquet(out)
+    parsed = ParsedBatch(tables.raw_fetches(spark, root))
+    try:
+        result = replay.replay_from(parsed.normalized("heart_rate"), parsed.activities())
+        result.write.mode("overwrite").partitionBy("batch_date").parquet(out)
+    finally:
+        parsed.release()
     cols = ["batch_date", *replay.SCORED_COLUMNS]
     return spark.read.parquet(out).select(*cols)
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strideline.operators import serving
 from strideline.plans.warehouse import Warehouse
-from strideline.sources.stored import _exists
+from strideline.sources.stored import path_exists
 
 BUCKETS = 64
 
@@ -57,7 +57,7 @@ class ServingTables:
 
     def init_if_missing(self, wearers: DataFrame, warehouse: Warehouse) -> None:
         """Compute every wearer's rows once, when the tables do not exist yet."""
-        if _exists(self.spark, self.path(OVERVIEW)):
+        if path_exists(self.spark, self.path(OVERVIEW)):
             return
         for name, rows in self.compute(wearers, warehouse).items():
             rows.withColumn("bucket", bucket_of("user_id")).write.mode("overwrite").partitionBy("bucket").parquet(self.path(name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from strideline.operators.outcomes import payload_outcomes
 from strideline.operators.quality import outcome_counts_by_day
-from strideline.sources.stored import _exists
+from strideline.sources.stored import path_exists
 from strideline.streaming.landing import landing_stream, run_available
 
 SEEN = "fetch_outcomes"
@@ -33,7 +33,7 @@ class OutcomeMonitor:
         return f"{self.root}/{name}"
 
     def _seen(self) -> DataFrame | None:
-        return self.spark.read.parquet(self.path(SEEN)) if _exists(self.spark, self.path(SEEN)) else None
+        return self.spark.read.parquet(self.path(SEEN)) if path_exists(self.spark, self.path(SEEN)) else None
 
     def apply(self, batch: DataFrame) -> None:
         outcomes = (
