@@ -27,7 +27,7 @@ def outcome_counts_by_day(outcomes: DataFrame) -> DataFrame:
 
 def late_fetch_report(raw: DataFrame) -> DataFrame:
     """How many days after the requested day fetches arrive, per kind, and how many of them failed."""
-    fetches = distinct_fetches(raw)
+    fetches = distinct_fetches(raw.select("fetch_id", "kind", "date", "fetched_at", "error"))
     lag = F.datediff(F.to_date("fetched_at"), F.col("date")).cast("int")
     return fetches.groupBy("kind", lag.alias("lag_days")).agg(
         F.count(F.lit(1)).alias("fetches"), F.count("error").alias("failed")
@@ -40,7 +40,7 @@ def failed_fetches_to_retry(outcomes: DataFrame, raw: DataFrame) -> DataFrame:
     Privacy-protected fetches are not retryable. ``last_error`` is NULL when the
     failure was an invalid or rejected payload rather than a fetch error.
     """
-    errors = distinct_fetches(raw).select("fetch_id", "error")
+    errors = distinct_fetches(raw.select("fetch_id", "error"))
     rows = outcomes.join(errors, "fetch_id", "left")
     latest = F.max_by(F.struct("outcome", "fetched_at", "error"), F.struct("fetched_at", "fetch_id"))
     groups = rows.groupBy("user_id", "kind", "date").agg(latest.alias("last"), F.count(F.lit(1)).alias("attempts"))

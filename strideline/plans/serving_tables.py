@@ -82,4 +82,4 @@ class ServingTables:
                 .partitionBy("bucket")
                 .parquet(self.path(name))
             )
-            warehouse._remove(scratch)
+            warehouse.remove_scratch(scratch)

@@ -145,11 +145,11 @@ class Warehouse:
             self._write(merged, scratch, "overwrite", False)
             staged = self.spark.read.schema(schemas.DAILY_METRICS).parquet(scratch).select(*schemas.METRIC_COLUMNS)
             self._write(staged, self.path("daily_metrics"), "overwrite", True, dynamic=True)
-            self._remove(scratch)
+            self.remove_scratch(scratch)
         finally:
             updates.unpersist()
 
-    def _remove(self, path: str) -> None:
+    def remove_scratch(self, path: str) -> None:
         """Delete a scratch folder this warehouse created."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
