@@ -6,7 +6,7 @@ Each coerced column comes with a problem column: NULL when the value fits,
 Numbers round half away from zero to the column's scale (``1800.5`` seconds
 is stored as 1801), which is Spark's ``round`` on decimals.
 
-The work is laid out as three projections (look up and inspect, judge,
+The work is laid out as three projections (look up and inspect, check,
 pick), each referring to the previous one's columns, so that expressions stay
 small enough for whole-stage code generation however many keys a payload has.
 """
@@ -127,8 +127,8 @@ def with_typed_fields(df: DataFrame, source: str, fields: Sequence[Field]) -> Da
         else:
             looked.append(f"try_variant_get({var}, '$', 'string') AS {_q(n[f.column])}")
     df = df.selectExpr("*", *looked)
-    # Judge why a present value cannot be stored.
-    judged = []
+    # Check why a present value cannot be stored.
+    checked = []
     for f in fields:
         var, sch, num = _q(v[f.column]), _q(t[f.column]), _q(n[f.column])
         is_number = _NUMBER_TEST.format(t=sch, types=types)
@@ -151,8 +151,8 @@ def with_typed_fields(df: DataFrame, source: str, fields: Sequence[Field]) -> Da
         else:
             problem = "CAST(NULL AS string)"
         absent = f"({var} IS NULL OR is_variant_null({var}))"
-        judged.append(f"CASE WHEN {absent} THEN CAST(NULL AS string) ELSE {problem} END AS {_q(problem_column(f))}")
-    df = df.selectExpr("*", *judged)
+        checked.append(f"CASE WHEN {absent} THEN CAST(NULL AS string) ELSE {problem} END AS {_q(problem_column(f))}")
+    df = df.selectExpr("*", *checked)
     # Pick the stored value, and keep only the caller's columns plus the new ones.
     internal = {*v.values(), *t.values(), *n.values()}
     picked = []

@@ -35,7 +35,7 @@ WITH f AS (
          AND NOT (st_t = 'VARCHAR' AND regexp_full_match(st_s, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
                   AND try_strptime(st_s, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS bad_start
     FROM parts
-), judged AS (
+), checked AS (
     SELECT *,
         (vt <> 'OBJECT' OR (at_t IS NOT NULL AND at_t <> 'OBJECT') OR bad_start
          OR (id_t IS NOT NULL AND id_t <> 'NULL' AND (id_n IS NULL OR id_n < -9223372036854775808 OR id_n > 9223372036854775807))
@@ -61,4 +61,4 @@ SELECT fetch_id, position, user_id, date,
     CAST(CASE WHEN sp_t IS NULL THEN 0 ELSE sp_n END AS DECIMAL(10, 3)) AS avg_speed,
     CAST(CASE WHEN el_t IS NULL THEN 0 ELSE el_n END AS DECIMAL(10, 2)) AS elevation_gain,
     fetched_at AS extracted_at
-FROM judged WHERE NOT rejected
+FROM checked WHERE NOT rejected

@@ -17,7 +17,7 @@ WITH f AS (
         (json_type(j) = 'NULL' OR (json_type(j) = 'OBJECT' AND json_keys(j) = []) OR (json_type(j) = 'ARRAY' AND json_array_length(j) = 0)) AS empty_json,
         CASE WHEN json_type(j) = 'ARRAY' THEN json_extract(j, '$[0]') ELSE j END AS counted
     FROM f
-), judged AS (
+), checked AS (
     SELECT s.*,
         CASE
             WHEN kind = 'activities' THEN json_type(j) <> 'ARRAY' OR coalesce(e.n, 0) <> coalesce(a.n, 0)
@@ -37,4 +37,4 @@ SELECT fetch_id, user_id, date, kind, fetched_at,
          WHEN error IS NOT NULL OR j IS NULL OR rejected THEN 'error'
          WHEN empty_json THEN 'empty'
          ELSE 'ok' END AS outcome
-FROM judged
+FROM checked
