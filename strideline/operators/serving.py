@@ -269,7 +269,7 @@ def recent_activities(activities: DataFrame, limit: int = RECENT_LIMIT) -> DataF
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), *activity_display(ranked))
 
 
-def _window(as_of, days: int) -> tuple[dt.date, dt.date] | None:
+def trailing_window(as_of, days: int) -> tuple[dt.date, dt.date] | None:
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
     if days <= 0:
         return None
@@ -278,7 +278,7 @@ def _window(as_of, days: int) -> tuple[dt.date, dt.date] | None:
 
 def detailed_activities(activities: DataFrame, as_of, days: int = DETAIL_DAYS) -> DataFrame:
     """Staged activities that started in ``[as_of - days, as_of - 1]``, in display shape."""
-    window = _window(as_of, days)
+    window = trailing_window(as_of, days)
     if window is None:
         return activities.limit(0).select("user_id", "activity_id", *activity_display(activities))
     lo, hi = window
@@ -294,7 +294,7 @@ def health_trends(metrics: DataFrame, as_of, days: int = TREND_DAYS) -> DataFram
 
     A user has at most one row per day, so each array holds at most ``days`` elements.
     """
-    window = _window(as_of, days)
+    window = trailing_window(as_of, days)
     chosen = metrics.where(F.lit(False)) if window is None else metrics.where(F.col("date").between(F.lit(window[0]), F.lit(window[1])))
     point = F.struct(
         "date",

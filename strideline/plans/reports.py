@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strideline.operators import bundles, metrics, normalize, outcomes, predictions, quality, serving, settings, staging, sync_report, upsert
+from strideline.operators import bundles, digests, metrics, normalize, outcomes, predictions, quality, serving, settings, staging, sync_report, upsert
 from strideline.plans import tables
 from strideline.sources import calendar, landing, stored
 
@@ -210,6 +210,18 @@ def approx_score_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_score_percentiles(tables.stored_metrics(spark, root))
 
 
+def weekly_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    return digests.weekly_activity_summary(tables.stored_metrics(spark, root))
+
+
+def sleep_trends(spark: SparkSession, root: str, as_of=AS_OF, days: int = serving.TREND_DAYS) -> DataFrame:
+    return digests.sleep_trends(stage_sleep(spark, root), as_of, days)
+
+
+def stress_daily(spark: SparkSession, root: str) -> DataFrame:
+    return digests.stress_daily(stage_stress_log(spark, root))
+
+
 # --------------------------------------------------------- staged activities
 
 def recent_activities(spark: SparkSession, root: str, limit: int = serving.RECENT_LIMIT) -> DataFrame:
