@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from strideline.functions.fence import fence
 from strideline.functions.json import as_array, is_valid_json, parse_json
+from strideline.functions.time import ntz
 from strideline.schemas import ACCOUNT_KINDS
 
 #: Payload kinds of a daily bundle and the column each fills.
@@ -187,7 +188,7 @@ def export_snapshot(raw: DataFrame, target_date, now) -> DataFrame:
     joined = users.join(bundle, "user_id", "left").join(recent, "user_id", "left")
     return joined.select(
         "user_id",
-        F.lit(now).cast("timestamp_ntz").alias("extraction_time"),
+        ntz(now).alias("extraction_time"),
         F.lit(target).alias("target_date"),
         "bundle",
         "recent",

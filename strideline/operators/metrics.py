@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strideline import schemas
+from strideline.functions.time import ntz
 
 #: Defaults of the heuristics.
 BASE_AGE = 25
@@ -141,7 +142,7 @@ def score_days(rollup: DataFrame, now, base_age=BASE_AGE, ideal_age=IDEAL_AGE) -
         "total_activity_duration_minutes",
         "biological_age",
         "longevity_score",
-        F.lit(now).cast("timestamp_ntz").alias("processed_at"),
+        ntz(now).alias("processed_at"),
     ).select(*schemas.METRIC_COLUMNS)
 
 
@@ -174,7 +175,7 @@ def insight_history(metrics: DataFrame, now, age=BASE_AGE) -> DataFrame:
 
     Activity consistency and recovery have no defined formula and stay NULL.
     """
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = ntz(now)
     return metrics.select(
         "user_id",
         "date",

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strideline.functions.time import ntz
+
 #: Settings given to a user without any stored record.
 DEFAULT_SYNC_ENABLED = True
 DEFAULT_SYNC_FREQUENCY = "daily"
@@ -26,7 +28,7 @@ def seed_user_settings(settings: DataFrame, wearers: DataFrame, now) -> DataFram
     )
     kept = latest.select("user_id", "s.*")
     missing = wearers.select("user_id").where(F.col("user_id").isNotNull()).distinct().join(kept.select("user_id"), "user_id", "left_anti")
-    stamp = F.lit(now).cast("timestamp_ntz")
+    stamp = ntz(now)
     seeded = missing.select(
         "user_id",
         F.lit(DEFAULT_SYNC_ENABLED).alias("sync_enabled"),

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strideline.functions.time import ntz
 from strideline.operators import metrics, normalize, staging
 from strideline.plans.sync import rescore
 
@@ -31,7 +32,7 @@ SCORED_COLUMNS = [
 
 def rescore_from(hr_rows: DataFrame, act_rows: DataFrame, cutoff) -> DataFrame:
     """Metrics of the user-days touched by typed rows extracted at or after ``cutoff``, staging all rows."""
-    since = F.col("extracted_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    since = F.col("extracted_at") >= ntz(cutoff)
     touched = (
         hr_rows.where(since)
         .select("user_id", "date")
