@@ -218,6 +218,10 @@ def activity_streaks(spark: SparkSession, root: str) -> DataFrame:
     return digests.activity_streaks(tables.stored_metrics(spark, root))
 
 
+def resting_rate_baseline(spark: SparkSession, root: str) -> DataFrame:
+    return digests.resting_rate_baseline(stage_heart_rate(spark, root))
+
+
 def sleep_trends(spark: SparkSession, root: str, as_of=AS_OF, days: int = serving.TREND_DAYS) -> DataFrame:
     return digests.sleep_trends(stage_sleep(spark, root), as_of, days)
 
