@@ -27,11 +27,6 @@ def is_valid_json(text: Column) -> Column:
     return F.coalesce(parse_json(text).isNotNull(), F.lit(False))
 
 
-def field(v: Column, name: str) -> Column:
-    """The variant at key ``name`` of object ``v``; SQL NULL if missing or ``v`` is no object."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
-
-
 def element(v: Column, index: int) -> Column:
     """The variant at ``index`` of array ``v``; SQL NULL if absent or ``v`` is no array."""
     return F.try_variant_get(v, f"$[{index}]", "variant")
@@ -40,51 +35,3 @@ def element(v: Column, index: int) -> Column:
 def as_array(v: Column) -> Column:
     """``ARRAY<VARIANT>`` of a JSON list, or SQL NULL when ``v`` is not a list."""
     return F.try_variant_get(v, "$", "array<variant>")
-
-
-def as_map(v: Column) -> Column:
-    """``MAP<STRING, VARIANT>`` of a JSON object, or SQL NULL when ``v`` is not an object."""
-    return F.try_variant_get(v, "$", "map<string,variant>")
-
-
-def as_text(v: Column) -> Column:
-    """A string variant's text; other scalars in their JSON spelling; objects and lists as JSON."""
-    return F.try_variant_get(v, "$", "string")
-
-
-_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-
-
-def shape(v: Column) -> Column:
-    """Coarse JSON type of a variant.
-
-    One of ``missing`` (SQL NULL), ``null``, ``object``, ``empty_object``,
-    ``array``, ``empty_array``, ``number``, ``string`` or ``boolean``.
-    """
-    sch = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("missing"))
-        .when(F.is_variant_null(v), F.lit("null"))
-        .when(sch == F.lit("OBJECT<>"), F.lit("empty_object"))
-        .when(sch.startswith("OBJECT"), F.lit("object"))
-        .when(sch.startswith("ARRAY"), F.when(F.size(as_array(v)) == 0, F.lit("empty_array")).otherwise(F.lit("array")))
-        .when(sch.isin(*_NUMBER_TYPES) | sch.startswith("DECIMAL"), F.lit("number"))
-        .when(sch == F.lit("STRING"), F.lit("string"))
-        .otherwise(F.lit("boolean"))
-    )
-
-
-def is_number(v: Column) -> Column:
-    """True when the variant holds a JSON number."""
-    sch = F.schema_of_variant(v)
-    return sch.isin(*_NUMBER_TYPES) | sch.startswith("DECIMAL")
-
-
-def is_present(v: Column) -> Column:
-    """True when the key exists and is not JSON null."""
-    return v.isNotNull() & ~F.is_variant_null(v)
-
-
-def is_empty_json(v: Column) -> Column:
-    """JSON ``null``, ``{}`` or ``[]``."""
-    return F.is_variant_null(v) | (F.size(as_map(v)) == 0) | (F.size(as_array(v)) == 0)

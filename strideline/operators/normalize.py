@@ -143,10 +143,6 @@ def _as_map(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def is_object(v: Column) -> Column:
-    """True when the variant is a JSON object."""
-    return F.try_variant_get(v, "$", "struct<>").isNotNull()
-
 
 def is_empty_json(v: Column) -> Column:
     """JSON ``null``, ``{}`` or ``[]``."""

@@ -222,17 +222,6 @@ def insight_rule_counts(insights: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ activities
 
-DISPLAY_COLUMNS = [
-    "activity_type",
-    "activity_name",
-    "start_time",
-    "duration_minutes",
-    "distance_km",
-    "calories",
-    "avg_heart_rate",
-    "max_heart_rate",
-]
-
 
 def activity_display(activities: DataFrame) -> list[Column]:
     """Staged activity columns in display shape: defaults for missing values, ISO start text, minutes and km."""

@@ -8,8 +8,6 @@ so running the same batch twice changes nothing but ``processed_at``.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +94,3 @@ def backfill_sync(raw: DataFrame, wearers: DataFrame, warehouse: Warehouse, as_o
     """Sync the trailing window of every wearer, as the daily run (``days=1``) or a manual backfill does."""
     batch, window = backfill_batch(raw, wearers, as_of, days)
     return sync_batch(batch, warehouse, now, restrict_to=window)
-
-
-def as_timestamp(value) -> dt.datetime:
-    return value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(str(value))

@@ -12,7 +12,6 @@ skipped, so replaying a batch (as a restarted stream does) adds nothing.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -154,7 +153,3 @@ class Warehouse:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def columns_of(name: str) -> Sequence[str]:
-    return [f.name for f in TABLES[name][0].fields]
