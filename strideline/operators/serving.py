@@ -87,7 +87,7 @@ def sync_status(metrics: DataFrame, wearers: DataFrame) -> DataFrame:
 
 def overview_facts(metrics: DataFrame) -> DataFrame:
     """Everything the overview needs from the store, in a single aggregation per user."""
-    latest = F.struct("biological_age", "longevity_score", "resting_heart_rate", "activities_count")
+    latest = F.struct("biological_age", "longevity_score")
     return metrics.groupBy("user_id").agg(
         F.max_by(latest, F.col("date")).alias("latest"),
         F.count_if(F.col("activities_count") > 0).alias("streak_days"),
