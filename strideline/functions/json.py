@@ -27,11 +27,6 @@ def is_valid_json(text: Column) -> Column:
     return F.coalesce(parse_json(text).isNotNull(), F.lit(False))
 
 
-def element(v: Column, index: int) -> Column:
-    """The variant at ``index`` of array ``v``; SQL NULL if absent or ``v`` is no array."""
-    return F.try_variant_get(v, f"$[{index}]", "variant")
-
-
 def as_array(v: Column) -> Column:
     """``ARRAY<VARIANT>`` of a JSON list, or SQL NULL when ``v`` is not a list."""
     return F.try_variant_get(v, "$", "array<variant>")

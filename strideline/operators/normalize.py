@@ -38,7 +38,7 @@ from strideline.functions.coerce import (
     with_typed_fields,
 )
 from strideline.functions.fence import fence
-from strideline.functions.json import as_array, element, parse_json
+from strideline.functions.json import as_array, parse_json
 
 #: Activity text limits, in characters (code points).
 ACTIVITY_TYPE_MAX = 50
