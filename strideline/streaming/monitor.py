@@ -70,11 +70,12 @@ class OutcomeMonitor:
         return self.spark.read.parquet(self.path(COUNTS)).select(*cols)
 
 
-def stream_outcome_counts(spark: SparkSession, landing_dir: str, monitor: OutcomeMonitor, checkpoint: str, files_per_trigger=None):
+def stream_outcome_counts(spark: SparkSession, landing_dir: str, monitor: OutcomeMonitor, checkpoint: str, files_per_trigger=None,
+                          processing_time=None):
     """Keep the monitor current as landed fetches arrive."""
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         monitor.apply(batch)
 
     writer = landing_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply)
-    return run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, processing_time)

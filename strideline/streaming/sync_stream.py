@@ -18,7 +18,8 @@ def _now(now):
     return now if now is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def sync_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str, now=None, files_per_trigger=None):
+def sync_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str, now=None, files_per_trigger=None,
+                processing_time=None):
     """Consume newly landed fetches: stage them, rescore only the days they touch, upsert stored metrics.
 
     Each micro-batch goes through :func:`sync_batch`, whose writes skip stored
@@ -29,17 +30,18 @@ def sync_stream(spark: SparkSession, landing_dir: str, warehouse: Warehouse, che
         sync_batch(batch, warehouse, _now(now), summary=False)
 
     writer = landing_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply)
-    return run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, processing_time)
 
 
-def stream_stage_activities(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str, files_per_trigger=None):
+def stream_stage_activities(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint: str, files_per_trigger=None,
+                            processing_time=None):
     """Continuously stage activities; the first write of each activity id wins, across restarts and replays."""
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         warehouse.append_new("staged_activities", staging.staged_activities_from(batch))
 
     writer = landing_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply)
-    return run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, processing_time)
 
 
 def refresh_serving(
@@ -51,6 +53,7 @@ def refresh_serving(
     checkpoint: str,
     now=None,
     files_per_trigger=None,
+    processing_time=None,
 ):
     """Streaming sync that also keeps the overview, recent-activity and insight tables current.
 
@@ -65,5 +68,5 @@ def refresh_serving(
         serving_tables.refresh(wearers.join(touched, "user_id", "left_semi"), warehouse)
 
     writer = landing_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply)
-    return run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, processing_time)
 
