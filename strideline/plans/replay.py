@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from strideline.functions.time import ntz
 from strideline.operators import metrics, normalize, staging
-from strideline.plans.sync import rescore
+from strideline.plans.parsed import ParsedBatch
+from strideline.plans.sync import rescore, sync_batch
+from strideline.plans.warehouse import Warehouse
 
 SCORED_COLUMNS = [
     "user_id",
@@ -121,3 +123,22 @@ def replay_from(hr_rows: DataFrame, act_rows: DataFrame) -> DataFrame:
     age = metrics.biological_age_of(F.col("resting_heart_rate"), F.col("activities_count"))
     aged = rollup.select("*", age.alias("biological_age"))
     return aged.select("*", metrics.longevity_score_of(F.col("biological_age")).alias("longevity_score"))
+
+
+def replay_runs(raw: DataFrame, warehouse: Warehouse, now, out: str) -> DataFrame:
+    """Replay the cadence literally: sync each fetch day in order and append what that run wrote to ``out``.
+
+    One sync per fetch day, so the cost grows with the number of days; it is
+    meant for replaying a short stretch into a warehouse, while
+    :func:`daily_sync_replay` gives the same rows for any stretch in one job.
+    """
+    days = sorted(r[0] for r in raw.select(F.to_date("fetched_at").alias("d")).distinct().collect())
+    for day in days:
+        batch = raw.where(F.to_date("fetched_at") == F.lit(day))
+        sync_batch(batch, warehouse, now, summary=False)
+        touched = ParsedBatch(batch, persist=False).touched()
+        written = warehouse.read("daily_metrics").join(touched, ["user_id", "date"], "left_semi")
+        staged = warehouse.read("staged_heart_rate").select("user_id", "date")
+        written = written.join(staged, ["user_id", "date"], "left_semi")
+        written.select(F.lit(day).alias("batch_date"), *SCORED_COLUMNS).write.mode("append").parquet(out)
+    return raw.sparkSession.read.parquet(out).select("batch_date", *SCORED_COLUMNS)

@@ -112,16 +112,10 @@ def test_late_fetch_rescores_its_day(spark, raw):
 
 def test_replay_equals_a_loop_over_fetch_days(spark, raw):
     wh = _warehouse(spark)
-    days = sorted({r[0] for r in raw.select(F.to_date("fetched_at")).distinct().collect()})
-    looped = []
-    for day in days:
-        batch = raw.where(F.to_date("fetched_at") == F.lit(day))
-        sync.sync_batch(batch, wh, NOW)
-        touched = sync.touched_days(batch)
-        written = wh.read("daily_metrics").join(touched, ["user_id", "date"], "left_semi")
-        written = written.join(wh.read("staged_heart_rate").select("user_id", "date"), ["user_id", "date"], "left_semi")
-        looped += [(day, *tuple(r[c] for c in replay.SCORED_COLUMNS)) for r in written.collect()]
+    looped = replay.replay_runs(raw, wh, NOW, tempfile.mkdtemp(prefix="run-replay-") + "/runs")
+    looped = [tuple(r) for r in looped.collect()]
     got = [tuple(r) for r in replay.daily_sync_replay(raw).select("batch_date", *replay.SCORED_COLUMNS).collect()]
+    assert len(looped) > 0
     assert sorted(got, key=_key) == sorted(looped, key=_key)
 
 
