@@ -1,6 +1,6 @@
 """Serving tables kept per user: overview, recent activities and insights.
 
-Rows are spread over a fixed number of hash buckets of ``user_id`` (the
+Rows are spread over the warehouse's hash buckets of ``user_id`` (the
 partition column ``bucket``), so refreshing a set of users rewrites only the
 buckets they fall in, never the whole table.
 """
@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strideline.operators import serving
-from strideline.plans.warehouse import Warehouse
+from strideline.plans.warehouse import Warehouse, user_bucket
 from strideline.sources.stored import path_exists
 
-BUCKETS = 64
 
 OVERVIEW = "overview"
 RECENT = "recent_activities"
@@ -25,7 +24,7 @@ INSIGHTS = "insights"
 
 
 def bucket_of(user_id) -> F.Column:
-    return F.pmod(F.xxhash64(user_id), F.lit(BUCKETS)).cast("int")
+    return user_bucket(F.col(user_id) if isinstance(user_id, str) else user_id)
 
 
 class ServingTables:

@@ -5,8 +5,12 @@ partitioned by a period of that date (``grain``: calendar month by default,
 or day), so replay checks and rewrites touch only the periods a batch holds.
 Months keep the number of partitions small for a modest fleet; with many
 users a day's rows fill a partition well and ``grain="day"`` bounds each
-upsert's rewrite to the days it touches. Appends are idempotent: a row whose key is already stored is
-skipped, so replaying a batch (as a restarted stream does) adds nothing.
+upsert's rewrite to the days it touches. Staged activities have no date key
+(an activity's day is its own start), so they are partitioned by a hash
+bucket of ``user_id``, and the replay check of a batch reads the stored keys
+of its users' buckets only. Appends are idempotent: a row whose key is
+already stored is skipped, so replaying a batch (as a restarted stream does)
+adds nothing.
 """
 
 from __future__ import annotations
@@ -16,26 +20,33 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from strideline import schemas
 from strideline.operators.upsert import upsert_daily_metrics
 from strideline.sources.stored import read_table
 
-#: Table name -> (schema, key columns, partitioned by date).
-TABLES: dict[str, tuple[StructType, list[str] | None, bool]] = {
-    "staged_activities": (schemas.STAGED_ACTIVITIES, ["user_id", "activity_id"], False),
-    "staged_heart_rate": (schemas.STAGED_HEART_RATE, ["user_id", "date"], True),
-    "staged_sleep": (schemas.STAGED_SLEEP, ["user_id", "date"], True),
-    "staged_daily_stats": (schemas.STAGED_DAILY_STATS, ["user_id", "date"], True),
-    "staged_stress_log": (schemas.STAGED_STRESS, ["user_id", "date", "extracted_at"], True),
-    "staged_body_composition_log": (schemas.STAGED_BODY_COMPOSITION, ["user_id", "date", "extracted_at"], True),
-    "conform_rejects": (schemas.REJECTS, ["fetch_id", "position"], True),
-    "daily_metrics": (schemas.DAILY_METRICS, ["user_id", "date"], True),
+PERIOD = "period"
+BUCKET = "bucket"
+#: Hash buckets of user ids for tables without a date key.
+USER_BUCKETS = 64
+
+#: Table name -> (schema, key columns, partition column).
+TABLES: dict[str, tuple[StructType, list[str], str]] = {
+    "staged_activities": (schemas.STAGED_ACTIVITIES, ["user_id", "activity_id"], BUCKET),
+    "staged_heart_rate": (schemas.STAGED_HEART_RATE, ["user_id", "date"], PERIOD),
+    "staged_sleep": (schemas.STAGED_SLEEP, ["user_id", "date"], PERIOD),
+    "staged_daily_stats": (schemas.STAGED_DAILY_STATS, ["user_id", "date"], PERIOD),
+    "staged_stress_log": (schemas.STAGED_STRESS, ["user_id", "date", "extracted_at"], PERIOD),
+    "staged_body_composition_log": (schemas.STAGED_BODY_COMPOSITION, ["user_id", "date", "extracted_at"], PERIOD),
+    "conform_rejects": (schemas.REJECTS, ["fetch_id", "position"], PERIOD),
+    "daily_metrics": (schemas.DAILY_METRICS, ["user_id", "date"], PERIOD),
 }
 
 
-PERIOD = "period"
+def user_bucket(user_id) -> F.Column:
+    """The hash bucket of a user id."""
+    return F.pmod(F.xxhash64(user_id), F.lit(USER_BUCKETS)).cast("int")
 
 
 class Warehouse:
@@ -59,28 +70,36 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read(self, name: str, periods: list | None = None) -> DataFrame:
-        schema, _, partitioned = TABLES[name]
+    def _partition_value(self, partition: str) -> F.Column:
+        return self.period_of(F.col("date")) if partition == PERIOD else user_bucket(F.col("user_id"))
+
+    def _read(self, name: str, parts: list | None = None) -> DataFrame:
+        schema, _, partition = TABLES[name]
         cols = [f.name for f in schema.fields]
-        if not partitioned:
-            return read_table(self.spark, self.path(name), schema).select(*cols)
-        stored = read_table(self.spark, self.path(name), StructType([*schema.fields, StructField(PERIOD, DateType())]))
-        if periods is not None:
-            stored = stored.where(F.col(PERIOD).isin(periods))
+        dtype = DateType() if partition == PERIOD else IntegerType()
+        stored = read_table(self.spark, self.path(name), StructType([*schema.fields, StructField(partition, dtype)]))
+        if parts is not None:
+            stored = stored.where(F.col(partition).isin(parts))
         return stored.select(*cols)
 
+    def _parts(self, df: DataFrame, partition: str) -> list:
+        """Distinct partition values of ``df``'s rows (bounded by the calendar or the bucket count)."""
+        if partition == PERIOD:
+            return self._periods(df)
+        return [r[0] for r in df.select(user_bucket(F.col("user_id")).alias("b")).distinct().collect()]
+
     def read(self, name: str) -> DataFrame:
         return self._read(name)
 
-    def _write(self, df: DataFrame, path: str, mode: str, partitioned: bool, dynamic: bool = False) -> None:
-        if not partitioned:
+    def _write(self, df: DataFrame, path: str, mode: str, partition: str | None, dynamic: bool = False) -> None:
+        if partition is None:
             df.hint("rebalance").write.mode(mode).parquet(path)
             return
-        # Rebalance on the partition column: each task writes whole periods
-        # (few files per period), and adaptive execution splits a period that
-        # is too large for one task.
-        df = df.withColumn(PERIOD, self.period_of(F.col("date"))).hint("rebalance", PERIOD)
-        writer = df.write.mode(mode).partitionBy(PERIOD)
+        # Rebalance on the partition column: each task writes whole partitions
+        # (few files per partition), and adaptive execution splits a partition
+        # that is too large for one task.
+        df = df.withColumn(partition, self._partition_value(partition)).hint("rebalance", partition)
+        writer = df.write.mode(mode).partitionBy(partition)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
@@ -95,16 +114,13 @@ class Warehouse:
         ``periods``, when known, must cover the rows' dates; the stored keys
         are then read from those partitions only without a pass over the rows.
         """
-        schema, key, partitioned = TABLES[name]
+        schema, key, partition = TABLES[name]
         cols = [f.name for f in schema.fields]
         rows = rows.select(*cols)
-        if partitioned:
-            periods = self._periods(rows) if periods is None else periods
-            if not periods:
-                return
-            stored = self._read(name, periods)
-        else:
-            stored = self.read(name)
+        parts = periods if (periods is not None and partition == PERIOD) else self._parts(rows, partition)
+        if not parts:
+            return
+        stored = self._read(name, parts)
         if name == "staged_activities":
             keyed = rows.where(F.col("activity_id").isNotNull())
             unkeyed = rows.where(F.col("activity_id").isNull())
@@ -119,12 +135,12 @@ class Warehouse:
             stored_keys = stored.select(*key)
             cond = [rows[c].eqNullSafe(stored_keys[c]) for c in key]
             new = rows.join(stored_keys, cond, "left_anti")
-        self._write(new, self.path(name), "append", partitioned)
+        self._write(new, self.path(name), "append", partition)
 
     def init_metrics(self, store: DataFrame) -> None:
         """Start the stored metrics table from an existing store, unless it exists already."""
         if self.read("daily_metrics").limit(1).count() == 0:
-            self._write(store.select(*schemas.METRIC_COLUMNS), self.path("daily_metrics"), "overwrite", True)
+            self._write(store.select(*schemas.METRIC_COLUMNS), self.path("daily_metrics"), "overwrite", PERIOD)
 
     def upsert_metrics(self, updates: DataFrame) -> None:
         """Upsert ``updates`` into the stored metrics, rewriting only the dates they touch.
@@ -141,9 +157,9 @@ class Warehouse:
             current = self._read("daily_metrics", periods)
             merged = upsert_daily_metrics(current, updates)
             scratch = f"{self.root}/_scratch/daily_metrics-{uuid.uuid4().hex[:12]}"
-            self._write(merged, scratch, "overwrite", False)
+            self._write(merged, scratch, "overwrite", None)
             staged = self.spark.read.schema(schemas.DAILY_METRICS).parquet(scratch).select(*schemas.METRIC_COLUMNS)
-            self._write(staged, self.path("daily_metrics"), "overwrite", True, dynamic=True)
+            self._write(staged, self.path("daily_metrics"), "overwrite", PERIOD, dynamic=True)
             self.remove_scratch(scratch)
         finally:
             updates.unpersist()
