@@ -44,10 +44,10 @@ class ServingTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name)).drop("bucket")
 
-    def compute(self, users: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-        """The serving rows of ``users`` from the current stored metrics and staged activities."""
-        metrics = warehouse.read("daily_metrics").join(users.select("user_id"), "user_id", "left_semi")
-        acts = warehouse.read("staged_activities").join(users.select("user_id"), "user_id", "left_semi")
+    def compute(self, users: DataFrame, warehouse: Warehouse, buckets: list | None = None) -> dict[str, DataFrame]:
+        """The serving rows of ``users`` (whose buckets are ``buckets``, if known) from the current warehouse."""
+        metrics = warehouse.read_for_users("daily_metrics", users)
+        acts = warehouse.read_for_users("staged_activities", users, buckets)
         return {
             OVERVIEW: serving.dashboard_overview(metrics, users),
             RECENT: serving.recent_activities(acts),
@@ -67,7 +67,7 @@ class ServingTables:
         buckets = [r[0] for r in users.select(bucket_of("user_id").alias("b")).distinct().collect()]
         if not buckets:
             return
-        fresh = self.compute(users, warehouse)
+        fresh = self.compute(users, warehouse, buckets)
         for name, rows in fresh.items():
             current = self._read_bucketed(name, rows.schema).where(F.col("bucket").isin(buckets)).drop("bucket")
             kept = current.join(users, "user_id", "left_anti")

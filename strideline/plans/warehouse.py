@@ -91,6 +91,12 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self._read(name)
 
+    def read_for_users(self, name: str, users: DataFrame, buckets: list | None = None) -> DataFrame:
+        """Rows of ``users`` (a frame of ``user_id``); a bucketed table reads only the given buckets."""
+        partition = TABLES[name][2]
+        stored = self._read(name, buckets if partition == BUCKET else None)
+        return stored.join(users.select("user_id"), "user_id", "left_semi")
+
     def _write(self, df: DataFrame, path: str, mode: str, partition: str | None, dynamic: bool = False) -> None:
         if partition is None:
             df.hint("rebalance").write.mode(mode).parquet(path)
