@@ -29,7 +29,7 @@ from strideline.sources.stored import read_table
 PERIOD = "period"
 BUCKET = "bucket"
 #: Hash buckets of user ids for tables without a date key.
-USER_BUCKETS = 64
+USER_BUCKETS = 16
 
 #: Table name -> (schema, key columns, partition column).
 TABLES: dict[str, tuple[StructType, list[str], str]] = {
