@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strideline.operators import bundles, metrics, normalize, settings
 from strideline.plans import replay, reports, sync, tables
@@ -105,7 +106,9 @@ def daily_sync_replay(spark: SparkSession, root: str) -> DataFrame:
     parsed = ParsedBatch(tables.raw_fetches(spark, root))
     try:
         result = replay.replay_from(parsed.normalized("heart_rate"), parsed.activities())
-        result.write.mode("overwrite").partitionBy("batch_date").parquet(out)
+        # One folder per month of runs; each row keeps the run it belongs to.
+        result = result.withColumn("batch_month", F.trunc("batch_date", "MM"))
+        result.hint("rebalance", "batch_month").write.mode("overwrite").partitionBy("batch_month").parquet(out)
     finally:
         parsed.release()
     cols = ["batch_date", *replay.SCORED_COLUMNS]
