@@ -163,3 +163,18 @@ def test_streaming_outcome_counts_equal_batch(spark, raw):
     monitor_mod.stream_outcome_counts(spark, f"{work}/landing/*", mon, f"{work}/checkpoint", files_per_trigger=1)
     mon.apply(raw)
     assert _table_rows(mon.counts()) == _table_rows(quality.outcome_counts_by_day(payload_outcomes(raw)).select(*mon.counts().columns))
+
+
+def test_backfill_touches_only_its_window(spark, raw):
+    wh = _warehouse(spark)
+    before = {(r.user_id, r.date): tuple(r) for r in wh.read("daily_metrics").collect()}
+    users = wearers(spark, [1, 2, 3])
+    summary = sync.backfill_sync(raw, users, wh, dt.date(2024, 3, 3), 2, NOW).collect()
+    window = {dt.date(2024, 3, 1), dt.date(2024, 3, 2)}
+    assert {r.date for r in summary} <= window
+    assert {r.date for r in wh.read("staged_heart_rate").collect()} <= window
+    after = {(r.user_id, r.date): tuple(r) for r in wh.read("daily_metrics").collect()}
+    changed = {k for k in set(before) | set(after) if before.get(k) != after.get(k)}
+    assert changed and {d for _, d in changed} <= window
+    assert after[(9, dt.date(2024, 3, 1))] == before[(9, dt.date(2024, 3, 1))]
+    assert (3, dt.date(2024, 2, 20)) not in after
