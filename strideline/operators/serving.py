@@ -98,17 +98,19 @@ def overview_facts(metrics: DataFrame) -> DataFrame:
 
 def overview_from_facts(facts: DataFrame, age=BASE_AGE) -> DataFrame:
     """The overview fields from :func:`overview_facts` rows (missing facts give the defaults)."""
-    a = F.col("latest.biological_age").cast("double")
+    # Velocity and years gained are exact decimal differences of the stored
+    # age, turned into doubles only at the end.
+    a = F.col("latest.biological_age")
     s = F.col("latest.longevity_score")
     known = a.isNotNull() & (a != 0)
-    base = F.lit(float(age))
+    base = F.lit(age).cast("decimal(10,2)")
     xp = xp_of(F.col("total_activities"), F.col("total_km"))
     return facts.select(
         "user_id",
-        F.when(known, a).otherwise(F.lit(float(BASE_AGE))).alias("current_bio_age"),
-        F.when(known, (a - base) / base).otherwise(F.lit(0.0)).alias("aging_velocity"),
+        F.when(known, a.cast("double")).otherwise(F.lit(float(BASE_AGE))).alias("current_bio_age"),
+        F.when(known, ((a - base) / base).cast("double")).otherwise(F.lit(0.0)).alias("aging_velocity"),
         F.when(s.isNotNull() & (s != 0), s).otherwise(F.lit(DEFAULT_SCORE)).cast("int").alias("longevity_score"),
-        F.when(known, base - a).otherwise(F.lit(0.0)).alias("years_gained"),
+        F.when(known, (base - a).cast("double")).otherwise(F.lit(0.0)).alias("years_gained"),
         F.coalesce("streak_days", F.lit(0)).cast("bigint").alias("streak_days"),
         level_of(xp).alias("level"),
         xp.alias("xp"),

@@ -37,10 +37,10 @@ def test_overview(spark, daily):
     users = wearers(spark, [1, 2, 3, 4])
     got = {r.user_id: r for r in serving.dashboard_overview(daily, users).collect()}
     one = got[1]
-    assert (round(one.current_bio_age, 6), round(one.aging_velocity, 6), one.longevity_score) == (24.6, -0.016, 94)
-    assert (round(one.years_gained, 6), one.streak_days, one.xp, one.level) == (0.4, 3, 2200, 2)
+    assert (one.current_bio_age, one.aging_velocity, one.longevity_score) == (24.6, -0.016, 94)
+    assert (one.years_gained, one.streak_days, one.xp, one.level) == (0.4, 3, 2200, 2)
     two = got[2]
-    assert (two.current_bio_age, round(two.aging_velocity, 6), two.longevity_score, two.years_gained) == (28.0, 0.12, 88, -3.0)
+    assert (two.current_bio_age, two.aging_velocity, two.longevity_score, two.years_gained) == (28.0, 0.12, 88, -3.0)
     three = got[3]
     assert (three.current_bio_age, three.aging_velocity, three.longevity_score, three.streak_days) == (25.0, 0.0, 94, 0)
     four = got[4]
