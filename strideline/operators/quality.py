@@ -110,11 +110,14 @@ def activity_conflicts(activities: DataFrame) -> DataFrame:
 
 
 def activity_type_totals(activities: DataFrame) -> DataFrame:
-    """Per user and staged activity type: lifetime count, kilometres and minutes, unrounded."""
+    """Per user and staged activity type: lifetime count, kilometres and minutes, unrounded.
+
+    Sums are exact (decimal metres, integral seconds) before the division.
+    """
     return activities.groupBy("user_id", "activity_type").agg(
         F.count(F.lit(1)).alias("activities"),
-        F.coalesce(F.sum(F.col("distance_meters").cast("double")) / F.lit(1000.0), F.lit(0.0)).alias("total_km"),
-        F.coalesce(F.sum(F.col("duration_seconds").cast("double")) / F.lit(60.0), F.lit(0.0)).alias("total_minutes"),
+        F.coalesce((F.sum("distance_meters") / F.lit(1000)).cast("double"), F.lit(0.0)).alias("total_km"),
+        F.coalesce(F.sum("duration_seconds").cast("double") / F.lit(60.0), F.lit(0.0)).alias("total_minutes"),
     )
 
 
