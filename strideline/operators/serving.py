@@ -236,7 +236,7 @@ def activity_display(activities: DataFrame) -> list[Column]:
         .otherwise(F.col("activity_name")).alias("activity_name"),
         F.coalesce(F.date_format("start_time", "yyyy-MM-dd'T'HH:mm:ss"), F.lit("")).alias("start_time"),
         F.when(dur.isNull() | (dur == 0), F.lit(0.0)).otherwise(dur.cast("double") / F.lit(60.0)).alias("duration_minutes"),
-        F.when(dist.isNull() | (dist == 0), F.lit(0.0)).otherwise(dist.cast("double") / F.lit(1000.0)).alias("distance_km"),
+        F.when(dist.isNull() | (dist == 0), F.lit(0.0)).otherwise((dist / F.lit(1000)).cast("double")).alias("distance_km"),
         F.coalesce("calories", F.lit(0)).alias("calories"),
         F.coalesce("avg_heart_rate", F.lit(0)).alias("avg_heart_rate"),
         F.coalesce("max_heart_rate", F.lit(0)).alias("max_heart_rate"),
