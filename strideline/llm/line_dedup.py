@@ -155,10 +155,11 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows that repeat an id are treated alike.
     """
     drops = materialize(repeated_lines(docs, id_col, text_col, least_chars)).withColumnRenamed("id", "of_id")
-    rows = carried(docs, key=F.col(id_col), body=F.col(text_col)).join(drops, F.col("key") == F.col("of_id"), "left")
-    lines = F.split("body", "\n")
+    rows = carried(docs, key=F.col(id_col)).join(drops, F.col("key") == F.col("of_id"), "left")
+    body = F.col("row")[text_col]
+    lines = F.split(body, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("positions"))
-    left = F.when(F.col("positions").isNull(), F.col("body")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    left = F.when(F.col("positions").isNull(), body).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     if drop_emptied:
         rows = rows.where(F.col("positions").isNull() | (F.trim(left) != ""))
     removed = [F.coalesce(F.size("positions"), F.lit(0)).alias(removed_col)] if removed_col else []

@@ -126,10 +126,11 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     sizes = mix_sizes(docs, id_col, text_col, source_col, **settings).where("taken > 0")
     sizes = sizes.groupBy("doc_id").agg(F.first("size").alias("size"), F.first("taken").alias("taken")).withColumnRenamed("doc_id", "sized_id")
-    rows = carried(docs, key=F.col(id_col), body=F.col(text_col)).join(sizes, F.col("key").eqNullSafe(F.col("sized_id")))
+    rows = carried(docs, key=F.col(id_col)).join(sizes, F.col("key").eqNullSafe(F.col("sized_id")))
+    body = F.col("row")[text_col]
     extra = (F.col("taken") % F.col("size")).cast("int")
-    front = F.array_join(F.slice(F.regexp_extract_all("body", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)), F.lit(1), extra), "")
-    copies = F.array_repeat(F.col("body"), F.floor(F.col("taken") / F.col("size")).cast("int"))
+    front = F.array_join(F.slice(F.regexp_extract_all(body, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)), F.lit(1), extra), "")
+    copies = F.array_repeat(body, F.floor(F.col("taken") / F.col("size")).cast("int"))
     copies = F.when(extra > 0, F.concat(copies, F.array(front))).otherwise(copies)
     rows = rows.select("row", F.explode(copies).alias("copy"))
     return rows.select(*[F.col("copy").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
