@@ -119,6 +119,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = materialize(_line_table(docs, id_col, text_col, least_chars))
     runs = lines.select("id", F.explode(F.array_distinct("runs")).alias("run"))
     first = runs.groupBy("run").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id").drop("last_id")
+    first = materialize(first)  # so the join has a shuffle of its own, in which a very common run can be split
     pairs = materialize(runs.join(first, "run").where("first_id < id").select("first_id", "id").distinct())
 
     groups = pairs.groupBy("first_id").agg(F.ceil(F.count("*") / F.lit(partners)).cast("int").alias("groups"))
@@ -154,7 +155,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``drop_emptied``. ``removed_col`` adds the number of lines removed. NULL texts and rows without an id are unchanged;
     rows that repeat an id are treated alike.
     """
-    drops = materialize(repeated_lines(docs, id_col, text_col, least_chars)).withColumnRenamed("id", "of_id")
+    drops = materialize(repeated_lines(docs, id_col, text_col, least_chars)).withColumnRenamed("id", "of_id").hint("merge")
     rows = carried(docs, key=F.col(id_col)).join(drops, F.col("key") == F.col("of_id"), "left")
     body = F.col("row")[text_col]
     lines = F.split(body, "\n")
