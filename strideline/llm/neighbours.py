@@ -132,8 +132,10 @@ def nearest_neighbours(
     probed = queries.where(nonzero).mapInArrow(probe, "id long, vector array<double>, lists array<int>")
     probed = materialize(probed.select("id", "vector", F.explode("lists").alias("list")).join(parts, "list"))
     groups = probed.groupBy("list").agg(parts_of(F.count("*"), list_queries).alias("groups"))
-    rows = filed.join(parts, "list").groupBy("list", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")).agg(block("id", "vector").alias("rows"))
-    asked = probed.join(groups, "list").groupBy("list", "parts", F.pmod(F.xxhash64("id"), F.col("groups")).alias("group")).agg(block("id", "vector").alias("queries"))
+    rows = filed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    rows = rows.repartition("list", "part").groupBy("list", "part").agg(block("id", "vector").alias("rows"))
+    asked = probed.join(groups, "list").withColumn("group", F.pmod(F.xxhash64("id"), F.col("groups")))
+    asked = asked.repartition("list", "group").groupBy("list", "group", "parts").agg(block("id", "vector").alias("queries"))
     asked = asked.select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1)).alias("part"), "queries")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
