@@ -24,6 +24,8 @@ SUFFIX_LANGUAGES = {
 }
 
 _BUCKETS = 1 << 16
+#: Likelihood of a trigram that a language's sample lacks; below that of three arbitrary bytes.
+_UNSEEN = 3e-9
 
 
 def _trigrams(data: np.ndarray) -> np.ndarray:
@@ -87,9 +89,10 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     for row in chosen.select(F.col(label_col).cast("string"), text_col).repartition(4).mapInArrow(count, "label string, counts binary").collect():
         totals[row.label] = totals.get(row.label, 0) + np.frombuffer(row.counts, dtype="<i8")
     languages = tuple(sorted(k for k in totals if k is not None))
-    logs = [np.log((totals[k] + 0.02) / (totals[k].sum() + 0.02 * _BUCKETS)) for k in languages]
+    logs = [np.log(totals[k] / totals[k].sum() + _UNSEEN) for k in languages]
     single = totals.get(None, np.zeros(256, dtype=np.int64))
-    return LanguageModel(languages, np.array(logs, dtype=np.float32), np.log((single + 1) / (single.sum() + 256)).astype(np.float32))
+    mixed = 0.6 * single / max(1, single.sum()) + 0.4 / 128  # junk may hold bytes that no labelled text has
+    return LanguageModel(languages, np.array(logs, dtype=np.float32), np.log(mixed).astype(np.float32))
 
 
 def declared_language(html: Column) -> Column:

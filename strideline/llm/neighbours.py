@@ -14,6 +14,9 @@ from strideline.llm.frames import materialize
 from strideline.llm.vectors import block, parts_of, unpack
 
 
+_NONZERO = "exists(vector, x -> x != 0)"
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # first, so that squares neither vanish nor overflow
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
@@ -33,6 +36,7 @@ class VectorIndex:
 
 def fit_index(vectors: DataFrame, sample_rows: int = 20_000, most_lists: int = 1024, rounds: int = 8, seed: int = 3) -> VectorIndex:
     """Cluster a sample of about ``sample_rows`` vectors into as many lists as the square root of all rows, up to ``most_lists``."""
+    vectors = vectors.where(_NONZERO)
     total = vectors.count()
     share = min(1.0, sample_rows / max(1, total))
     chosen = vectors.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < F.lit(round(share * 1_000_000)))
@@ -104,15 +108,13 @@ def nearest_neighbours(
     many tasks. Scores are exact; the query's own id is skipped, and equal
     scores go to the smaller id.
     """
-    nonzero = F.exists("vector", lambda x: x != 0)
-
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 matrix = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(index.nearest(matrix, 1)[:, 0].astype(np.int32))], ["id", "vector", "list"])
 
-    filed = materialize(vectors.where(nonzero).mapInArrow(file, "id long, vector array<double>, list int"))
+    filed = materialize(vectors.where(_NONZERO).mapInArrow(file, "id long, vector array<double>, list int"))
     sizes = {r.list: r["count"] for r in filed.groupBy("list").count().collect()}  # one row per list
     held = np.array([sizes.get(i, 0) for i in range(len(index.centres))])
     least = max(1, round(probes * np.count_nonzero(held)))
@@ -129,7 +131,7 @@ def nearest_neighbours(
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], ["id", "vector", "lists"])
 
     parts = filed.groupBy("list").agg(parts_of(F.count("*"), list_rows).alias("parts"))
-    probed = queries.where(nonzero).mapInArrow(probe, "id long, vector array<double>, lists array<int>")
+    probed = queries.where(_NONZERO).mapInArrow(probe, "id long, vector array<double>, lists array<int>")
     probed = materialize(probed.select("id", "vector", F.explode("lists").alias("list")).join(parts, "list"))
     groups = probed.groupBy("list").agg(parts_of(F.count("*"), list_queries).alias("groups"))
     rows = filed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
