@@ -6,15 +6,22 @@ explicit JSON ``null`` stays a variant null. That distinction drives the
 defaulting rules of the normalisers.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
 def _single_value(text: Column) -> Column:
     # The variant parser stops after the first value, so text with trailing
-    # content would pass it alone; wrapped in brackets, such text is not an
-    # array of length one.
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    # content would pass it alone. Such text may close one kind of bracket put
+    # around it, but not both: the value must be the only element of a list and
+    # the only member of an object.
+    alone_in_list = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return alone_in_list & (F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1)
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let this session parse objects that repeat a key, which are valid JSON; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_json(text: Column) -> Column:

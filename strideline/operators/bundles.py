@@ -174,9 +174,8 @@ def export_snapshot(raw: DataFrame, target_date, now) -> DataFrame:
     )
     recent = (
         activity_summaries(raw)
-        .where(F.col("position") < SNAPSHOT_ACTIVITIES)
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*SUMMARY_COLUMNS[1:]))).alias("items"))
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct(*SUMMARY_COLUMNS[1:]))), 1, SNAPSHOT_ACTIVITIES).alias("items"))
     )
     recent = recent.select(
         "user_id",

@@ -57,15 +57,15 @@ def join_day_activities(heart_rate: DataFrame, activities: DataFrame, dates: Seq
 
 
 def kilometres(metres_sum: Column) -> Column:
-    """Metres summed to kilometres with two decimals, half away from zero; NULL counts as 0."""
+    """Metres summed to kilometres with two decimals, half away from zero; NULL counts as 0, a total beyond the column is NULL."""
     km = F.coalesce(metres_sum, F.lit(0).cast("decimal(20,2)")) / F.lit(1000)
-    return F.round(km, 2).cast("decimal(10,2)")
+    return F.round(km, 2).try_cast("decimal(10,2)")
 
 
 def minutes(seconds_sum: Column) -> Column:
-    """Seconds summed to whole minutes, half away from zero; NULL counts as 0."""
+    """Seconds summed to whole minutes, half away from zero; NULL counts as 0, a total beyond the column is NULL."""
     secs = F.coalesce(seconds_sum, F.lit(0)).cast("decimal(20,0)")
-    return F.round(secs / F.lit(60), 0).cast("int")
+    return F.round(secs / F.lit(60), 0).try_cast("int")
 
 
 def daily_rollup(heart_rate: DataFrame, activities: DataFrame) -> DataFrame:
@@ -96,12 +96,16 @@ def daily_rollup(heart_rate: DataFrame, activities: DataFrame) -> DataFrame:
     )
 
 
-def biological_age_of(resting: Column, count: Column, base_age=BASE_AGE) -> Column:
+def exact_age_of(resting: Column, count: Column, base_age=BASE_AGE) -> Column:
     """``base_age + (rate - 50) / 10 - count / 5``; a NULL or zero rate contributes nothing."""
     rate = resting.cast("decimal(12,0)")
     adjust = F.when(resting.isNull() | (resting == 0), F.lit(0).cast("decimal(12,1)")).otherwise((rate - F.lit(50)) / F.lit(10))
-    age = F.lit(base_age).cast("decimal(10,2)") + adjust - count.cast("decimal(12,0)") / F.lit(5)
-    return age.try_cast("decimal(5,2)")
+    return F.lit(base_age).cast("decimal(10,2)") + adjust - count.cast("decimal(12,0)") / F.lit(5)
+
+
+def biological_age_of(resting: Column, count: Column, base_age=BASE_AGE) -> Column:
+    """The age as stored; NULL where a rate is so extreme that it does not fit."""
+    return exact_age_of(resting, count, base_age).try_cast("decimal(5,2)")
 
 
 def longevity_score_of(age: Column, ideal_age=IDEAL_AGE) -> Column:
@@ -125,9 +129,9 @@ def longevity_score(aged: DataFrame, ideal_age=IDEAL_AGE) -> DataFrame:
 
 def score_days(rollup: DataFrame, now, base_age=BASE_AGE, ideal_age=IDEAL_AGE) -> DataFrame:
     """Rolled-up days in the stored metrics shape, scored and stamped with ``now``."""
-    age = biological_age_of(F.col("resting_heart_rate"), F.col("activities_count"), base_age)
-    scored = rollup.select("*", age.alias("biological_age"))
-    scored = scored.select("*", longevity_score_of(F.col("biological_age"), ideal_age).alias("longevity_score"))
+    rate, count = F.col("resting_heart_rate"), F.col("activities_count")
+    score = longevity_score_of(exact_age_of(rate, count, base_age), ideal_age)  # an extreme rate still has a score
+    scored = rollup.select("*", biological_age_of(rate, count, base_age).alias("biological_age"), score.alias("longevity_score"))
     null_int = F.lit(None).cast("int")
     return scored.select(
         "user_id",

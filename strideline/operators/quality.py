@@ -10,18 +10,14 @@ from strideline.sources.landing import distinct_fetches
 
 USABLE = ["ok", "empty"]
 
-#: Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-#: Below this estimate a day's distinct users are counted exactly.
-EXACT_BELOW = 200
 #: Accuracy of the percentile sketch (relative rank error about 1 / accuracy).
 PERCENTILE_ACCURACY = 10000
 
 
 def outcome_counts_by_day(outcomes: DataFrame) -> DataFrame:
-    """Fetches and distinct users per requested day, kind and outcome."""
+    """Fetches and distinct users per requested day, kind and outcome; ``outcomes`` has a row per fetch."""
     return outcomes.groupBy("date", "kind", "outcome").agg(
-        F.count_distinct("fetch_id").alias("fetches"), F.count_distinct("user_id").alias("users")
+        F.count("*").alias("fetches"), F.count_distinct("user_id").alias("users")
     )
 
 
@@ -122,17 +118,13 @@ def activity_type_totals(activities: DataFrame) -> DataFrame:
 
 
 def approx_daily_active_users(outcomes: DataFrame) -> DataFrame:
-    """Estimated distinct users with a usable fetch per requested day.
+    """Distinct users with a usable fetch per requested day.
 
-    A HyperLogLog sketch per day keeps the aggregation bounded at any scale;
-    days whose estimate is small are recounted exactly, so small counts are exact.
+    Fetches are first reduced to one row per user and day, which also happens
+    before the shuffle, so the exact count costs no more than a sketch of them.
     """
-    usable = outcomes.where(F.col("outcome").isin(USABLE)).select("date", "user_id")
-    estimate = usable.groupBy("date").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("estimate"))
-    small = estimate.where(F.col("estimate") < EXACT_BELOW).select("date")
-    exact = usable.join(small, "date", "left_semi").groupBy("date").agg(F.count_distinct("user_id").alias("exact"))
-    joined = estimate.join(exact, "date", "left")
-    return joined.select("date", F.coalesce("exact", "estimate").cast("bigint").alias("users"))
+    usable = outcomes.where(F.col("outcome").isin(USABLE)).select("date", "user_id").distinct()
+    return usable.groupBy("date").agg(F.count("user_id").alias("users"))
 
 
 def approx_score_percentiles(metrics: DataFrame) -> DataFrame:

@@ -234,7 +234,7 @@ def activity_display(activities: DataFrame) -> list[Column]:
         .otherwise(F.col("activity_type")).alias("activity_type"),
         F.when(F.col("activity_name").isNull() | (F.col("activity_name") == ""), F.lit("Activity"))
         .otherwise(F.col("activity_name")).alias("activity_name"),
-        F.coalesce(F.date_format("start_time", "yyyy-MM-dd'T'HH:mm:ss"), F.lit("")).alias("start_time"),
+        F.coalesce(F.translate(F.substring(F.col("start_time").cast("string"), 1, 19), " ", "T"), F.lit("")).alias("start_time"),
         F.when(dur.isNull() | (dur == 0), F.lit(0.0)).otherwise(dur.cast("double") / F.lit(60.0)).alias("duration_minutes"),
         F.when(dist.isNull() | (dist == 0), F.lit(0.0)).otherwise((dist / F.lit(1000)).cast("double")).alias("distance_km"),
         F.coalesce("calories", F.lit(0)).alias("calories"),

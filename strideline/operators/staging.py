@@ -34,10 +34,15 @@ def _columns(schema) -> list[str]:
     return [f.name for f in schema.fields]
 
 
-def stage_activities(activities: DataFrame) -> DataFrame:
+#: Where an activity came from: with these columns, one without an id is told from its like.
+TRACE_COLUMNS = ["fetch_id", "position"]
+
+
+def stage_activities(activities: DataFrame, traced: bool = False) -> DataFrame:
     """Staged activities: the first write of each ``(user_id, activity_id)``.
 
     Elements with a NULL ``activity_id`` never conflict; each keeps its own row.
+    ``traced`` adds ``TRACE_COLUMNS``.
     """
     null_id = F.col("activity_id").isNull()
     key = [
@@ -46,7 +51,7 @@ def stage_activities(activities: DataFrame) -> DataFrame:
         F.when(null_id, F.col("fetch_id")).alias("_null_fetch"),
         F.when(null_id, F.col("position")).alias("_null_position"),
     ]
-    return first_write(activities, key, ["extracted_at", "fetch_id", "position"], _columns(schemas.STAGED_ACTIVITIES))
+    return first_write(activities, key, ["extracted_at", "fetch_id", "position"], [*_columns(schemas.STAGED_ACTIVITIES), *TRACE_COLUMNS * traced])
 
 
 def _stage_daily(rows: DataFrame, schema) -> DataFrame:
@@ -82,13 +87,13 @@ def stage_body_composition_log(body: DataFrame) -> DataFrame:
     return _stage_log(body, schemas.STAGED_BODY_COMPOSITION)
 
 
-def staged_activities_from(raw: DataFrame) -> DataFrame:
+def staged_activities_from(raw: DataFrame, traced: bool = False) -> DataFrame:
     """Staged activities straight from landed fetches.
 
     Copies of a fetch collapse in the first-write aggregation itself, so the
     landing rows need no separate de-duplication shuffle.
     """
-    return stage_activities(N.normalize_activities(raw, dedup=False))
+    return stage_activities(N.normalize_activities(raw, dedup=False), traced)
 
 
 def staged_heart_rate_from(raw: DataFrame) -> DataFrame:

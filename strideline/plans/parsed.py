@@ -92,7 +92,7 @@ class ParsedBatch:
                 .select(*_KEYS, no_position, "kind", F.col("problem").alias("reason"), "raw")
                 .select(*cols)
             )
-        return out
+        return out.dropDuplicates(["fetch_id", "position"])  # copies of a fetch are rejected once
 
     def touched(self) -> DataFrame:
         """Days of heart-rate rows and start days of accepted activities."""

@@ -297,3 +297,15 @@ def export_snapshot(spark: SparkSession, root: str, target_date=SNAPSHOT_DAY, no
 
 def seed_user_settings(spark: SparkSession, root: str, now=NOW) -> DataFrame:
     return settings.seed_user_settings(tables.sync_settings(spark, root), tables.wearers(spark, root), now)
+
+
+def resting_rate_median(spark: SparkSession, root: str) -> DataFrame:
+    return digests.resting_rate_median(stage_heart_rate(spark, root))
+
+
+def steps_calories_trend(spark: SparkSession, root: str, as_of=AS_OF, days: int = serving.TREND_DAYS) -> DataFrame:
+    return digests.steps_calories_trend(stage_daily_stats(spark, root), as_of, days)
+
+
+def monthly_challenge(spark: SparkSession, root: str) -> DataFrame:
+    return digests.monthly_challenge(tables.stored_metrics(spark, root), tables.wearers(spark, root))

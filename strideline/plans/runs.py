@@ -118,7 +118,8 @@ def daily_sync_replay(spark: SparkSession, root: str) -> DataFrame:
 def insight_history(spark: SparkSession, root: str, now=reports.NOW) -> DataFrame:
     """Write the health-insights history table and read it back."""
     out = run_dir(spark, "insight_history")
-    metrics.insight_history(tables.stored_metrics(spark, root), now).write.mode("overwrite").partitionBy("date").parquet(out)
+    history = metrics.insight_history(tables.stored_metrics(spark, root), now).withColumn("month", F.trunc("date", "MM"))
+    history.hint("rebalance", "month").write.partitionBy("month").parquet(out)
     cols = ["user_id", "date", "biological_age", "aging_velocity", "longevity_score", "activity_consistency", "recovery_score", "created_at", "updated_at"]
     return spark.read.parquet(out).select(*cols)
 

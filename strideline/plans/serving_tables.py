@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from strideline import schemas
 from strideline.operators import serving
 from strideline.plans.warehouse import Warehouse, user_bucket
 from strideline.sources.stored import path_exists
@@ -38,36 +39,49 @@ class ServingTables:
         return f"{self.root}/{name}"
 
     def _read_bucketed(self, name: str, schema: StructType) -> DataFrame:
-        full = StructType([*schema.fields, StructField("bucket", IntegerType())])
-        return self.spark.read.schema(full).parquet(self.path(name))
+        return self._read_bucketed_at(self.path(name), schema)
+
+    def _read_bucketed_at(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(StructType([*schema.fields, StructField("bucket", IntegerType())])).parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).drop("bucket")
+        """A serving table; typed and empty when it has no rows yet."""
+        empty = lambda schema: self.spark.createDataFrame([], schema)
+        rows = self._rows(empty(schemas.DAILY_METRICS), empty(schemas.STAGED_ACTIVITIES), empty(schemas.WEARERS))[name]
+        return self._read_bucketed(name, rows.schema).drop("bucket")
 
-    def compute(self, users: DataFrame, warehouse: Warehouse, buckets: list | None = None) -> dict[str, DataFrame]:
-        """The serving rows of ``users`` (whose buckets are ``buckets``, if known) from the current warehouse."""
-        metrics = warehouse.read_for_users("daily_metrics", users)
-        acts = warehouse.read_for_users("staged_activities", users, buckets)
+    @staticmethod
+    def _rows(metrics: DataFrame, activities: DataFrame, wearers: DataFrame) -> dict[str, DataFrame]:
         return {
-            OVERVIEW: serving.dashboard_overview(metrics, users),
-            RECENT: serving.recent_activities(acts),
-            INSIGHTS: serving.health_insights(metrics, users),
+            OVERVIEW: serving.dashboard_overview(metrics, wearers),
+            RECENT: serving.recent_activities(activities),
+            INSIGHTS: serving.health_insights(metrics, wearers),
         }
 
+    def compute(self, users: DataFrame, wearers: DataFrame, warehouse: Warehouse, buckets: list | None = None) -> dict[str, DataFrame]:
+        """The serving rows of ``users`` (whose buckets are ``buckets``) from the current warehouse.
+
+        Anyone with staged activities has recent activities; the overview and
+        the insights are for ``wearers`` only.
+        """
+        metrics = warehouse.read_for_users("daily_metrics", users)
+        acts = warehouse.read_for_users("staged_activities", users, buckets)
+        return self._rows(metrics, acts, wearers.join(users, "user_id", "left_semi"))
+
     def init_if_missing(self, wearers: DataFrame, warehouse: Warehouse) -> None:
         """Compute every wearer's rows once, when the tables do not exist yet."""
         if path_exists(self.spark, self.path(OVERVIEW)):
             return
-        for name, rows in self.compute(wearers, warehouse).items():
+        for name, rows in self._rows(warehouse.read("daily_metrics"), warehouse.read("staged_activities"), wearers).items():
             rows.withColumn("bucket", bucket_of("user_id")).write.mode("overwrite").partitionBy("bucket").parquet(self.path(name))
 
-    def refresh(self, users: DataFrame, warehouse: Warehouse) -> None:
+    def refresh(self, users: DataFrame, wearers: DataFrame, warehouse: Warehouse) -> None:
         """Replace the rows of ``users`` in every serving table, rewriting only their buckets."""
         users = users.select("user_id").distinct()
         buckets = [r[0] for r in users.select(bucket_of("user_id").alias("b")).distinct().collect()]
         if not buckets:
             return
-        fresh = self.compute(users, warehouse, buckets)
+        fresh = self.compute(users, wearers, warehouse, buckets)
         for name, rows in fresh.items():
             current = self._read_bucketed(name, rows.schema).where(F.col("bucket").isin(buckets)).drop("bucket")
             kept = current.join(users, "user_id", "left_anti")
@@ -75,7 +89,7 @@ class ServingTables:
             scratch = f"{self.root}/_scratch/{name}-{uuid.uuid4().hex[:12]}"
             merged.write.mode("overwrite").partitionBy("bucket").parquet(scratch)
             (
-                self.spark.read.parquet(scratch)
+                self._read_bucketed_at(scratch, rows.schema)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("bucket")

@@ -8,19 +8,22 @@ so running the same batch twice changes nothing but ``processed_at``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strideline.operators import metrics, staging
+from strideline.operators.serving import trailing_window
 from strideline.operators.sync_report import summary_from
 from strideline.plans.parsed import ParsedBatch
 from strideline.plans.warehouse import Warehouse
+from strideline.session import run_dir
 from strideline.sources.calendar import backfill_dates
 
 #: Staging table -> how a batch of landed fetches becomes its rows.
 STAGERS = {
-    "staged_activities": staging.staged_activities_from,
+    "staged_activities": partial(staging.staged_activities_from, traced=True),
     "staged_heart_rate": staging.staged_heart_rate_from,
     "staged_sleep": staging.staged_sleep_from,
     "staged_daily_stats": staging.staged_daily_stats_from,
@@ -50,7 +53,7 @@ def stage_parsed(parsed: ParsedBatch, warehouse: Warehouse) -> None:
     # Every date-keyed staging row carries its fetch's requested date, so the
     # batch's requested dates bound the partitions all six appends touch.
     periods = warehouse.periods_of(parsed.batch)
-    warehouse.append_new("staged_activities", staging.stage_activities(parsed.activities()))
+    warehouse.append_new("staged_activities", staging.stage_activities(parsed.activities(), traced=True))
     warehouse.append_new("staged_heart_rate", staging.stage_heart_rate(parsed.normalized("heart_rate")), periods)
     warehouse.append_new("staged_sleep", staging.stage_sleep(parsed.normalized("sleep")), periods)
     warehouse.append_new("staged_daily_stats", staging.stage_daily_stats(parsed.normalized("daily_stats")), periods)
@@ -73,13 +76,14 @@ def sync_batch(batch: DataFrame, warehouse: Warehouse, now, restrict_to: DataFra
         touched = parsed.touched()
         if restrict_to is not None:
             touched = touched.join(restrict_to.select("user_id", "date"), ["user_id", "date"], "left_semi")
-        updates = rescore(warehouse.read("staged_heart_rate"), warehouse.read("staged_activities"), touched, now)
+        stored = [warehouse.read_touched(name, touched) for name in ("staged_heart_rate", "staged_activities")]
+        updates = rescore(*stored, touched, now)
         warehouse.upsert_metrics(updates)
         if not summary:
             return None
-        report = summary_from(parsed.outcomes(), parsed.activities()).persist(StorageLevel.MEMORY_AND_DISK)
-        report.count()
-        return report
+        report, path = summary_from(parsed.outcomes(), parsed.activities()), run_dir(warehouse.spark, "sync_report")
+        report.write.parquet(path)
+        return warehouse.spark.read.schema(report.schema).parquet(path)
     finally:
         parsed.release()
 
@@ -87,6 +91,8 @@ def sync_batch(batch: DataFrame, warehouse: Warehouse, now, restrict_to: DataFra
 def backfill_batch(raw: DataFrame, wearers: DataFrame, as_of, days: int) -> tuple[DataFrame, DataFrame]:
     """The fetches of the trailing ``days`` before ``as_of`` for every wearer, and that window's pairs."""
     window = backfill_dates(wearers, as_of, days)
+    span = trailing_window(as_of, days)
+    raw = raw.where(F.col("date").between(*map(F.lit, span)) if span else F.lit(False))  # reaches the scan, unlike the join
     return raw.join(window, ["user_id", "date"], "left_semi"), window
 
 

@@ -20,9 +20,10 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StructField, StructType
 
 from strideline import schemas
+from strideline.operators.staging import TRACE_COLUMNS
 from strideline.operators.upsert import upsert_daily_metrics
 from strideline.sources.stored import read_table
 
@@ -73,9 +74,12 @@ class Warehouse:
     def _partition_value(self, partition: str) -> F.Column:
         return self.period_of(F.col("date")) if partition == PERIOD else user_bucket(F.col("user_id"))
 
-    def _read(self, name: str, parts: list | None = None) -> DataFrame:
+    def _read(self, name: str, parts: list | None = None, traced: bool = False) -> DataFrame:
         schema, _, partition = TABLES[name]
         cols = [f.name for f in schema.fields]
+        if traced:
+            schema = StructType([*schema.fields, StructField("fetch_id", LongType()), StructField("position", IntegerType())])
+            cols += TRACE_COLUMNS
         dtype = DateType() if partition == PERIOD else IntegerType()
         stored = read_table(self.spark, self.path(name), StructType([*schema.fields, StructField(partition, dtype)]))
         if parts is not None:
@@ -91,6 +95,10 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self._read(name)
 
+    def read_touched(self, name: str, days: DataFrame) -> DataFrame:
+        """The partitions of a table that the ``(user_id, date)`` pairs of ``days`` fall in."""
+        return self._read(name, self._parts(days, TABLES[name][2]))
+
     def read_for_users(self, name: str, users: DataFrame, buckets: list | None = None) -> DataFrame:
         """Rows of ``users`` (a frame of ``user_id``); a bucketed table reads only the given buckets."""
         partition = TABLES[name][2]
@@ -117,26 +125,26 @@ class Warehouse:
     def append_new(self, name: str, rows: DataFrame, periods: list | None = None) -> None:
         """Append the rows whose key is not stored yet (NULL keys compare equal to stored NULL keys).
 
+        Staged activities come with ``TRACE_COLUMNS``: those without an id never
+        conflict, and a replayed one is known by its fetch and position.
+
         ``periods``, when known, must cover the rows' dates; the stored keys
         are then read from those partitions only without a pass over the rows.
         """
         schema, key, partition = TABLES[name]
-        cols = [f.name for f in schema.fields]
-        rows = rows.select(*cols)
+        traced = name == "staged_activities"
+        rows = rows.select(*[f.name for f in schema.fields], *TRACE_COLUMNS * traced)
         parts = periods if (periods is not None and partition == PERIOD) else self._parts(rows, partition)
         if not parts:
             return
-        stored = self._read(name, parts)
-        if name == "staged_activities":
+        stored = self._read(name, parts, traced)
+        if traced:
             keyed = rows.where(F.col("activity_id").isNotNull())
             unkeyed = rows.where(F.col("activity_id").isNull())
             stored_keys = stored.where(F.col("activity_id").isNotNull()).select(*key)
             new = keyed.join(stored_keys, key, "left_anti")
-            # Elements without an id never conflict with each other; a replay is
-            # recognised by the whole row being stored already.
-            stored_unkeyed = stored.where(F.col("activity_id").isNull())
-            cond = [unkeyed[c].eqNullSafe(stored_unkeyed[c]) for c in cols]
-            new = new.unionByName(unkeyed.join(stored_unkeyed, cond, "left_anti"))
+            stored_unkeyed = stored.where(F.col("activity_id").isNull()).select(*TRACE_COLUMNS)
+            new = new.unionByName(unkeyed.join(stored_unkeyed, TRACE_COLUMNS, "left_anti"))
         else:
             stored_keys = stored.select(*key)
             cond = [rows[c].eqNullSafe(stored_keys[c]) for c in key]

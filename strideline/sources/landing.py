@@ -9,29 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strideline import schemas
-from strideline.functions.json import is_valid_json
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's parallelism when its scan yields fewer splits than that.
-
-    Payload parsing is CPU-bound per row. A landing table stored as a few large
-    row groups scans as a few tasks, which would parse everything on a few
-    cores; a large table already scans as many splits and is left as it is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+from strideline.functions.json import accept_repeated_keys, is_valid_json
 
 
 def read_raw_fetches(spark: SparkSession, path: str) -> DataFrame:
     """Landed per-day fetches with the declared landing schema."""
-    return spread(spark.read.schema(schemas.RAW_FETCHES).parquet(path))
+    accept_repeated_keys(spark)
+    return spark.read.schema(schemas.RAW_FETCHES).parquet(path)
 
 
 def read_account_fetches(spark: SparkSession, path: str) -> DataFrame:
     """Landed account-level fetches (profile, settings, devices)."""
+    accept_repeated_keys(spark)
     return spark.read.schema(schemas.ACCOUNT_FETCHES).parquet(path)
 
 

@@ -38,7 +38,7 @@ def stream_stage_activities(spark: SparkSession, landing_dir: str, warehouse: Wa
     """Continuously stage activities; the first write of each activity id wins, across restarts and replays."""
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        warehouse.append_new("staged_activities", staging.staged_activities_from(batch))
+        warehouse.append_new("staged_activities", staging.staged_activities_from(batch, traced=True))
 
     writer = landing_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply)
     return run_available(writer, checkpoint, processing_time)
@@ -57,15 +57,15 @@ def refresh_serving(
 ):
     """Streaming sync that also keeps the overview, recent-activity and insight tables current.
 
-    After each micro-batch only the wearers it touched are recomputed; the
-    serving tables start from a full computation for every wearer.
+    After each micro-batch only the users it touched are recomputed; the
+    serving tables start from a full computation.
     """
     serving_tables.init_if_missing(wearers, warehouse)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         sync_batch(batch, warehouse, _now(now), summary=False)
         touched = batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-        serving_tables.refresh(wearers.join(touched, "user_id", "left_semi"), warehouse)
+        serving_tables.refresh(touched, wearers, warehouse)
 
     writer = landing_stream(spark, landing_dir, files_per_trigger).writeStream.foreachBatch(apply)
     return run_available(writer, checkpoint, processing_time)
