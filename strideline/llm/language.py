@@ -26,6 +26,8 @@ SUFFIX_LANGUAGES = {
 _BUCKETS = 1 << 16
 #: Likelihood of a trigram that a language's sample lacks; below that of three arbitrary bytes.
 _UNSEEN = 3e-9
+#: The most that one trigram counts against a language, so that a key or a number within a sentence does not outweigh it.
+_MOST_AGAINST = 2.0
 
 
 def _trigrams(data: np.ndarray) -> np.ndarray:
@@ -56,9 +58,12 @@ class LanguageModel:
             codes = _trigrams(data)
             inside = np.ones(len(data), dtype=np.float32)
             inside[ends - 1] = inside[ends - 2] = 0
+            bytewise = self.single.take(data)
+            bytewise = bytewise + np.roll(bytewise, -1) + np.roll(bytewise, -2)
             for k in range(len(self.languages)):
-                out[rows, k] = np.add.reduceat(self.trigrams[k].take(codes) * inside, starts, dtype=np.float64)
-            out[rows, -1] = 3 * np.add.reduceat(self.single.take(data) * inside, starts, dtype=np.float64)
+                found = np.maximum(self.trigrams[k].take(codes), bytewise - _MOST_AGAINST)
+                out[rows, k] = np.add.reduceat(found * inside, starts, dtype=np.float64)
+            out[rows, -1] = np.add.reduceat(bytewise * inside, starts, dtype=np.float64)
             out[rows] /= (sizes[rows] - 2)[:, None]
         return out
 

@@ -107,7 +107,7 @@ def _line_table(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -
     return docs.where(F.col(id_col).isNotNull()).select(id_col, text_col).mapInArrow(run, schema)
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = 60, partners: int = 2000) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = 60, partners: int = 250) -> DataFrame:
     """``id`` and ``positions`` of the lines that repeat an earlier document (one of a smaller id).
 
     A common block of ``least_chars`` characters holds a run of lines just that
