@@ -158,7 +158,7 @@ def identify_languages(
             for text in batch.column(3):
                 held.append(text.as_py() or "")
                 size += len(held[-1])
-                if size >= 4_000_000:
+                if size >= 1_000_000:
                     scores.append(model.score(held))
                     held, size = [], 0
             if held:
