@@ -152,11 +152,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A passage is a block of whole lines with at least ``least_chars``
     characters; shorter common lines stay. The document of the smallest id keeps
     it. A text of which nothing is left becomes empty, or goes with
-    ``drop_emptied``. ``removed_col`` adds the number of lines removed. NULL texts and rows without an id are unchanged;
-    rows that repeat an id are treated alike.
+    ``drop_emptied``. ``removed_col`` adds the number of lines removed. NULL texts
+    and rows without an id are unchanged. Rows that repeat id and text are
+    treated alike; different texts of one id are different documents, ordered by
+    a hash of the text.
     """
-    drops = materialize(repeated_lines(docs, id_col, text_col, least_chars)).withColumnRenamed("id", "of_id").hint("merge")
-    rows = carried(docs, key=F.col(id_col)).join(drops, F.col("key") == F.col("of_id"), "left")
+    key = F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")))
+    drops = materialize(repeated_lines(docs.select(key.alias("key"), text_col), "key", text_col, least_chars)).withColumnRenamed("id", "of_id").hint("merge")
+    rows = carried(docs, key=key).join(drops, F.col("key") == F.col("of_id"), "left")
     body = F.col("row")[text_col]
     lines = F.split(body, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("positions"))

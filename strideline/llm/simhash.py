@@ -176,8 +176,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one of the smallest id.
 
-    Rows without an id are kept, as nothing can name them.
+    An id that names several texts names several documents, told apart by a
+    hash of the text. Documents without an id come after all others of their
+    group. Of rows that repeat both id and text any one stays.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    extra = found.where("doc_id != component_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    return carried(docs, key=F.col(id_col)).join(extra, F.col("key") == F.col("extra_id"), "left_anti").select("row.*")
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    found = near_duplicates(docs.select(key.alias("key"), text_col), "key", text_col, shingle_words, max_bits)
+    marked = found.groupBy("doc_id").agg(F.first("component_id").alias("component_id"), F.count("*").alias("copies"))
+    marked = materialize(marked.select(F.col("doc_id").alias("marked"), (F.col("doc_id") != F.col("component_id")).alias("extra"), "copies").where("extra or copies > 1"))
+    rows = carried(docs, key=key)
+    single = rows.join(marked, F.col("key") == F.col("marked"), "left_anti")
+    repeated = rows.join(marked.where("not extra"), F.col("key") == F.col("marked"), "left_semi").dropDuplicates(["key"])
+    return single.union(repeated).select("row.*")

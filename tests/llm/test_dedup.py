@@ -68,11 +68,22 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert found[5] == found[6] and found[6][1] == 5
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 7, 8, 8, 9]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 5, 7, 8, 9]
     assert near_duplicates(no_docs).count() == 0
     assert fingerprint("A b") == fingerprint("a  B\n") != fingerprint("b a")
 
 
+def test_an_id_with_several_texts_is_several_documents(spark):
+    passage = "a passage with words enough to be one " * 3
+    rows = [(1, "first text of all"), (2, "first text of all"), (2, "quite another text"), (None, "quite another text"), (None, "and no id"), (None, "and no id")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, "and no id"), (1, "first text of all"), (2, "quite another text")]
+
+    rows = [(1, passage), (2, f"{passage}\nown line"), (2, "own first\nown second"), (2, "own first\nown second")]
+    kept = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == [passage, "own first\nown second", "own first\nown second", "own line"]
+
+
 def test_rising_chain():
     assert [[3, 1, 2, 9, 4][i] for i in rising_chain([3, 1, 2, 9, 4])] == [1, 2, 4]
     assert rising_chain([]) == []
