@@ -96,20 +96,61 @@ def _range(f: Field) -> tuple[int, int] | None:
     return None
 
 
-_NUMBER_TEST = "({t} IN ({types}) OR startswith({t}, 'DECIMAL'))"
-
-
 def _q(name: str) -> str:
     return f"`{name}`"
 
 
+def _read(f: Field, var: str) -> str:
+    """SQL that reads the variant ``var`` widely: as exact decimal at the column's scale, double or text."""
+    if f.kind in ("int", "bigint", "decimal"):
+        return f"round(try_variant_get({var}, '$', '{_WIDE}'), {f.scale})"
+    return f"try_variant_get({var}, '$', '{'double' if f.kind == 'double' else 'string'}')"
+
+
+def _problem(f: Field, schema: str, value: str) -> str:
+    """SQL for why a present value of JSON type ``schema``, read as ``value``, cannot be stored; NULL if it can."""
+    types = ", ".join(f"'{t}'" for t in _NUMBER_TYPES)
+    is_number = f"({schema} IN ({types}) OR startswith({schema}, 'DECIMAL'))"
+    if f.kind in ("int", "bigint", "decimal"):
+        lo, hi = _range(f)
+        outside = f"{value} <= {lo} OR {value} >= {hi}" if f.kind == "decimal" else f"{value} < {lo} OR {value} > {hi}"
+        return f"CASE WHEN NOT {is_number} THEN '{MALFORMED}' WHEN {value} IS NULL OR {outside} THEN '{OUT_OF_RANGE}' END"
+    if f.kind == "double":
+        return (
+            f"CASE WHEN NOT {is_number} THEN '{MALFORMED}' "
+            f"WHEN {value} IS NULL OR abs({value}) = double('inf') THEN '{OUT_OF_RANGE}' END"
+        )
+    if f.kind == "timestamp":
+        pattern = LOCAL_TIMESTAMP_PATTERN.replace("\\", "\\\\")
+        good = f"({schema} = 'STRING' AND {value} RLIKE '{pattern}' AND try_cast({value} AS timestamp_ntz) IS NOT NULL)"
+        return f"CASE WHEN {schema} = 'STRING' AND {value} = '' THEN NULL WHEN NOT {good} THEN '{MALFORMED}' END"
+    return "CAST(NULL AS string)"
+
+
+def any_problem_sql(source: str, fields: Sequence[Field]) -> str:
+    """SQL that is true when the JSON object ``source`` holds a value that its field's column cannot store.
+
+    For callers that need only the verdict: fields of one type share one check
+    over an array of their values, so the expression stays small.
+    """
+    alike: dict[tuple, list[Field]] = {}
+    for f in fields:
+        if f.kind != "text":
+            alike.setdefault((f.kind, f.precision, f.scale), []).append(f)
+    checks = []
+    for same in alike.values():
+        values = ", ".join(f"try_variant_get({source}, '$.{f.path}', 'variant')" for f in same)
+        problem = _problem(same[0], "schema_of_variant(x)", _read(same[0], "x"))
+        checks.append(f"exists(array({values}), x -> x IS NOT NULL AND NOT is_variant_null(x) AND {problem} IS NOT NULL)")
+    return f"({' OR '.join(checks)})"
+
+
 def with_typed_fields(df: DataFrame, source: str, fields: Sequence[Field]) -> DataFrame:
     """Add a typed column and a problem column for every field of the JSON object in variant ``source``.
 
     The expressions are written as SQL text, so a payload kind with many keys
     costs three calls into the JVM rather than hundreds.
     """
-    types = ", ".join(f"'{t}'" for t in _NUMBER_TYPES)
     v = {f.column: f"__v_{f.column}" for f in fields}
     t = {f.column: f"__t_{f.column}" for f in fields}
     n = {f.column: f"__n_{f.column}" for f in fields}
@@ -120,36 +161,13 @@ def with_typed_fields(df: DataFrame, source: str, fields: Sequence[Field]) -> Da
         var = f"try_variant_get({_q(source)}, '$.{f.path}', 'variant')"
         looked.append(f"{var} AS {_q(v[f.column])}")
         looked.append(f"schema_of_variant({var}) AS {_q(t[f.column])}")
-        if f.kind in ("int", "bigint", "decimal"):
-            looked.append(f"round(try_variant_get({var}, '$', '{_WIDE}'), {f.scale}) AS {_q(n[f.column])}")
-        elif f.kind == "double":
-            looked.append(f"try_variant_get({var}, '$', 'double') AS {_q(n[f.column])}")
-        else:
-            looked.append(f"try_variant_get({var}, '$', 'string') AS {_q(n[f.column])}")
+        looked.append(f"{_read(f, var)} AS {_q(n[f.column])}")
     df = df.selectExpr("*", *looked)
     # Check why a present value cannot be stored.
     checked = []
     for f in fields:
         var, sch, num = _q(v[f.column]), _q(t[f.column]), _q(n[f.column])
-        is_number = _NUMBER_TEST.format(t=sch, types=types)
-        if f.kind in ("int", "bigint", "decimal"):
-            lo, hi = _range(f)
-            if f.kind == "decimal":
-                fits = f"({num} IS NOT NULL AND {num} > {lo} AND {num} < {hi})"
-            else:
-                fits = f"({num} IS NOT NULL AND {num} >= {lo} AND {num} <= {hi})"
-            problem = f"CASE WHEN NOT {is_number} THEN '{MALFORMED}' WHEN NOT {fits} THEN '{OUT_OF_RANGE}' END"
-        elif f.kind == "double":
-            problem = (
-                f"CASE WHEN NOT {is_number} THEN '{MALFORMED}' "
-                f"WHEN {num} IS NULL OR abs({num}) = double('inf') THEN '{OUT_OF_RANGE}' END"
-            )
-        elif f.kind == "timestamp":
-            pattern = LOCAL_TIMESTAMP_PATTERN.replace("\\", "\\\\")
-            good = f"({sch} = 'STRING' AND {num} RLIKE '{pattern}' AND try_cast({num} AS timestamp_ntz) IS NOT NULL)"
-            problem = f"CASE WHEN {sch} = 'STRING' AND {num} = '' THEN NULL WHEN NOT {good} THEN '{MALFORMED}' END"
-        else:
-            problem = "CAST(NULL AS string)"
+        problem = _problem(f, sch, num)
         absent = f"({var} IS NULL OR is_variant_null({var}))"
         checked.append(f"CASE WHEN {absent} THEN CAST(NULL AS string) ELSE {problem} END AS {_q(problem_column(f))}")
     df = df.selectExpr("*", *checked)

@@ -27,6 +27,7 @@ from strideline.functions.coerce import (
     MALFORMED,
     TOO_LONG,
     Field,
+    any_problem_sql,
     bigint_field,
     decimal_field,
     double_field,
@@ -139,14 +140,22 @@ ACTIVITY_COLUMNS = [
 ]
 
 
-def _as_map(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>")
+def _is_object(v: str) -> str:
+    return f"try_variant_get({v}, '$', 'struct<>') IS NOT NULL"
 
 
+def _is_empty_object(v: str) -> str:
+    return f"size(try_variant_get({v}, '$', 'map<string,variant>')) = 0"
+
+
+def is_empty_json_sql(v: str) -> str:
+    """SQL for JSON ``null``, ``{}`` or ``[]``."""
+    return f"(is_variant_null({v}) OR {_is_empty_object(v)} OR size(try_variant_get({v}, '$', 'array<variant>')) = 0)"
+
 
 def is_empty_json(v: Column) -> Column:
     """JSON ``null``, ``{}`` or ``[]``."""
-    return F.is_variant_null(v) | (F.size(_as_map(v)) == 0) | (F.size(as_array(v)) == 0)
+    return F.is_variant_null(v) | (F.size(F.try_variant_get(v, "$", "map<string,variant>")) == 0) | (F.size(as_array(v)) == 0)
 
 
 def successful_fetches(raw: DataFrame, kind: str, dedup: bool = True) -> DataFrame:
@@ -169,7 +178,12 @@ def successful_fetches(raw: DataFrame, kind: str, dedup: bool = True) -> DataFra
 
 @dataclass(frozen=True)
 class ObjectKind:
-    """How one object-shaped payload kind becomes a typed row."""
+    """How one object-shaped payload kind becomes a typed row.
+
+    The SQL it gives reads the columns ``v``, the payload, and ``counted``, the
+    value that counts: the payload itself or, with ``unwrap_list``, a list's
+    first element.
+    """
 
     kind: str
     fields: Sequence[Field]
@@ -180,6 +194,25 @@ class ObjectKind:
     def columns(self) -> list[str]:
         return [f.column for f in self.fields]
 
+    @property
+    def counted_sql(self) -> str:
+        if not self.unwrap_list:
+            return "v"
+        return "CASE WHEN try_variant_get(v, '$', 'array<variant>') IS NOT NULL THEN try_variant_get(v, '$[0]', 'variant') ELSE v END"
+
+    @property
+    def empty_sql(self) -> str:
+        """True for a payload that yields nothing without being wrong."""
+        if not self.unwrap_list:
+            return f"(is_variant_null(v) OR {_is_empty_object('v')})"
+        return f"({is_empty_json_sql('v')} OR is_variant_null(try_variant_get(v, '$[0]', 'variant')) OR {is_empty_json_sql('counted')})"
+
+    @property
+    def misshapen_sql(self) -> list[str]:
+        """One test for the value and each parent: true where an object is due and something else stands."""
+        nodes = [f"try_variant_get(counted, '$.{parent}', 'variant')" for parent in self.parents]
+        return [f"NOT {_is_object('counted')}", *[f"({n} IS NOT NULL AND NOT is_variant_null({n}) AND NOT {_is_object(n)})" for n in nodes]]
+
 
 HEART_RATE = ObjectKind("heart_rate", HEART_RATE_FIELDS)
 SLEEP = ObjectKind("sleep", SLEEP_FIELDS, unwrap_list=True, parents=SLEEP_PARENTS)
@@ -199,27 +232,11 @@ def typed_payloads(raw: DataFrame, spec: ObjectKind, dedup: bool = True) -> Data
     not rejected; other values that are not objects are ``malformed``.
     """
     fetches = successful_fetches(raw, spec.kind, dedup)
-    as_map = "try_variant_get({x}, '$', 'map<string,variant>')"
-    as_list = "try_variant_get({x}, '$', 'array<variant>')"
-    empty_json = "(is_variant_null({x}) OR size(" + as_map + ") = 0 OR size(" + as_list + ") = 0)"
-    if spec.unwrap_list:
-        first = "try_variant_get(v, '$[0]', 'variant')"
-        counted = f"CASE WHEN {as_list.format(x='v')} IS NOT NULL THEN {first} ELSE v END"
-        empty = f"({empty_json.format(x='v')} OR is_variant_null({first}) OR {empty_json.format(x='counted')})"
-    else:
-        counted = "v"
-        empty = f"(is_variant_null(v) OR size({as_map.format(x='v')}) = 0)"
-    fetches = fetches.selectExpr("*", f"{counted} AS counted")
-    fetches = fetches.selectExpr("*", f"coalesce(v IS NOT NULL AND {empty}, false) AS empty")
+    fetches = fetches.selectExpr("*", f"{spec.counted_sql} AS counted")
+    fetches = fetches.selectExpr("*", f"coalesce(v IS NOT NULL AND {spec.empty_sql}, false) AS empty")
     typed = with_typed_fields(fetches, "counted", spec.fields)
     problems = [f"`{problem_column(f)}`" for f in spec.fields]
-    for parent in spec.parents:
-        node = f"try_variant_get(counted, '$.{parent}', 'variant')"
-        problems.append(
-            f"CASE WHEN {node} IS NOT NULL AND NOT is_variant_null({node}) "
-            f"AND try_variant_get({node}, '$', 'struct<>') IS NULL THEN '{MALFORMED}' END"
-        )
-    shape = f"CASE WHEN v IS NULL OR try_variant_get(counted, '$', 'struct<>') IS NULL THEN '{MALFORMED}' END"
+    shape = f"CASE WHEN v IS NULL OR {' OR '.join(spec.misshapen_sql)} THEN '{MALFORMED}' END"
     problem = f"CASE WHEN NOT empty THEN coalesce({shape}, {first_problem_sql(problems)}) END"
     typed = typed.selectExpr("*", f"{problem} AS problem")
     typed = typed.selectExpr(
@@ -311,6 +328,16 @@ def element_problems(items: DataFrame, source: str) -> DataFrame:
     return fence(typed, [*ACTIVITY_COLUMNS, "problem"])
 
 
+def rejected_element_sql(el: str) -> str:
+    """SQL that is true when the activities element ``el`` cannot be staged; agrees with :func:`element_problems`."""
+    kind = f"try_variant_get({el}, '$.activityType', 'variant')"
+    too_long = lambda path, most: f"coalesce(length(try_variant_get({el}, '$.{path}', 'string')) > {most}, false)"
+    return (
+        f"(NOT {_is_object(el)} OR ({kind} IS NOT NULL AND NOT {_is_object(kind)}) OR {any_problem_sql(el, ACTIVITY_FIELDS)} "
+        f"OR {too_long('activityType.typeKey', ACTIVITY_TYPE_MAX)} OR {too_long('activityName', ACTIVITY_NAME_MAX)})"
+    )
+
+
 def typed_activity_elements(raw: DataFrame, dedup: bool = True) -> DataFrame:
     """Every element of every activities list, typed, with ``problem`` NULL when it is accepted.
 

@@ -4,8 +4,8 @@
 ``error`` (failed fetch, invalid JSON, or a payload or activity element the
 typed staging rejects), ``empty`` (JSON ``null``, ``{}`` or ``[]``), else ``ok``.
 
-Each kind is classified in its own branch, reading only that kind's rows, so
-with a landing table partitioned by kind every branch prunes to its own files.
+The landing table is read once and each payload parsed once; the checks are
+chosen by the fetch's kind. They give a verdict only, not the typed columns.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strideline.functions.coerce import any_problem_sql
 from strideline.functions.fence import fence
 from strideline.operators import normalize as N
-from strideline.schemas import BUNDLED_ONLY_KINDS
 from strideline.sources.landing import distinct_fetches
 
 PRIVACY_MARKER = "privacyProtected"
@@ -33,73 +33,33 @@ def classify(kind: Column, error: Column, rejected: Column, empty: Column) -> Co
     )
 
 
-def _parsed(fetches: DataFrame, kind_filter: Column) -> DataFrame:
-    rows = fetches.where(kind_filter).select(
-        "fetch_id", "user_id", "date", "kind", "fetched_at", "error", N.parse_json(F.col("payload")).alias("v")
-    )
-    return fence(rows, ["v"])
-
-
-def _object_kind_outcomes(fetches: DataFrame, spec: N.ObjectKind) -> DataFrame:
-    typed = N.typed_payloads(fetches, spec, dedup=False)
-    ok_rows = typed.select(
-        "fetch_id", "user_id", "date", "kind", F.col("extracted_at").alias("fetched_at"), F.lit(None).cast("string").alias("error"),
-        F.col("problem").isNotNull().alias("rejected"), (~F.col("yields") & F.col("problem").isNull()).alias("empty"),
-    )
-    failed = fetches.where((F.col("kind") == spec.kind) & F.col("error").isNotNull()).select(
-        *OUTCOME_COLUMNS[:-1], "error", F.lit(False).alias("rejected"), F.lit(False).alias("empty")
-    )
-    both = ok_rows.unionByName(failed)
-    return both.select(*OUTCOME_COLUMNS[:-1], classify(F.col("kind"), F.col("error"), F.col("rejected"), F.col("empty")).alias("outcome"))
+def outcomes_of(fetches: DataFrame, *carry: str) -> DataFrame:
+    """Outcome of every landed fetch row (a copy of a fetch gets its own, identical row), with the columns ``carry``."""
+    payload = F.when(F.col("error").isNull(), N.parse_json(F.col("payload")))
+    rows = fence(fetches.select(*OUTCOME_COLUMNS[:-1], "error", payload.alias("v")), ["v"])
 
+    def by_kind(of_object, activities: str, other: str) -> str:
+        objects = " ".join(f"WHEN '{spec.kind}' THEN {of_object(spec)}" for spec in N.OBJECT_KINDS)
+        return f"CASE kind {objects} WHEN 'activities' THEN {activities} ELSE {other} END"
 
-def _activity_outcomes(fetches: DataFrame) -> DataFrame:
-    """Activities: rejected when the payload is not a list or any element is rejected (one pass, no join)."""
-    rows = _parsed(fetches, F.col("kind") == "activities")
-    lists = rows.select("*", N.as_array(F.col("v")).alias("elements"))
-    items = lists.select(
-        "fetch_id", "user_id", "date", "kind", "fetched_at", "error", "v", "elements",
-        F.posexplode_outer("elements").alias("position", "el"),
-    )
-    checked = N.element_problems(items, "el")
-    per_fetch = checked.groupBy("fetch_id").agg(
-        F.first("user_id").alias("user_id"),
-        F.first("date").alias("date"),
-        F.first("kind").alias("kind"),
-        F.first("fetched_at").alias("fetched_at"),
-        F.first("error").alias("error"),
-        F.max(F.col("v").isNull() | F.col("elements").isNull()).alias("not_list"),
-        F.max(F.col("el").isNotNull() & F.col("problem").isNotNull()).alias("bad_element"),
-        F.max(F.size("elements") == 0).alias("empty"),
+    elements = "try_variant_get(v, '$', 'array<variant>')"
+    rows = rows.selectExpr("*", f"{by_kind(lambda spec: spec.counted_sql, 'v', 'v')} AS counted")
+    rows = rows.selectExpr("*", f"coalesce({by_kind(lambda spec: spec.empty_sql, f'size({elements}) = 0', N.is_empty_json_sql('v'))}, false) AS empty")
+    wrong = by_kind(
+        lambda spec: f"({' OR '.join([*spec.misshapen_sql, any_problem_sql('counted', spec.fields)])})",
+        f"coalesce(exists({elements}, el -> {N.rejected_element_sql('el')}), true)",
+        "false",
     )
-    rejected = per_fetch.not_list | F.coalesce(per_fetch.bad_element, F.lit(False))
-    return per_fetch.select(*OUTCOME_COLUMNS[:-1], classify(F.col("kind"), F.col("error"), rejected, F.col("empty")).alias("outcome"))
-
-
-def _opaque_outcomes(fetches: DataFrame) -> DataFrame:
-    """Kinds that are only bundled: ``ok`` whenever the payload is valid, non-empty JSON."""
-    rows = _parsed(fetches, F.col("kind").isin(BUNDLED_ONLY_KINDS) | ~F.col("kind").isin(N.KNOWN_KINDS))
-    return rows.select(
-        *OUTCOME_COLUMNS[:-1],
-        classify(F.col("kind"), F.col("error"), F.col("v").isNull(), N.is_empty_json(F.col("v"))).alias("outcome"),
-    )
-
-
-def outcomes_of(fetches: DataFrame) -> DataFrame:
-    """Outcome of every landed fetch row (a copy of a fetch gets its own, identical row)."""
-    parts = [_activity_outcomes(fetches), _opaque_outcomes(fetches)]
-    parts += [_object_kind_outcomes(fetches, spec) for spec in N.OBJECT_KINDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*OUTCOME_COLUMNS)
+    rows = rows.selectExpr("*", f"v IS NULL OR (NOT empty AND {wrong}) AS rejected")
+    outcome = classify(F.col("kind"), F.col("error"), F.col("rejected"), F.col("empty"))
+    return rows.select(*OUTCOME_COLUMNS[:-1], outcome.alias("outcome"), *carry)
 
 
-def payload_outcomes(raw: DataFrame) -> DataFrame:
-    """One row per distinct fetch with its outcome.
+def payload_outcomes(raw: DataFrame, *carry: str) -> DataFrame:
+    """One row per distinct fetch with its outcome and the landed columns ``carry`` (``error`` can be).
 
     Copies of a fetch are identical and so get identical outcomes; they are
-    dropped once at the end, after each kind's branch has narrowed its rows to
-    the outcome columns, rather than by shuffling whole payloads up front.
+    dropped at the end, on the narrow outcome rows, rather than by shuffling
+    whole payloads up front.
     """
-    return distinct_fetches(outcomes_of(raw))
+    return distinct_fetches(outcomes_of(raw, *carry))

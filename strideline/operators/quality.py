@@ -30,16 +30,14 @@ def late_fetch_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def failed_fetches_to_retry(outcomes: DataFrame, raw: DataFrame) -> DataFrame:
-    """User, kind and day groups whose latest fetch failed with a retryable error.
+def failed_fetches_to_retry(outcomes: DataFrame) -> DataFrame:
+    """User, kind and day groups whose latest fetch failed with a retryable error; ``outcomes`` carry their ``error`` text.
 
     Privacy-protected fetches are not retryable. ``last_error`` is NULL when the
     failure was an invalid or rejected payload rather than a fetch error.
     """
-    errors = distinct_fetches(raw.select("fetch_id", "error"))
-    rows = outcomes.join(errors, "fetch_id", "left")
     latest = F.max_by(F.struct("outcome", "fetched_at", "error"), F.struct("fetched_at", "fetch_id"))
-    groups = rows.groupBy("user_id", "kind", "date").agg(latest.alias("last"), F.count(F.lit(1)).alias("attempts"))
+    groups = outcomes.groupBy("user_id", "kind", "date").agg(latest.alias("last"), F.count(F.lit(1)).alias("attempts"))
     return groups.where(F.col("last.outcome") == "error").select(
         "user_id",
         "kind",

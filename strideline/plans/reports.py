@@ -259,8 +259,7 @@ def late_fetch_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failed_fetches_to_retry(spark: SparkSession, root: str) -> DataFrame:
-    raw = tables.raw_fetches(spark, root)
-    return quality.failed_fetches_to_retry(outcomes.payload_outcomes(raw), raw)
+    return quality.failed_fetches_to_retry(outcomes.payload_outcomes(tables.raw_fetches(spark, root), "error"))
 
 
 def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:

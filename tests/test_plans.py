@@ -29,6 +29,12 @@ def test_no_python_and_no_single_partition(spark, data_dir, name):
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("name", ["payload_outcomes", "outcome_counts_by_day", "failed_fetches_to_retry"])
+def test_outcomes_read_the_landing_table_once(spark, data_dir, name):
+    plan = _plan(getattr(reports, name)(spark, f"{data_dir}/sf0.001"))
+    assert len([line for line in plan.splitlines() if line.startswith("ReadSchema")]) == 1
+
+
 def test_kind_and_date_filters_reach_the_scan(spark, data_dir):
     df = read_payloads(spark, f"{data_dir}/sf0.001/raw_fetches.parquet", ["sleep"], dt.date(2024, 3, 1), dt.date(2024, 3, 31))
     pushed = [line for line in _plan(df).splitlines() if line.startswith("PushedFilters")]
