@@ -125,12 +125,35 @@ def replay_from(hr_rows: DataFrame, act_rows: DataFrame) -> DataFrame:
     return aged.select("*", metrics.longevity_score_of(F.col("biological_age")).alias("longevity_score"))
 
 
+def replay_into(raw: DataFrame, warehouse: Warehouse, now, out: str) -> DataFrame:
+    """Replay the cadence into an empty ``warehouse`` and record what each run wrote in ``out``.
+
+    The staged heart rate, staged activities and stored metrics end as they
+    would after one sync per fetch day. The day of a staged row's
+    ``extracted_at`` is the run that staged it, and the last run that touches a
+    day has seen all that is staged for it, so the stored metrics follow from
+    the staged tables.
+    """
+    parsed = ParsedBatch(raw)
+    try:
+        hr_rows, act_rows = parsed.normalized("heart_rate"), parsed.activities()
+        warehouse.append_new("staged_heart_rate", staging.stage_heart_rate(hr_rows), warehouse.periods_of(raw))
+        warehouse.append_new("staged_activities", staging.stage_activities(act_rows, traced=True))
+        # One folder per month of runs; each row keeps the run it belongs to.
+        runs = replay_from(hr_rows, act_rows).withColumn("batch_month", F.trunc("batch_date", "MM"))
+        runs.hint("rebalance", "batch_month").write.partitionBy("batch_month").parquet(out)
+    finally:
+        parsed.release()
+    warehouse.upsert_metrics(metrics.daily_metrics(warehouse.read("staged_heart_rate"), warehouse.read("staged_activities"), now))
+    return raw.sparkSession.read.schema(runs.schema).parquet(out).select("batch_date", *SCORED_COLUMNS)
+
+
 def replay_runs(raw: DataFrame, warehouse: Warehouse, now, out: str) -> DataFrame:
     """Replay the cadence literally: sync each fetch day in order and append what that run wrote to ``out``.
 
     One sync per fetch day, so the cost grows with the number of days; it is
-    meant for replaying a short stretch into a warehouse, while
-    :func:`daily_sync_replay` gives the same rows for any stretch in one job.
+    meant for replaying a short stretch into a warehouse that is in use, while
+    :func:`replay_into` gives the same rows for any stretch in one pass.
     """
     days = sorted(r[0] for r in raw.select(F.to_date("fetched_at").alias("d")).distinct().collect())
     for day in days:

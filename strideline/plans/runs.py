@@ -100,19 +100,10 @@ def rescore_touched_days(spark: SparkSession, root: str, cutoff=RESCORE_CUTOFF)
     return spark.read.parquet(out).select(*replay.SCORED_COLUMNS)
 
 
-def daily_sync_replay(spark: SparkSession, root: str) -> DataFrame:
-    """What each daily run writes when fetches are replayed one fetch day at a time; recorded per run."""
-    out = run_dir(spark, "daily_sync_replay")
-    parsed = ParsedBatch(tables.raw_fetches(spark, root))
-    try:
-        result = replay.replay_from(parsed.normalized("heart_rate"), parsed.activities())
-        # One folder per month of runs; each row keeps the run it belongs to.
-        result = result.withColumn("batch_month", F.trunc("batch_date", "MM"))
-        result.hint("rebalance", "batch_month").write.mode("overwrite").partitionBy("batch_month").parquet(out)
-    finally:
-        parsed.release()
-    cols = ["batch_date", *replay.SCORED_COLUMNS]
-    return spark.read.parquet(out).select(*cols)
+def daily_sync_replay(spark: SparkSession, root: str, now=reports.NOW) -> DataFrame:
+    """Replay all fetches, one fetch day after another, into a fresh warehouse; returns what each run wrote."""
+    wh = _warehouse(spark, "daily_sync_replay")
+    return replay.replay_into(tables.raw_fetches(spark, root), wh, now, run_dir(spark, "replayed_runs"))
 
 
 def insight_history(spark: SparkSession, root: str, now=reports.NOW) -> DataFrame:

@@ -161,8 +161,10 @@ class Warehouse:
 
         The touched partitions are merged into a scratch folder first and then
         swapped in with a dynamic partition overwrite, so rows of other users
-        on those dates are carried along and other dates are not rewritten.
+        on those dates are carried along and other dates are not rewritten. If
+        the swap is interrupted, the next upsert finishes it first.
         """
+        self._finish_interrupted_swap()
         updates = updates.select(*schemas.METRIC_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             periods = self._periods(updates)
@@ -172,14 +174,38 @@ class Warehouse:
             merged = upsert_daily_metrics(current, updates)
             scratch = f"{self.root}/_scratch/daily_metrics-{uuid.uuid4().hex[:12]}"
             self._write(merged, scratch, "overwrite", None)
-            staged = self.spark.read.schema(schemas.DAILY_METRICS).parquet(scratch).select(*schemas.METRIC_COLUMNS)
-            self._write(staged, self.path("daily_metrics"), "overwrite", PERIOD, dynamic=True)
+            self._swap_in(scratch)
             self.remove_scratch(scratch)
         finally:
             updates.unpersist()
 
+    def _swap_in(self, scratch: str) -> None:
+        """Replace the stored periods that the merged rows in ``scratch`` cover."""
+        merged = self.spark.read.schema(schemas.DAILY_METRICS).parquet(scratch).select(*schemas.METRIC_COLUMNS)
+        self._write(merged, self.path("daily_metrics"), "overwrite", PERIOD, dynamic=True)
+
+    def _finish_interrupted_swap(self) -> None:
+        """Swap in merged rows that an upsert wrote whole but did not get to swap in.
+
+        The folder stays, marked as done, since another run made it.
+        """
+        fs, folder = self._file_system(f"{self.root}/_scratch")
+        if not fs.exists(folder):
+            return
+        path_type = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for status in fs.listStatus(folder):
+            scratch = status.getPath()
+            done = path_type(scratch, "_SWAPPED")
+            if scratch.getName().startswith("daily_metrics-") and fs.exists(path_type(scratch, "_SUCCESS")) and not fs.exists(done):
+                self._swap_in(scratch.toString())
+                fs.create(done).close()
+
+    def _file_system(self, path: str) -> tuple:
+        """The Hadoop file system of ``path``, and the path as it takes it."""
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
     def remove_scratch(self, path: str) -> None:
         """Delete a scratch folder this warehouse created."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        fs, hadoop_path = self._file_system(path)
+        fs.delete(hadoop_path, True)

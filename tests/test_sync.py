@@ -117,6 +117,31 @@ def test_replay_equals_a_loop_over_fetch_days(spark, raw):
     got = [tuple(r) for r in replay.daily_sync_replay(raw).select("batch_date", *replay.SCORED_COLUMNS).collect()]
     assert len(looped) > 0
     assert sorted(got, key=_key) == sorted(looped, key=_key)
+    at_once = _warehouse(spark)
+    recorded = replay.replay_into(raw, at_once, NOW, tempfile.mkdtemp(prefix="run-replay-") + "/runs")
+    assert sorted((tuple(r) for r in recorded.collect()), key=_key) == sorted(looped, key=_key)
+    for name in ("staged_heart_rate", "staged_activities"):
+        assert _table_rows(at_once.read(name)) == _table_rows(wh.read(name))
+    assert _metric_rows(at_once.read("daily_metrics")) == _metric_rows(wh.read("daily_metrics"))
+
+
+def test_an_interrupted_upsert_is_finished_by_the_next(spark, raw, monkeypatch):
+    wh, whole = _warehouse(spark), _warehouse(spark)
+    first = metrics.daily_metrics(staging.staged_heart_rate_from(raw), staging.staged_activities_from(raw), NOW)
+    later = store(spark).where("user_id = 9").select(*schemas.METRIC_COLUMNS)
+
+    def stop(scratch):
+        raise RuntimeError("stopped before the swap")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "_swap_in", stop)
+        with pytest.raises(RuntimeError):
+            wh.upsert_metrics(first)
+    whole.upsert_metrics(first)
+    for _ in range(2):
+        wh.upsert_metrics(later)
+        whole.upsert_metrics(later)
+        assert _metric_rows(wh.read("daily_metrics")) == _metric_rows(whole.read("daily_metrics"))
 
 
 def test_rescore_touched_days_matches_full_metrics(spark, raw):
