@@ -243,6 +243,17 @@ def activity_display(activities: DataFrame) -> list[Column]:
     ]
 
 
+def _newest_first(activities: DataFrame) -> DataFrame:
+    """``activities`` with their ``rank`` among the user's, from 1 for the newest."""
+    w = Window.partitionBy("user_id").orderBy(
+        F.col("start_time").desc_nulls_first(),
+        F.col("activity_id").desc_nulls_last(),
+        F.col("extracted_at").desc_nulls_last(),
+        F.col("activity_name").asc_nulls_last(),
+    )
+    return activities.select("*", F.row_number().over(w).alias("rank"))
+
+
 def recent_activities(activities: DataFrame, limit: int = RECENT_LIMIT) -> DataFrame:
     """Per user, the newest staged activities in display shape, ranked 1 to ``limit``.
 
@@ -250,13 +261,7 @@ def recent_activities(activities: DataFrame, limit: int = RECENT_LIMIT) -> DataF
     extraction and name. The rank filter becomes a per-user group limit that is
     also applied before the shuffle.
     """
-    w = Window.partitionBy("user_id").orderBy(
-        F.col("start_time").desc_nulls_first(),
-        F.col("activity_id").desc_nulls_last(),
-        F.col("extracted_at").desc_nulls_last(),
-        F.col("activity_name").asc_nulls_last(),
-    )
-    ranked = activities.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= limit)
+    ranked = _newest_first(activities).where(F.col("rank") <= limit)
     return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), *activity_display(ranked))
 
 
@@ -267,16 +272,23 @@ def trailing_window(as_of, days: int) -> tuple[dt.date, dt.date] | None:
     return as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
 
 
+def _started_within(activities: DataFrame, as_of, days: int) -> DataFrame:
+    window = trailing_window(as_of, days)
+    return activities.where(F.to_date("start_time").between(*map(F.lit, window)) if window else F.lit(False))
+
+
 def detailed_activities(activities: DataFrame, as_of, days: int = DETAIL_DAYS) -> DataFrame:
     """Staged activities that started in ``[as_of - days, as_of - 1]``, in display shape."""
-    window = trailing_window(as_of, days)
-    if window is None:
-        return activities.limit(0).select("user_id", "activity_id", *activity_display(activities))
-    lo, hi = window
-    chosen = activities.where(F.to_date("start_time").between(F.lit(lo), F.lit(hi)))
+    chosen = _started_within(activities, as_of, days)
     return chosen.select("user_id", "activity_id", *activity_display(chosen))
 
 
+def activity_log(activities: DataFrame, as_of, days: int = DETAIL_DAYS) -> DataFrame:
+    """The activities of :func:`detailed_activities` with their ``rank``, ordered like the recent ones."""
+    ranked = _newest_first(_started_within(activities, as_of, days))
+    return ranked.select("user_id", "rank", *activity_display(ranked))
+
+
 TREND_FIELDS = ["resting_heart_rate", "total_steps", "total_calories", "activities_count", "biological_age", "longevity_score"]
 
 

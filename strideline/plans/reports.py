@@ -13,12 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strideline.operators import bundles, digests, metrics, normalize, outcomes, predictions, quality, serving, settings, staging, sync_report, upsert
+from strideline.operators import analysis, bundles, digests, metrics, normalize, outcomes, planning, predictions, quality, serving, settings, staging, sync_report, upsert
 from strideline.plans import tables
 from strideline.sources import calendar, landing, stored
 
 #: Processing time stamped on computed rows unless another is given.
 NOW = dt.datetime(2025, 1, 1, 0, 0, 0)
+#: When the next scheduled sync is planned for.
+NEXT_SYNC = dt.datetime(2025, 1, 1, 6, 0, 0)
 #: Reference day for trailing windows over landed data (the day after the last requested day).
 AS_OF = dt.date(2025, 1, 1)
 #: Reference day for trailing windows over the stored metrics (the day after the last stored day).
@@ -308,3 +310,25 @@ def steps_calories_trend(spark: SparkSession, root: str, as_of=AS_OF, days: int
 
 def monthly_challenge(spark: SparkSession, root: str) -> DataFrame:
     return digests.monthly_challenge(tables.stored_metrics(spark, root), tables.wearers(spark, root))
+
+
+def overlapping_activities(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.overlapping_activities(stage_activities(spark, root))
+
+
+def personal_aging(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.personal_aging(tables.stored_metrics(spark, root), tables.account_fetches(spark, root))
+
+
+def daily_health_table(spark: SparkSession, root: str) -> DataFrame:
+    logs = stage_stress_log(spark, root), stage_body_composition_log(spark, root)
+    days = stage_heart_rate(spark, root), stage_sleep(spark, root), stage_daily_stats(spark, root)
+    return analysis.daily_health_table(*days, *logs, stage_activities(spark, root))
+
+
+def habit_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.habit_correlations(daily_health_table(spark, root))
+
+
+def sync_plan(spark: SparkSession, root: str, now=NEXT_SYNC) -> DataFrame:
+    return planning.sync_plan(seed_user_settings(spark, root, now), tables.wearers(spark, root), tables.raw_fetches(spark, root), now)

@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strideline.operators import bundles, metrics, normalize, settings
+from strideline import schemas
+from strideline.functions.time import ntz
+from strideline.operators import bundles, dashboard, metrics, normalize, settings, upkeep
 from strideline.plans import replay, reports, sync, tables
 from strideline.plans.parsed import ParsedBatch
 from strideline.plans.warehouse import Warehouse
@@ -131,3 +133,53 @@ def export_snapshot(spark: SparkSession, root: str, target_date=reports.SNAPSHOT
     schema = "user_id bigint, extraction_time timestamp_ntz, target_date date, bundle string, recent string"
     return spark.read.schema(schema).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSS]").json(out)
 
+
+def daily_health_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide table of every user's days, partitioned by month, and read it back."""
+    out = run_dir(spark, "daily_health_table")
+    days = reports.daily_health_table(spark, root)
+    days.withColumn("month", F.trunc("date", "MM")).hint("rebalance", "month").write.partitionBy("month").parquet(out)
+    return spark.read.parquet(out).select(*days.columns)
+
+
+def _complete_metrics(spark: SparkSession, root: str, wh: Warehouse, now) -> None:
+    wh.init_metrics(tables.stored_metrics(spark, root))
+    wh.upsert_metrics(reports.daily_metrics(spark, root, now))
+    filled = upkeep.filled_days(wh.read("daily_metrics"), reports.stage_daily_stats(spark, root), reports.stage_heart_rate(spark, root), now)
+    wh.upsert_metrics(filled, upkeep.replace_days)
+
+
+def complete_stored_metrics(spark: SparkSession, root: str, now=reports.NOW) -> DataFrame:
+    """Upsert the daily metrics, then fill steps, calories and maximum heart rate from the staged tables."""
+    wh = _warehouse(spark, "complete_stored_metrics")
+    _complete_metrics(spark, root, wh, now)
+    return wh.read("daily_metrics")
+
+
+def rescore_warehouse(wh: Warehouse, out: str, now) -> DataFrame:
+    """Bring the stored ages and scores up to the present formula; what was outdated is written to ``out`` first."""
+    upkeep.outdated_days(wh.read("daily_metrics")).write.parquet(out)
+    outdated = wh.spark.read.parquet(out)
+    fresh = {"biological_age": F.col("new_age"), "longevity_score": F.col("new_score"), "processed_at": ntz(now)}
+    wh.upsert_metrics(outdated.withColumns(fresh).select(*schemas.METRIC_COLUMNS), upkeep.replace_days)
+    old_age, old_score = F.col("biological_age").alias("old_age"), F.col("longevity_score").alias("old_score")
+    return outdated.select("user_id", "date", old_age, "new_age", old_score, "new_score")
+
+
+def rescore_store(spark: SparkSession, root: str, now=reports.NOW) -> DataFrame:
+    """Rescore a copy of the stored metrics; returns each day that was out of date."""
+    wh = _warehouse(spark, "rescore_store")
+    wh.init_metrics(tables.stored_metrics(spark, root))
+    return rescore_warehouse(wh, run_dir(spark, "outdated_days"), now)
+
+
+def publish_dashboard(spark: SparkSession, root: str, now=reports.NOW, as_of=reports.AS_OF) -> DataFrame:
+    """Sync and complete the stored metrics, stage the activities, and write one dashboard document per wearer."""
+    wh = _warehouse(spark, "publish_dashboard")
+    _complete_metrics(spark, root, wh, now)
+    raw = tables.raw_fetches(spark, root)
+    wh.append_new("staged_activities", sync.STAGERS["staged_activities"](raw))
+    documents = dashboard.dashboard_documents(wh.read("daily_metrics"), wh.read("staged_activities"), tables.wearers(spark, root), as_of)
+    out = run_dir(spark, "dashboard_documents")
+    documents.write.parquet(out)
+    return spark.read.parquet(out)

@@ -16,6 +16,7 @@ adds nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -156,8 +157,8 @@ class Warehouse:
         if self.read("daily_metrics").limit(1).count() == 0:
             self._write(store.select(*schemas.METRIC_COLUMNS), self.path("daily_metrics"), "overwrite", PERIOD)
 
-    def upsert_metrics(self, updates: DataFrame) -> None:
-        """Upsert ``updates`` into the stored metrics, rewriting only the dates they touch.
+    def upsert_metrics(self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] = upsert_daily_metrics) -> None:
+        """Merge ``updates`` into the stored metrics, by default as an upsert, rewriting only the periods they touch.
 
         The touched partitions are merged into a scratch folder first and then
         swapped in with a dynamic partition overwrite, so rows of other users
@@ -171,7 +172,7 @@ class Warehouse:
             if not periods:
                 return
             current = self._read("daily_metrics", periods)
-            merged = upsert_daily_metrics(current, updates)
+            merged = merge(current, updates)
             scratch = f"{self.root}/_scratch/daily_metrics-{uuid.uuid4().hex[:12]}"
             self._write(merged, scratch, "overwrite", None)
             self._swap_in(scratch)
