@@ -53,7 +53,8 @@ class _States:
                     again = self.new()
                     self.free[state].append(again)
                     self.free[self.add(item, again, fold)].append(again)
-                    state = again
+                    state = self.new()  # `again` holds the loop's own move
+                    self.free[again].append(state)
                 else:
                     end = self.new()
                     for _ in range(most - least):
