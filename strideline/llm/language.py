@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -69,14 +70,17 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang", sample_rows: int = 4000) -> LanguageModel:
-    """Fit on about ``sample_rows`` labelled rows, chosen by a hash of the id.
+    """Fit on about ``sample_rows`` labelled rows of each language, chosen by a hash of id and text.
 
-    Rows without a label or text are passed over. With no labelled row at all
-    the model knows no language, and every text is ``und``.
+    A language with fewer rows gives all of them, so every label is in the
+    model. Rows without a label or with a text of under three bytes are passed
+    over. With no labelled row at all the model knows no language, and every
+    text is ``und``.
     """
-    labelled = docs.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64(id_col, F.lit(5)), F.lit(1_000_000)) < F.lit(round(share * 1_000_000)))
+    labelled = docs.select(F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col, F.lit(5)).alias("place"))
+    labelled = labelled.where(F.col("label").isNotNull() & (F.octet_length("text") >= 3)).withColumn("place", F.shiftrightunsigned("place", 11) / F.lit(2.0**53))
+    limits = labelled.groupBy("label").agg(F.greatest(F.lit(sample_rows) / F.count("*"), F.min("place")).alias("limit"))
+    chosen = labelled.join(F.broadcast(limits), "label").where("place <= limit")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: dict[str, np.ndarray] = {}
@@ -87,12 +91,12 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 if len(data) >= 3:
                     grams[label] = grams.get(label, 0) + np.bincount(_trigrams(data)[:-2], minlength=_BUCKETS)
                     single += np.bincount(data, minlength=256)
-        rows = [*((k, v.astype("<i8").tobytes()) for k, v in grams.items()), (None, single.astype("<i8").tobytes())]
+        rows = [(k, zlib.compress(v.astype("<i8").tobytes(), 1)) for k, v in [*grams.items(), (None, single)]]
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.binary())], ["label", "counts"])
 
     totals: dict[str | None, np.ndarray] = {}
-    for row in chosen.select(F.col(label_col).cast("string"), text_col).repartition(4).mapInArrow(count, "label string, counts binary").collect():
-        totals[row.label] = totals.get(row.label, 0) + np.frombuffer(row.counts, dtype="<i8")
+    for row in chosen.select("label", "text").repartition(4).mapInArrow(count, "label string, counts binary").collect():
+        totals[row.label] = totals.get(row.label, 0) + np.frombuffer(zlib.decompress(row.counts), dtype="<i8")
     languages = tuple(sorted(k for k in totals if k is not None))
     logs = [np.log(totals[k] / totals[k].sum() + _UNSEEN) for k in languages]
     single = totals.get(None, np.zeros(256, dtype=np.int64))

@@ -29,6 +29,16 @@ def test_held_out_accuracy_and_junk(spark):
     assert not any(r.accepted for r in identify_languages(junk, model, ["doc_id"]).collect())
 
 
+def test_rare_languages_are_known(spark):
+    greek = "το νερό και το σπίτι είναι κοντά στη θάλασσα όπου οι άνθρωποι περνούν το καλοκαίρι με τους φίλους τους"
+    rare = spark.createDataFrame([(10_000 + i, f"{greek} {i}", "el") for i in range(3)], "doc_id long, text string, lang string")
+    docs = corpus(spark, 3000, 1).union(rare)
+    model = fit_language_model(docs, sample_rows=100)
+    assert model.languages == ("de", "el", "en", "fr")
+    found = identify_languages(docs, model, ["doc_id", "lang"]).where("lang = 'el'").collect()
+    assert [(r.language, r.accepted) for r in found] == [("el", True)] * 3
+
+
 def test_other_evidence_decides_short_texts(spark):
     model = fit_language_model(corpus(spark, 400, 1))
     german = [("w.site.com", None, " ".join(WORDS["de"]))] * 30
