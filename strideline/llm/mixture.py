@@ -1,4 +1,4 @@
-"""Mix sources to target weights by Sainte-Laguë apportionment of equal-sized blocks."""
+"""Mix sources to target weights, their words dealt to shards by Sainte-Laguë apportionment."""
 
 from __future__ import annotations
 
@@ -68,7 +68,6 @@ def mix_sizes(
     weights: tuple[int, ...] = (5, 2, 1),
     share: float = 1.5,
     most: float = 2.0,
-    block_words: int = 64,
     shards: int = 16,
     parts: int = 256,
     seed: int = 17,
@@ -77,11 +76,12 @@ def mix_sizes(
 
     Sources in code-point order (NULL last) get the repeating ``weights``; the
     mixture holds ``share`` times all words and no source more than ``most``
-    times its own. Blocks of ``block_words`` are apportioned to the sources and
-    then to the shards of each source, so every shard has an integer quota. A
-    shard's documents stand in a seeded order, and its quota takes blocks from
-    the front, starting again where it ends; only the document at the cut is
-    taken in part. Returns ``doc_id, source, size, source_size, target, taken``.
+    times its own. Each source takes its target, rounded to whole words. They
+    are apportioned to the source's shards by size, so every shard has an
+    integer quota. A shard's documents stand in a seeded order, and its quota
+    takes words from the front, starting again where it ends; only the document
+    at the cut is taken in part. Returns ``doc_id, source, size, source_size,
+    target, taken``.
 
     NULL and empty texts have size 0 and take 0. Rows that repeat count as
     documents of their own. An empty table gives an empty result.
@@ -98,17 +98,12 @@ def mix_sizes(
     sources = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), ((rank - 1) % len(weights) + 1).cast("int")))
     sources = materialize(capped_targets(sources, share, most))
 
-    blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
-    by_source = apportion(sources.select("source", F.col("target").alias("share"), blocks.alias("seats")), [], ["source"])
     cells = sized.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
-    named = lambda df: df.withColumnRenamed("source", "of_source")
-    cells = cells.join(named(by_source), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-    quotas = apportion(cells.select("source", "shard", F.col("cell_size").cast("double").alias("share"), F.col("quota").alias("seats")), ["source"], ["shard"])
-    quotas = quotas.select(F.col("source").alias("of_source"), F.col("shard").alias("of_shard"), "quota")
-    cells = cells.select("source", "shard", "cell_size").join(quotas, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
-    words = F.least(F.col("quota") * block_words, F.floor(F.col("cell_size") * F.lit(float(most))))
-    cells = cells.select("of_source", "of_shard", "cell_size", words.alias("cell_words"))
-    cells = cells.join(sources.select(F.col("source").alias("s"), "source_size", "target"), F.col("of_source").eqNullSafe(F.col("s"))).drop("s")
+    cells = cells.join(sources.select(F.col("source").alias("s"), "source_size", "target"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    words = F.least(F.round("target"), F.floor(F.col("source_size") * F.lit(float(most)))).cast("long")
+    quotas = apportion(cells.select("source", "shard", F.col("cell_size").cast("double").alias("share"), words.alias("seats")), ["source"], ["shard"])
+    quotas = quotas.select(F.col("source").alias("of_source"), F.col("shard").alias("of_shard"), F.col("quota").alias("cell_words"))
+    cells = cells.join(quotas, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard"))).drop("source", "shard")
 
     placed = running_total(sized, ["source", "shard"], "part", [F.col("place"), F.col("doc_id"), F.col("size")], F.col("size"), "start")
     placed = placed.join(cells, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))

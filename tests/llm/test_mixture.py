@@ -41,6 +41,16 @@ def test_sources_meet_their_targets(spark):
     assert sorted(rows, key=str) == sorted(mix_sizes(docs_of(spark, sizes)).collect(), key=str)
 
 
+def test_small_sources_meet_their_targets_too(spark):
+    sizes = {"a": [20] * 10, "b": [10], "c": [300] * 40, "d": [1, 2, 3], "e": [7] * 30, "f": [20] * 30}
+    rows = mix_sizes(docs_of(spark, sizes)).collect()
+    target = {r.source: r.target for r in rows}
+    assert target["a"] == 400 and target["b"] == 20
+    for source in sizes:
+        assert abs(sum(r.taken for r in rows if r.source == source) - target[source]) <= 0.5, source
+    assert all(r.taken >= r.size for r in rows if r.target >= r.source_size)
+
+
 def test_mixture_holds_the_words_taken(spark):
     docs = docs_of(spark, {"a": [40] * 50, "b": [300] * 20, "c": [25] * 100})
     words = Counter()
