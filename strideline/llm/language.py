@@ -106,7 +106,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 def declared_language(html: Column) -> Column:
     """The two-letter language that a page's ``html`` tag declares; NULL if none."""
-    return F.nullif(F.lower(F.regexp_extract(html, r"(?i)<html[^>]{0,500}?\blang\s*=\s*[\"']?([a-z]{2})\b", 1)), F.lit(""))
+    return F.nullif(F.lower(F.regexp_extract(html, r"(?i)<html[^>]*?\blang\s*=\s*[\"']?([a-z]{2})\b", 1)), F.lit(""))
 
 
 def visible_text(html: Column) -> Column:

@@ -57,6 +57,11 @@ def test_page_parts(spark):
     assert tuple(rows[1]) == (None, None, None)
 
 
+def test_declared_language_after_long_attributes(spark):
+    page = spark.createDataFrame([(f'<html class="{"wide " * 2000}" lang="fr">',), ('<html class="a"><p lang="fr">',)], "html string")
+    assert [r[0] for r in page.select(declared_language(F.col("html"))).collect()] == ["fr", None]
+
+
 def test_odd_rows_and_no_labels(spark, odd_docs, no_docs):
     model = fit_language_model(corpus(spark, 100, 1))
     found = identify_languages(odd_docs, model, ["doc_id", "row"], host_col="source")
