@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strideline.llm.decontamination import find_items
 from strideline.llm.language import declared_language, fit_language_model, host_of, identify_languages, visible_text
 from strideline.llm.line_dedup import drop_repeated_lines
+from strideline.llm.merkle import folded, leaf_digest, manifest, siblings, text_of
 from strideline.llm.mixture import mix_sizes
 from strideline.llm.neighbours import fit_index, nearest_neighbours
 from strideline.llm.packing import pack
+from strideline.llm.search import ranked_search
 from strideline.llm.secrets import find_secrets
 from strideline.llm.sharding import interleave
 from strideline.llm.simhash import near_duplicates
@@ -103,3 +106,33 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and a digest of the items, to drop or cut such documents."""
+    found = find_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of every document, tried against texts that lost their line breaks in half of the documents."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = table(spark, root, "documents")
+    flattened = leaf_digest([F.replace("text", F.lit("\n"), F.lit("")) if c == "text" else F.col(c) for c in fields])
+    altered = F.when((F.crc32(F.col("doc_id").cast("string")) % 2 == 0) & F.contains("text", F.lit("\n")), flattened)
+    proofs = manifest(docs, fields, altered=altered)
+    refolded = folded(F.coalesce("altered", "leaf"), F.col("proof"))
+    proofs = proofs.select(*[text_of(F.col(c)).alias(c) if c != "doc_id" else c for c in ("doc_id", "leaf", "subroot", "root")], F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"), text_of(refolded).alias("folded_root"))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return ranked_search(table(spark, root, "documents"), table(spark, root, "benchmark"), k=10).withColumnRenamed("query_id", "item_id")
