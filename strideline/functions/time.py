@@ -22,3 +22,13 @@ def ntz(value) -> Column:
     elif isinstance(value, dt.date):
         value = f"{value.isoformat()} 00:00:00"
     return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def clock_seconds(time: Column) -> Column:
+    """Seconds of a wall-clock time since 1970, whatever the session's time zone."""
+    return F.unix_date(F.to_date(time)).cast("bigint") * 86_400 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time).cast("int")
+
+
+def from_clock_seconds(seconds: Column) -> Column:
+    """The ``TIMESTAMP_NTZ`` so many seconds after 1970-01-01."""
+    return ntz("1970-01-01 00:00:00") + F.make_dt_interval(secs=seconds)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strideline.functions.fence import fence
 from strideline.functions.json import parse_json
+from strideline.functions.time import clock_seconds
 from strideline.operators.metrics import BASE_AGE
 
 _DAY = 86_400
@@ -65,11 +66,6 @@ def habit_correlations(days: DataFrame, least_days: int = LEAST_DAYS) -> DataFra
     return found.where(F.col("days") >= least_days)
 
 
-def _clock_seconds(time: Column) -> Column:
-    """Seconds of a wall-clock time since 1970, whatever the session's time zone."""
-    return F.unix_date(F.to_date(time)).cast("bigint") * _DAY + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time).cast("int")
-
-
 def overlapping_activities(activities: DataFrame) -> DataFrame:
     """Pairs of activities of one user that share time, the one that starts earlier first.
 
@@ -78,7 +74,7 @@ def overlapping_activities(activities: DataFrame) -> DataFrame:
     user's activities are compared within a day, never all with all.
     """
     timed = activities.where("activity_id is not null and start_time is not null and duration_seconds > 0")
-    timed = timed.select("user_id", "activity_id", _clock_seconds(F.col("start_time")).alias("begin"), "duration_seconds")
+    timed = timed.select("user_id", "activity_id", clock_seconds(F.col("start_time")).alias("begin"), "duration_seconds")
     day = lambda seconds: F.floor(seconds / _DAY)
     first = timed.select(
         "user_id",

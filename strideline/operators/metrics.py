@@ -122,6 +122,11 @@ def biological_age(rollup: DataFrame, base_age=BASE_AGE) -> DataFrame:
     )
 
 
+def exact_age(rollup: DataFrame, base_age=BASE_AGE) -> DataFrame:
+    """The age of each rolled-up day before it is narrowed for storage; an extreme rate has one too."""
+    return rollup.select("user_id", "date", exact_age_of(F.col("resting_heart_rate"), F.col("activities_count"), base_age).alias("biological_age"))
+
+
 def longevity_score(aged: DataFrame, ideal_age=IDEAL_AGE) -> DataFrame:
     """Longevity score per day from its biological age."""
     return aged.select("user_id", "date", longevity_score_of(F.col("biological_age"), ideal_age).alias("longevity_score"))

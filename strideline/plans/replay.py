@@ -120,9 +120,9 @@ def replay_from(hr_rows: DataFrame, act_rows: DataFrame) -> DataFrame:
         metrics.kilometres(F.col("metres_so_far")).alias("total_distance_km"),
         metrics.minutes(F.col("seconds_so_far")).alias("total_activity_duration_minutes"),
     )
-    age = metrics.biological_age_of(F.col("resting_heart_rate"), F.col("activities_count"))
-    aged = rollup.select("*", age.alias("biological_age"))
-    return aged.select("*", metrics.longevity_score_of(F.col("biological_age")).alias("longevity_score"))
+    rate, count = F.col("resting_heart_rate"), F.col("activities_count")
+    score = metrics.longevity_score_of(metrics.exact_age_of(rate, count))
+    return rollup.select("*", metrics.biological_age_of(rate, count).alias("biological_age"), score.alias("longevity_score"))
 
 
 def replay_into(raw: DataFrame, warehouse: Warehouse, now, out: str) -> DataFrame:

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strideline.operators import analysis, bundles, digests, metrics, normalize, outcomes, planning, predictions, quality, serving, settings, staging, sync_report, upsert
+from strideline.operators import analysis, bundles, digests, drift, episodes, metrics, normalize, outcomes, planning, predictions, quality, serving, settings, staging, sync_report, upsert
 from strideline.plans import tables
 from strideline.sources import calendar, landing, stored
 
@@ -129,7 +129,7 @@ def biological_age(spark: SparkSession, root: str, base_age=metrics.BASE_AGE) ->
 
 
 def longevity_score(spark: SparkSession, root: str, ideal_age=metrics.IDEAL_AGE) -> DataFrame:
-    return metrics.longevity_score(biological_age(spark, root), ideal_age)
+    return metrics.longevity_score(metrics.exact_age(daily_rollup(spark, root)), ideal_age)
 
 
 def daily_metrics(spark: SparkSession, root: str, now=NOW) -> DataFrame:
@@ -332,3 +332,15 @@ def habit_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_plan(spark: SparkSession, root: str, now=NEXT_SYNC) -> DataFrame:
     return planning.sync_plan(seed_user_settings(spark, root, now), tables.wearers(spark, root), tables.raw_fetches(spark, root), now)
+
+
+def merged_activity_time(spark: SparkSession, root: str) -> DataFrame:
+    return episodes.merged_activity_time(stage_activities(spark, root))
+
+
+def stress_episodes(spark: SparkSession, root: str, min_level: int = episodes.HIGH_STRESS, max_gap: int = episodes.MAX_GAP_MINUTES) -> DataFrame:
+    return episodes.stress_episodes(tables.raw_fetches(spark, root), min_level, max_gap)
+
+
+def payload_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.payload_schema_drift(tables.raw_fetches(spark, root))

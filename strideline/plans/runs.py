@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from strideline import schemas
 from strideline.functions.time import ntz
 from strideline.operators import bundles, dashboard, metrics, normalize, settings, upkeep
-from strideline.plans import replay, reports, sync, tables
+from strideline.plans import erasure, replay, reports, sync, tables
 from strideline.plans.parsed import ParsedBatch
 from strideline.plans.warehouse import Warehouse
 from strideline.session import run_dir
@@ -24,6 +24,9 @@ from strideline.sources.calendar import DEFAULT_BACKFILL_DAYS
 #: Default cut-off of incremental rescoring: fetches from this instant on form the new batch.
 RESCORE_CUTOFF = dt.datetime(2024, 12, 1, 0, 0, 0)
 
+#: The account that load tests sync with.
+TEST_ACCOUNT = 2999000417
+
 
 def _warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(spark, run_dir(spark, job))
@@ -183,3 +186,18 @@ def publish_dashboard(spark: SparkSession, root: str, now=reports.NOW, as_of=rep
     out = run_dir(spark, "dashboard_documents")
     documents.write.parquet(out)
     return spark.read.parquet(out)
+
+
+def erase_users(spark: SparkSession, root: str, user_ids=(TEST_ACCOUNT,)) -> DataFrame:
+    """Erase users from a stored copy of all tables and from what is staged from them; returns what was removed."""
+    wh = _warehouse(spark, "erase_users")
+    landed = {name: getattr(tables, name)(spark, root) for name in erasure.LANDED}
+    for name, rows in landed.items():
+        erasure.keep_landed(wh, name, rows)
+    wh.init_metrics(tables.stored_metrics(spark, root))
+    parsed = ParsedBatch(landed["raw_fetches"])
+    try:
+        sync.stage_parsed(parsed, wh)
+    finally:
+        parsed.release()
+    return erasure.erase_users(wh, user_ids)

@@ -7,16 +7,14 @@ buckets they fall in, never the whole table.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from strideline import schemas
 from strideline.operators import serving
+from strideline.plans.parted import PartedTables
 from strideline.plans.warehouse import Warehouse, user_bucket
-from strideline.sources.stored import path_exists
 
 
 OVERVIEW = "overview"
@@ -28,21 +26,11 @@ def bucket_of(user_id) -> F.Column:
     return user_bucket(F.col(user_id) if isinstance(user_id, str) else user_id)
 
 
-class ServingTables:
+class ServingTables(PartedTables):
     """The three serving tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     def _read_bucketed(self, name: str, schema: StructType) -> DataFrame:
-        return self._read_bucketed_at(self.path(name), schema)
-
-    def _read_bucketed_at(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(StructType([*schema.fields, StructField("bucket", IntegerType())])).parquet(path)
+        return self.spark.read.schema(StructType([*schema.fields, StructField("bucket", IntegerType())])).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """A serving table; typed and empty when it has no rows yet."""
@@ -69,10 +57,10 @@ class ServingTables:
         return self._rows(metrics, acts, wearers.join(users, "user_id", "left_semi"))
 
     def init_if_missing(self, wearers: DataFrame, warehouse: Warehouse) -> None:
-        """Compute every wearer's rows once, when the tables do not exist yet."""
-        if path_exists(self.spark, self.path(OVERVIEW)):
-            return
+        """Compute every wearer's rows once, in each table that does not exist yet or was not written whole."""
         for name, rows in self._rows(warehouse.read("daily_metrics"), warehouse.read("staged_activities"), wearers).items():
+            if self.exists(f"{self.path(name)}/_SUCCESS"):
+                continue
             rows.withColumn("bucket", bucket_of("user_id")).write.mode("overwrite").partitionBy("bucket").parquet(self.path(name))
 
     def refresh(self, users: DataFrame, wearers: DataFrame, warehouse: Warehouse) -> None:
@@ -81,18 +69,10 @@ class ServingTables:
         buckets = [r[0] for r in users.select(bucket_of("user_id").alias("b")).distinct().collect()]
         if not buckets:
             return
+        self.finish_interrupted_swaps()
         fresh = self.compute(users, wearers, warehouse, buckets)
         for name, rows in fresh.items():
             current = self._read_bucketed(name, rows.schema).where(F.col("bucket").isin(buckets)).drop("bucket")
             kept = current.join(users, "user_id", "left_anti")
             merged = kept.unionByName(rows).withColumn("bucket", bucket_of("user_id"))
-            scratch = f"{self.root}/_scratch/{name}-{uuid.uuid4().hex[:12]}"
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(scratch)
-            (
-                self._read_bucketed_at(scratch, rows.schema)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(self.path(name))
-            )
-            warehouse.remove_scratch(scratch)
+            self.replace_parts(name, merged, "bucket")

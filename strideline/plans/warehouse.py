@@ -15,7 +15,6 @@ adds nothing.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -26,6 +25,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StructField, Stru
 from strideline import schemas
 from strideline.operators.staging import TRACE_COLUMNS
 from strideline.operators.upsert import upsert_daily_metrics
+from strideline.plans.parted import PartedTables
 from strideline.sources.stored import read_table
 
 PERIOD = "period"
@@ -51,14 +51,13 @@ def user_bucket(user_id) -> F.Column:
     return F.pmod(F.xxhash64(user_id), F.lit(USER_BUCKETS)).cast("int")
 
 
-class Warehouse:
+class Warehouse(PartedTables):
     """Staging and metrics tables under ``root``, partitioned by ``grain`` (``month`` or ``day``)."""
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "month"):
         if grain not in ("month", "day"):
             raise ValueError("grain must be 'month' or 'day'")
-        self.spark = spark
-        self.root = root.rstrip("/")
+        super().__init__(spark, root)
         self.grain = grain
 
     def period_of(self, date_col) -> F.Column:
@@ -69,23 +68,22 @@ class Warehouse:
         rows = df.select(self.period_of(F.col("date")).alias("p")).where(F.col("p").isNotNull()).distinct().collect()
         return [r[0] for r in rows]
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
     def _partition_value(self, partition: str) -> F.Column:
         return self.period_of(F.col("date")) if partition == PERIOD else user_bucket(F.col("user_id"))
 
-    def _read(self, name: str, parts: list | None = None, traced: bool = False) -> DataFrame:
+    def stored(self, name: str) -> DataFrame:
+        """A table with all columns it is stored with, the one it is partitioned by last."""
         schema, _, partition = TABLES[name]
-        cols = [f.name for f in schema.fields]
-        if traced:
-            schema = StructType([*schema.fields, StructField("fetch_id", LongType()), StructField("position", IntegerType())])
-            cols += TRACE_COLUMNS
+        trace = [StructField("fetch_id", LongType()), StructField("position", IntegerType())] if name == "staged_activities" else []
         dtype = DateType() if partition == PERIOD else IntegerType()
-        stored = read_table(self.spark, self.path(name), StructType([*schema.fields, StructField(partition, dtype)]))
+        return read_table(self.spark, self.path(name), StructType([*schema.fields, *trace, StructField(partition, dtype)]))
+
+    def _read(self, name: str, parts: list | None = None, traced: bool = False) -> DataFrame:
+        schema, _, partition = TABLES[name]
+        stored = self.stored(name)
         if parts is not None:
             stored = stored.where(F.col(partition).isin(parts))
-        return stored.select(*cols)
+        return stored.select(*[f.name for f in schema.fields], *TRACE_COLUMNS * traced)
 
     def _parts(self, df: DataFrame, partition: str) -> list:
         """Distinct partition values of ``df``'s rows (bounded by the calendar or the bucket count)."""
@@ -106,18 +104,12 @@ class Warehouse:
         stored = self._read(name, buckets if partition == BUCKET else None)
         return stored.join(users.select("user_id"), "user_id", "left_semi")
 
-    def _write(self, df: DataFrame, path: str, mode: str, partition: str | None, dynamic: bool = False) -> None:
-        if partition is None:
-            df.hint("rebalance").write.mode(mode).parquet(path)
-            return
+    def _write(self, df: DataFrame, path: str, mode: str, partition: str) -> None:
         # Rebalance on the partition column: each task writes whole partitions
         # (few files per partition), and adaptive execution splits a partition
         # that is too large for one task.
         df = df.withColumn(partition, self._partition_value(partition)).hint("rebalance", partition)
-        writer = df.write.mode(mode).partitionBy(partition)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
+        df.write.mode(mode).partitionBy(partition).parquet(path)
 
     def periods_of(self, df: DataFrame) -> list:
         """The partitions that rows with ``df``'s dates fall in."""
@@ -160,53 +152,18 @@ class Warehouse:
     def upsert_metrics(self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] = upsert_daily_metrics) -> None:
         """Merge ``updates`` into the stored metrics, by default as an upsert, rewriting only the periods they touch.
 
-        The touched partitions are merged into a scratch folder first and then
-        swapped in with a dynamic partition overwrite, so rows of other users
-        on those dates are carried along and other dates are not rewritten. If
-        the swap is interrupted, the next upsert finishes it first.
+        Rows of other users on those dates are carried along and other dates are
+        not rewritten. If the swap is interrupted, the next upsert finishes it
+        first.
         """
-        self._finish_interrupted_swap()
+        self.finish_interrupted_swaps()
         updates = updates.select(*schemas.METRIC_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             periods = self._periods(updates)
             if not periods:
                 return
             current = self._read("daily_metrics", periods)
-            merged = merge(current, updates)
-            scratch = f"{self.root}/_scratch/daily_metrics-{uuid.uuid4().hex[:12]}"
-            self._write(merged, scratch, "overwrite", None)
-            self._swap_in(scratch)
-            self.remove_scratch(scratch)
+            merged = merge(current, updates).select(*schemas.METRIC_COLUMNS)
+            self.replace_parts("daily_metrics", merged.withColumn(PERIOD, self._partition_value(PERIOD)), PERIOD)
         finally:
             updates.unpersist()
-
-    def _swap_in(self, scratch: str) -> None:
-        """Replace the stored periods that the merged rows in ``scratch`` cover."""
-        merged = self.spark.read.schema(schemas.DAILY_METRICS).parquet(scratch).select(*schemas.METRIC_COLUMNS)
-        self._write(merged, self.path("daily_metrics"), "overwrite", PERIOD, dynamic=True)
-
-    def _finish_interrupted_swap(self) -> None:
-        """Swap in merged rows that an upsert wrote whole but did not get to swap in.
-
-        The folder stays, marked as done, since another run made it.
-        """
-        fs, folder = self._file_system(f"{self.root}/_scratch")
-        if not fs.exists(folder):
-            return
-        path_type = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        for status in fs.listStatus(folder):
-            scratch = status.getPath()
-            done = path_type(scratch, "_SWAPPED")
-            if scratch.getName().startswith("daily_metrics-") and fs.exists(path_type(scratch, "_SUCCESS")) and not fs.exists(done):
-                self._swap_in(scratch.toString())
-                fs.create(done).close()
-
-    def _file_system(self, path: str) -> tuple:
-        """The Hadoop file system of ``path``, and the path as it takes it."""
-        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-    def remove_scratch(self, path: str) -> None:
-        """Delete a scratch folder this warehouse created."""
-        fs, hadoop_path = self._file_system(path)
-        fs.delete(hadoop_path, True)
