@@ -79,20 +79,21 @@ class _States:
 class Automaton:
     """A minimal automaton that tells, after each byte, whether a match of any pattern ends there.
 
-    Patterns are ASCII: literals, sets, groups, alternatives and repeats.
+    Patterns, as text or parsed, are ASCII: literals, sets, groups, alternatives and repeats.
     ``classes`` maps a byte to its class; ``table[state * width + class]`` is
     the next state, already times ``width``. State 0 is the start, and states
     from ``accepting`` on are those at which a match ends. ``resets`` marks the
-    ASCII bytes that lead from every state to the start: no match holds one.
+    bytes that begin a character and lead from every state to the start: no
+    match holds one.
     """
 
-    def __init__(self, patterns: list[str]):
+    def __init__(self, patterns: list):
         nfa = _States()
         start, finals = nfa.new(), set()
         for pattern in patterns:
             first = nfa.new()
             nfa.free[start].append(first)
-            finals.add(nfa.add(_parser.parse(pattern), first, False))
+            finals.add(nfa.add(_parser.parse(pattern) if isinstance(pattern, str) else pattern, first, False))
 
         accepted = sorted({m[0] for m in nfa.moves if m}, key=sorted)
         signatures = [tuple(b in a for a in accepted) for b in range(256)]
@@ -119,7 +120,7 @@ class Automaton:
         self.accepting = int(np.argmax(accepts)) * width if accepts.any() else len(table) * width
         self.table = (table * width).reshape(-1)
         always = (table == 0).all(axis=0)
-        self.resets = always[self.classes] & (np.arange(256) < 128)
+        self.resets = always[self.classes] & ((np.arange(256) < 128) | (np.arange(256) >= 192))
 
     @staticmethod
     def _minimal(table: np.ndarray, accepts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -137,30 +138,61 @@ class Automaton:
         renamed[order] = np.arange(len(first))
         return renamed[group[table[first[order]]]], accepts[first[order]]
 
-    def matching_spans(self, data: np.ndarray, lane_bytes: int = 2048) -> list[tuple[int, int]]:
-        """Spans of ``data`` that hold all matches: cut at reset bytes, about ``lane_bytes`` long each.
+    def _walk(self, lanes: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state after each lane (a column of byte classes), and the highest state on the way."""
+        highest = np.zeros(len(state), dtype=np.int64)
+        for classes in lanes:
+            state = self.table.take(state + classes)
+            np.maximum(highest, state, out=highest)
+        return state, highest
 
-        The buffer is read once. It is cut into lanes at reset bytes, where the
-        automaton is at its start anyway, and all lanes take a step at a time.
+    def matching_spans(self, data: np.ndarray) -> list[tuple[int, int]]:
+        """Spans of ``data`` that hold all matches whole, cut where no match can go on.
+
+        The buffer is cut into lanes of one length, which all take a step at a
+        time from the start state. Where the lane before did not end there, the
+        lane is walked again from the state in which that one ended.
         """
-        if not len(data):
+        size = len(data)
+        if not size:
             return []
-        breaks = np.flatnonzero(self.resets[data]) + 1
-        wanted = np.searchsorted(breaks, np.arange(lane_bytes, len(data), lane_bytes))
-        cuts = np.unique(np.concatenate([[0], breaks[wanted[wanted < len(breaks)]], [len(data)]]))
-        starts, lengths = cuts[:-1], np.diff(cuts)
-        order = np.argsort(-lengths, kind="stable")
-        place, rising = starts[order], np.sort(lengths)
-        classes = self.classes[data]
-        state = np.zeros(len(order), dtype=np.int64)
-        furthest = np.zeros(len(order), dtype=np.int64)
-        active = len(order) - np.searchsorted(rising, np.arange(rising[-1]), side="right")
-        for n in active.tolist():
-            state = state[:n]
-            place = place[:n]
-            state += classes.take(place)
-            self.table.take(state, out=state, mode="clip")
-            np.maximum(furthest[:n], state, out=furthest[:n])
-            place += 1
-        hits = np.sort(order[furthest >= self.accepting])
-        return [(int(starts[i]), int(starts[i] + lengths[i])) for i in hits]
+        step = min(2048, max(64, size // 4096))
+        count = -(-size // step)
+        lanes = np.zeros(count * step, dtype=np.uint8)
+        lanes[:size] = self.classes[data]
+        lanes = np.ascontiguousarray(lanes.reshape(count, step).T)
+        begins = np.zeros(count, dtype=np.int64)
+        ends, highest = self._walk(lanes, begins)
+        while len(again := np.flatnonzero(begins[1:] != ends[:-1]) + 1):
+            begins[again] = ends[again - 1]
+            ends[again], highest[again] = self._walk(lanes[:, again], begins[again])
+
+        # A match holds no reset byte: it lies between two of them, or before a character that starts with one.
+        cuts = np.flatnonzero(self.resets[data])
+        cuts = np.concatenate([[0], cuts + (data[cuts] < 128), [size]])
+        hits = np.flatnonzero(highest >= self.accepting) * step
+        starts = cuts[np.searchsorted(cuts, hits, side="right") - 1]
+        stops = cuts[np.minimum(np.searchsorted(cuts, hits + step), len(cuts) - 1)]
+        spans: list[tuple[int, int]] = []
+        for start, stop in zip(starts.tolist(), stops.tolist()):
+            if spans and start <= spans[-1][1]:
+                spans[-1] = (spans[-1][0], max(stop, spans[-1][1]))
+            else:
+                spans.append((start, stop))
+        return spans
+
+
+def least_match(pattern: str, group: int, least: int, most_repeats: int) -> list:
+    """``pattern``, parsed, cut down to how every match begins whose ``group`` has ``least`` characters.
+
+    Such a group may end with an open repeat of single characters. It then
+    repeats as often as the length asks for, of which ``most_repeats`` are kept.
+    """
+    items = list(_parser.parse(pattern))
+    own = items if not group else next(v[3] for k, v in items if k is op.SUBPATTERN and v[0] == group)
+    kind, value = own[-1]
+    if kind is op.MAX_REPEAT and value[1] is op.MAXREPEAT:
+        before = _parser.parse(pattern).getwidth()[0] - value[0] if not group else 0
+        repeats = max(value[0], min(least - before, most_repeats))
+        own[-1] = (kind, (repeats, repeats, value[2]))
+    return items

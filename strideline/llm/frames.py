@@ -49,3 +49,19 @@ def running_total(df: DataFrame, group: list[str], part: str, order: list[Column
         .withColumn(name, F.col("part_start") + F.coalesce(F.sum(value).over(inner), F.lit(0)))
         .drop("part_start", *[f"{k}_of_part" for k in keys])
     )
+
+
+def numbered(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Add ``name``, the place of each row from 0 in the given order.
+
+    Rows are ranged over tasks and sorted in each; only one count for every
+    task is summed over all. ``df`` is read twice, first for the ranges.
+    """
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("mark", F.monotonically_increasing_id())
+    rows = materialize(rows)  # the marks are kept as written
+    part = F.shiftright("mark", 33)
+    counts = rows.groupBy(part.alias("part")).agg(F.count("*").alias("rows"))
+    before = Window.partitionBy().orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("part_start"))
+    within = F.col("mark").bitwiseAND(2**33 - 1)
+    return rows.join(starts, part == F.col("part")).withColumn(name, F.col("part_start") + within).drop("part", "part_start", "mark")

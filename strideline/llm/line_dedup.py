@@ -37,26 +37,37 @@ def rising_chain(values: list[int]) -> list[int]:
     return chain[::-1]
 
 
-def common_lines(earlier: np.ndarray, later: np.ndarray, chars: np.ndarray, least_chars: int) -> list[int]:
-    """Positions in ``later`` of the common blocks of at least ``least_chars`` characters.
-
-    ``earlier`` and ``later`` are line hashes, ``chars`` the lengths of the
-    later lines. Patience diff: lines that occur once in each document and keep
-    their order are anchors, and each grows over equal neighbours to a block.
-    What stays is aligned again, so moved passages are found too. Lines that
-    repeat within a document are no anchors; a last sweep aligns each remaining
-    stretch with the first place of its first line.
+def line_runs(lines: np.ndarray, chars: np.ndarray, least_chars: int) -> list[tuple[int, int, int]]:
+    """``start, end, hash`` of the shortest runs of ``least_chars`` characters that begin or end at each line.
+
+    Every block of lines with that many characters is covered by such runs within it.
+    """
+    digest = xxhash.xxh64_intdigest
+    reach = np.append(0, np.cumsum(chars, dtype=np.int64))
+    ends = np.searchsorted(reach, reach[:-1] + least_chars)
+    starts = np.searchsorted(reach, reach[1:] - least_chars, side="right") - 1
+    spans = {(a, b) for a, b in enumerate(ends.tolist()) if b <= len(lines)} | {(a, b + 1) for b, a in enumerate(starts.tolist()) if a >= 0}
+    return [(a, b, digest(lines[a:b].tobytes())) for a, b in spans]
+
+
+def common_lines(earlier: np.ndarray, earlier_chars: np.ndarray, later: np.ndarray, chars: np.ndarray, least_chars: int) -> list[int]:
+    """Positions in ``later`` of all blocks of at least ``least_chars`` characters that ``earlier`` holds too.
+
+    ``earlier`` and ``later`` are line hashes, with the lengths of the lines.
+    Patience diff: lines that occur once in each document and keep their order
+    are anchors, and each grows over equal neighbours to a block. What stays is
+    aligned again, so moved passages are found too. Lines that repeat are no
+    anchors; if any are left, the runs that both documents hold are aligned.
     """
-    places: dict[int, int] = {}
-    once = Counter(earlier.tolist())
-    for i, line in enumerate(earlier.tolist()):
-        places.setdefault(line, i)
     before, after = earlier.tolist(), later.tolist()
-    open_lines = {i for i, line in enumerate(after) if line in places}
-    found: list[int] = []
-
-    def settle(i: int) -> int:
-        """Take the block around later line i out of the open lines; the position after it."""
+    places = {line: i for i, line in enumerate(before)}
+    once = Counter(before)
+    shared = {i for i, line in enumerate(after) if line in places}
+    open_lines = set(shared)
+    found: set[int] = set()
+
+    def settle(i: int) -> None:
+        """Take the block around later line i out of the open lines."""
         start, j = i, places[after[i]]
         end, k = i, j
         while start > 0 and j > 0 and start - 1 in open_lines and after[start - 1] == before[j - 1]:
@@ -65,8 +76,7 @@ def common_lines(earlier: np.ndarray, later: np.ndarray, chars: np.ndarray, leas
             end, k = end + 1, k + 1
         open_lines.difference_update(range(start, end + 1))
         if chars[start : end + 1].sum() >= least_chars:
-            found.extend(range(start, end + 1))
-        return end + 1
+            found.update(range(start, end + 1))
 
     while open_lines:
         left = Counter(after[i] for i in open_lines)
@@ -76,14 +86,16 @@ def common_lines(earlier: np.ndarray, later: np.ndarray, chars: np.ndarray, leas
         for k in rising_chain([places[after[i]] for i in anchors]):
             if anchors[k] in open_lines:
                 settle(anchors[k])
-    for i in sorted(open_lines):
-        if i in open_lines:
-            settle(i)
-    return found
+    if shared - found:
+        held = {run for *_, run in line_runs(earlier, earlier_chars, least_chars)}
+        for start, end, run in line_runs(later, chars, least_chars):
+            if run in held:
+                found.update(range(start, end))
+    return sorted(found)
 
 
 def _line_table(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
-    """Per document the hashes and lengths of its lines, and the hashes of its shortest runs of ``least_chars`` characters."""
+    """Per document the hashes and lengths of its lines, and the hashes of its runs of ``least_chars`` characters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh64_intdigest
@@ -93,12 +105,9 @@ def _line_table(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -
                 lines = (text.as_py() or "").split("\n")
                 own = np.array([digest(line.encode("utf-8", "surrogatepass")) for line in lines], dtype=np.uint64).view(np.int64)
                 sizes = np.array([len(line) for line in lines], dtype=np.int32)
-                reach = np.append(0, np.cumsum(sizes))
-                ends = np.searchsorted(reach, reach[:-1] + least_chars)
-                starts = np.flatnonzero((ends <= len(lines)) & (sizes > 0))
                 hashes.append(own)
                 chars.append(sizes)
-                runs.append(np.array([digest(own[a:b].tobytes()) for a, b in zip(starts.tolist(), ends[starts].tolist())], dtype=np.uint64).view(np.int64))
+                runs.append(np.array([run for *_, run in line_runs(own, sizes, least_chars)], dtype=np.uint64).view(np.int64))
             types = [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, t) for c, t in zip((hashes, chars, runs), types)]], ["id", "lines", "chars", "runs"])
 
@@ -122,21 +131,24 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = materialize(first)  # so the join has a shuffle of its own, in which a very common run can be split
     pairs = materialize(runs.join(first, "run").where("first_id < id").select("first_id", "id").distinct())
 
-    groups = pairs.groupBy("first_id").agg(F.ceil(F.count("*") / F.lit(partners)).cast("int").alias("groups"))
-    earlier = groups.join(lines.withColumnRenamed("id", "first_id"), "first_id")
+    # Few documents have so many partners; apart from them nothing is joined by the first holder alone.
+    crowded = pairs.groupBy(F.col("first_id").alias("of_first")).agg(F.ceil(F.count("*") / F.lit(partners)).cast("int").alias("groups"))
+    crowded = materialize(crowded.where("groups > 1"))
+    in_groups = lambda df: df.join(crowded, F.col("first_id") == F.col("of_first"), "left").withColumn("groups", F.coalesce("groups", F.lit(1)))
+    earlier = in_groups(pairs.select("first_id").distinct()).join(lines.withColumnRenamed("id", "line_id"), F.col("first_id") == F.col("line_id"))
     earlier = earlier.select("first_id", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("part"), F.lit(None).cast(lines.schema["id"].dataType).alias("id"), "lines", "chars")
-    later = pairs.join(groups, "first_id").join(lines, "id")
+    later = in_groups(pairs).join(lines, "id")
     later = later.select("first_id", F.pmod(F.xxhash64("id"), F.col("groups")).cast("int").alias("part"), "id", "lines", "chars")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(0, dtype=np.int64)
+        held = held_chars = np.zeros(0, dtype=np.int64)
         for batch in batches:
             rows, found = [], []
             for i, (own, chars) in enumerate(zip(batch.column(3), batch.column(4))):
-                own = own.values.to_numpy()
+                own, chars = own.values.to_numpy(), chars.values.to_numpy()
                 if not batch.column(2)[i].is_valid:
-                    held = own
-                elif positions := common_lines(held, own, chars.values.to_numpy(), least_chars):
+                    held, held_chars = own, chars
+                elif positions := common_lines(held, held_chars, own, chars, least_chars):
                     rows.append(i)
                     found.append(positions)
             yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(rows, pa.int64())), pa.array(found, pa.list_(pa.int32()))], ["id", "positions"])
@@ -165,6 +177,6 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("positions"))
     left = F.when(F.col("positions").isNull(), body).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
     if drop_emptied:
-        rows = rows.where(F.col("positions").isNull() | (F.trim(left) != ""))
+        rows = rows.where(F.col("positions").isNull() | left.rlike(r"\S"))
     removed = [F.coalesce(F.size("positions"), F.lit(0)).alias(removed_col)] if removed_col else []
     return rows.select(*[left.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns], *removed)

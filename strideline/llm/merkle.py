@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strideline.llm.frames import materialize
+from strideline.llm.frames import materialize, numbered
 
 #: Children of a node.
 ARITY = 3
@@ -39,22 +39,6 @@ def leaf_digest(columns: list[Column]) -> Column:
     return hashed(*map(field, columns))
 
 
-def _numbered(leaves: DataFrame, order: list[str]) -> DataFrame:
-    """Add ``at``, the place of each row from 0 in the given order.
-
-    Rows are ranged over tasks and sorted in each; only one count for every
-    task is summed over all.
-    """
-    rows = leaves.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
-    rows = materialize(rows)  # the places are kept as written
-    part = F.shiftright("place", 33)
-    counts = rows.groupBy(part.alias("part")).agg(F.count("*").alias("rows"))
-    before = Window.partitionBy().orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
-    within = F.col("place").bitwiseAND(2**33 - 1)
-    return rows.join(starts, part == F.col("part")).withColumn("at", F.col("start") + within).drop("part", "start", "place")
-
-
 def _grow(nodes: DataFrame, level: int, most: int) -> tuple[list[DataFrame], DataFrame]:
     """Build the trees over ``nodes`` (``tree, id, place, digest``, and ``left``, the number of nodes in the tree, at most ``most``).
 
@@ -122,7 +106,7 @@ def manifest(docs: DataFrame, fields: list[str], group_col: str = "source", id_c
     """
     own = {"doc_id": F.col(id_col), "source": F.col(group_col), "leaf": leaf_digest([F.col(c) for c in fields])}
     leaves = docs.select(*[c.alias(name) for name, c in own.items()], F.struct(F.lit(0), *[c.alias(name) for name, c in kept.items()]).alias("kept"))
-    leaves = _numbered(leaves, ["source", "doc_id", "leaf"])
+    leaves = numbered(leaves, ["source", "doc_id", "leaf"], "at")
     sources = leaves.groupBy(F.col("source").alias("of_source")).agg(F.min("at").alias("tree"), F.count("*").alias("left"))
     leaves = materialize(leaves.join(materialize(sources), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source"))
 
@@ -130,7 +114,7 @@ def manifest(docs: DataFrame, fields: list[str], group_col: str = "source", id_c
     links, subroots = _grow(nodes, 0, nodes.agg(F.max("left")).first()[0] or 0)
     subroots = materialize(subroots.select("tree", "id", "digest"))
     count = subroots.count()
-    top = _numbered(subroots, ["tree"]).select(F.lit(0).cast("long").alias("tree"), "id", F.col("at").alias("place"), "digest", F.lit(count).alias("left"))
+    top = numbered(subroots, ["tree"], "at").select(F.lit(0).cast("long").alias("tree"), "id", F.col("at").alias("place"), "digest", F.lit(count).alias("left"))
     top_links, root = _grow(top, TOP, count)
     links += top_links
 

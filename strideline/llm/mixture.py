@@ -1,11 +1,11 @@
-"""Mix sources to target weights, their words dealt to shards by Sainte-Laguë apportionment."""
+"""Mix sources to target weights, in equal blocks dealt by Sainte-Laguë apportionment."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strideline.llm.frames import carried, materialize, running_total
+from strideline.llm.frames import carried, materialize, numbered, running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -35,29 +35,55 @@ def capped_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
     )
 
 
-def apportion(units: DataFrame, group: list[str], unit: list[str]) -> DataFrame:
-    """Add ``quota``: the ``seats`` of each group dealt to its units by highest quotient ``share / (2 * seats held + 1)``.
+def shard_quotas(sources: DataFrame, block: int, shards: int) -> DataFrame:
+    """``source, quotas``: how many blocks of ``block`` words each source gives to each of ``shards`` shards.
 
-    Seats that a unit wins whatever the others get are counted, not listed: with
-    K units, two divisors bracket the final one so closely that about 2 K
-    contested seats remain to be ranked. Units of share 0 get none.
+    A source has as many blocks as its ``target`` needs, the last maybe in part.
+    They are dealt one seat at a time by Sainte-Laguë: the next seat goes to the
+    source with the highest quotient ``target / (2 * seats held + 1)``, equal
+    quotients by source. The seats in this order are cut into shards of equal
+    numbers, so every shard shows the targets' mixture in whole blocks.
     """
-    whole = Window.partitionBy(*group)
-    total, count = F.sum("share").over(whole), F.count(F.when(F.col("share") > 0, 1)).over(whole)
-    reach = lambda seats: F.coalesce(F.floor(F.col("share") * seats / F.col("share_total") + 0.5), F.lit(0))
-    best = whole.orderBy(F.col("quotient").desc(), *[F.col(u).asc_nulls_last() for u in unit], "seat")
-    return (
-        units.withColumn("share_total", F.nullif(total, F.lit(0.0)))
-        .withColumn("rivals", count)
-        .withColumn("sure", F.greatest(F.lit(0), reach(F.col("seats") - F.col("rivals") / 2) - 1).cast("long"))
-        .withColumn("possible", (reach(F.col("seats") + F.col("rivals") / 2) + 1).cast("long"))
-        .withColumn("contested", F.col("seats") - F.sum("sure").over(whole))
-        .withColumn("seat", F.explode(F.sequence("sure", "possible")))
-        .withColumn("quotient", F.col("share") / (2 * F.col("seat") + 1))
-        .withColumn("won", (F.row_number().over(best) <= F.col("contested")) & (F.col("share") > 0))
-        .groupBy(*group, *unit)
-        .agg((F.first("sure") + F.count(F.when(F.col("won"), 1))).alias("quota"))
+    held = F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("target") / block) - 1)).alias("held")
+    seats = sources.where("target > 0").select("source", "target", held)
+    seats = numbered(seats.select("source", ((2 * F.col("held") + 1) / F.col("target")).alias("turn"), "held"), ["turn", "source", "held"], "seat")
+    seats = materialize(seats)
+    dealt = seats.groupBy("source", F.expr(f"seat * {shards} div {max(1, seats.count())}").alias("shard")).agg(F.count("*").alias("blocks"))
+    by_shard = F.map_from_entries(F.collect_list(F.struct("shard", "blocks")))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))
+    quotas = dealt.groupBy("source").agg(by_shard.alias("blocks"))
+    return quotas.select("source", F.transform(every, lambda s: F.coalesce(F.element_at("blocks", s), F.lit(0))).alias("quotas"))
+
+
+def _taken(
+    docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: tuple[int, ...], share: float, most: float, shards: int, blocks: int, parts: int, seed: int
+) -> tuple[DataFrame, int]:
+    """Per document its size, where it starts among its source's words, and what is taken; and the words in a block."""
+    place = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    sized = materialize(
+        docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col).alias("text_hash"))
+        .withColumn("place", place)
+        .withColumn("part", F.pmod(F.shiftright("place", 20), F.lit(parts)).cast("int"))
     )
+    sources = numbered(sized.groupBy("source").agg(F.sum("size").alias("source_size")), ["source"], "rank")  # NULL first
+    named = F.count("source").over(Window.partitionBy())
+    rank = F.when(F.col("source").isNull(), named).otherwise(F.col("rank") - (F.count("*").over(Window.partitionBy()) - named))
+    sources = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), (rank % len(weights) + 1).cast("int"))).drop("rank")
+    sources = materialize(capped_targets(sources, share, most))
+
+    total = sources.agg(F.sum("target")).first()[0] or 0
+    block = max(1, int(total / blocks))
+    quotas = shard_quotas(sources, block, shards).withColumnRenamed("source", "quota_source")
+    sources = sources.join(quotas, F.col("source").eqNullSafe(F.col("quota_source")), "left").withColumnRenamed("source", "of_source")
+    words = F.least(F.aggregate("quotas", F.lit(0).cast("long"), lambda n, q: n + q) * block, F.round("target"), F.floor(F.col("source_size") * F.lit(float(most))))
+    sources = materialize(sources.select("of_source", "source_size", "target", "quotas", F.coalesce(words, F.lit(0)).cast("long").alias("source_words")))
+
+    placed = running_total(sized, ["source"], "part", [F.col("place"), F.col("doc_id"), F.col("text_hash")], F.col("size"), "start")
+    placed = placed.join(sources, F.col("source").eqNullSafe(F.col("of_source")))
+    rounds = F.coalesce(F.floor(F.col("source_words") / F.nullif(F.col("source_size"), F.lit(0))), F.lit(0))
+    rest = F.col("source_words") - rounds * F.col("source_size")
+    cut = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
+    return placed.withColumn("taken", (rounds * F.col("size") + cut).cast("long")).drop("of_source", "place", "part"), block
 
 
 def mix_sizes(
@@ -69,6 +95,7 @@ def mix_sizes(
     share: float = 1.5,
     most: float = 2.0,
     shards: int = 16,
+    blocks: int = 50_000,
     parts: int = 256,
     seed: int = 17,
 ) -> DataFrame:
@@ -76,56 +103,54 @@ def mix_sizes(
 
     Sources in code-point order (NULL last) get the repeating ``weights``; the
     mixture holds ``share`` times all words and no source more than ``most``
-    times its own. Each source takes its target, rounded to whole words. They
-    are apportioned to the source's shards by size, so every shard has an
-    integer quota. A shard's documents stand in a seeded order, and its quota
-    takes words from the front, starting again where it ends; only the document
-    at the cut is taken in part. Returns ``doc_id, source, size, source_size,
-    target, taken``.
+    times its own. It is cut into about ``blocks`` blocks of equal size, which
+    are dealt to sources and shards by highest quotients (see ``shard_quotas``).
+    A source's documents stand in a seeded order; its blocks are taken from the
+    front, starting again where the source ends. Its last block is cut at the
+    target, and only the document at that cut is taken in part. Returns
+    ``doc_id, source, size, source_size, target, taken``.
 
     NULL and empty texts have size 0 and take 0. Rows that repeat count as
     documents of their own. An empty table gives an empty result.
     """
-    place = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    sized = materialize(
-        docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"))
-        .withColumn("place", place)
-        .withColumn("shard", F.pmod("place", F.lit(shards)).cast("int"))
-        .withColumn("part", F.pmod(F.shiftright("place", 20), F.lit(parts)).cast("int"))
-    )
-    rank = F.row_number().over(Window.partitionBy().orderBy(F.col("source").asc_nulls_last()))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = sources.withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), ((rank - 1) % len(weights) + 1).cast("int")))
-    sources = materialize(capped_targets(sources, share, most))
-
-    cells = sized.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
-    cells = cells.join(sources.select(F.col("source").alias("s"), "source_size", "target"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    words = F.least(F.round("target"), F.floor(F.col("source_size") * F.lit(float(most)))).cast("long")
-    quotas = apportion(cells.select("source", "shard", F.col("cell_size").cast("double").alias("share"), words.alias("seats")), ["source"], ["shard"])
-    quotas = quotas.select(F.col("source").alias("of_source"), F.col("shard").alias("of_shard"), F.col("quota").alias("cell_words"))
-    cells = cells.join(quotas, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard"))).drop("source", "shard")
-
-    placed = running_total(sized, ["source", "shard"], "part", [F.col("place"), F.col("doc_id"), F.col("size")], F.col("size"), "start")
-    placed = placed.join(cells, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("shard") == F.col("of_shard")))
-    rounds = F.coalesce(F.floor(F.col("cell_words") / F.nullif(F.col("cell_size"), F.lit(0))), F.lit(0))
-    rest = F.col("cell_words") - rounds * F.col("cell_size")
-    cut = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
-    return placed.select("doc_id", "source", "size", "source_size", "target", (rounds * F.col("size") + cut).cast("long").alias("taken"))
+    taken, _ = _taken(docs, id_col, text_col, source_col, weights, share, most, shards, blocks, parts, seed)
+    return taken.select("doc_id", "source", "size", "source_size", "target", "taken")
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
+def mix_documents(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: tuple[int, ...] = (5, 2, 1),
+    share: float = 1.5,
+    most: float = 2.0,
+    shards: int = 16,
+    blocks: int = 50_000,
+    parts: int = 256,
+    seed: int = 17,
+    shard_col: str | None = None,
+) -> DataFrame:
     """The mixture itself: ``docs`` with each document as often as ``mix_sizes`` takes it, the last time cut if in part.
 
-    Documents of which nothing is taken are absent. A ``doc_id`` should name
-    one document; rows that repeat one are each taken by the first one's count.
+    ``shard_col`` adds the shard of each copy, that of the block in which it
+    begins. Documents of which nothing is taken are absent. Different texts of
+    one id are different documents; rows that repeat both are taken alike.
     """
-    sizes = mix_sizes(docs, id_col, text_col, source_col, **settings).where("taken > 0")
-    sizes = sizes.groupBy("doc_id").agg(F.first("size").alias("size"), F.first("taken").alias("taken")).withColumnRenamed("doc_id", "sized_id")
-    rows = carried(docs, key=F.col(id_col)).join(sizes, F.col("key").eqNullSafe(F.col("sized_id")))
+    sizes, block = _taken(docs, id_col, text_col, source_col, weights, share, most, shards, blocks, parts, seed)
+    chosen = F.max(F.struct("taken", "size", "start", "source_size", "quotas")).alias("chosen")
+    sizes = sizes.where("taken > 0").groupBy(F.struct("doc_id", "text_hash").alias("sized_key")).agg(chosen).select("sized_key", "chosen.*")
+    rows = carried(docs, key=F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"))).join(sizes, F.col("key") == F.col("sized_key"))
     body = F.col("row")[text_col]
     extra = (F.col("taken") % F.col("size")).cast("int")
     front = F.array_join(F.slice(F.regexp_extract_all(body, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)), F.lit(1), extra), "")
     copies = F.array_repeat(body, F.floor(F.col("taken") / F.col("size")).cast("int"))
     copies = F.when(extra > 0, F.concat(copies, F.array(front))).otherwise(copies)
-    rows = rows.select("row", F.explode(copies).alias("copy"))
-    return rows.select(*[F.col("copy").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+    if not shard_col:
+        rows = rows.select("row", F.explode(copies).alias("copy"))
+        return rows.select(*[F.col("copy").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+    rows = rows.select("row", "start", "source_size", "quotas", F.posexplode(copies).alias("lap", "copy"))
+    at = F.floor((F.col("start") + F.col("lap") * F.col("source_size")) / block)
+    before = lambda s: F.aggregate(F.slice("quotas", 1, s + 1), F.lit(0).cast("long"), lambda n, q: n + q)
+    shard = F.size(F.filter(F.transform("quotas", lambda q, s: before(s)), lambda end: end <= at))
+    return rows.select(*[F.col("copy").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns], shard.alias(shard_col))

@@ -12,19 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from strideline.llm.automaton import Automaton
+from strideline.llm.automaton import Automaton, least_match
 
 
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: ``pattern`` finds it, and matches whose ``group`` is shorter than ``least`` are dropped.
 
-    ``trigger`` is what the automaton looks for: it ends inside every match kept.
+    Only single characters may stand before the last repeat of that group.
     """
 
     kind: str
     pattern: str
-    trigger: str
     group: int = 0
     least: int = 1
 
@@ -33,18 +32,29 @@ _NAME = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
 
 #: In the order in which spans of one start are listed.
 RULES = (
-    Rule("assign", rf"{_NAME}([A-Za-z0-9+/_.=-]+)", rf"{_NAME}[A-Za-z0-9+/_.=-]{{12}}", group=1, least=12),
-    Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{14}", least=18),
-    Rule("hex", r"[0-9a-f]+", r"[0-9a-f]{16}", least=16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"PRIVATE KEY-----"),
-    Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]+", r"gh[oprsu]_[A-Za-z0-9]", least=40),
+    Rule("assign", rf"{_NAME}([A-Za-z0-9+/_.=-]+)", group=1, least=12),
+    Rule("access", r"AKIA[A-Z0-9]+", least=18),
+    Rule("hex", r"[0-9a-f]+", least=16),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]+", least=40),
+    Rule("chat", r"xox[abeprs]-[A-Za-z0-9-]+", least=24),
+    Rule("web_key", r"AIza[A-Za-z0-9_-]+", least=39),
+    Rule("payment", r"[rs]k_live_[A-Za-z0-9]+", least=24),
 )
 
 
+#: After so many repeats it is time to look closer; counting on would only multiply the states.
+LONG_ENOUGH = {"code_host": 1, "chat": 1, "web_key": 1, "payment": 1}
+
+
 @lru_cache(maxsize=4)
 def compile_rules(rules: tuple[Rule, ...] = RULES) -> Automaton:
-    """The one automaton of all triggers; takes a few seconds, so jobs build it once and send it to their tasks."""
-    return Automaton([r.trigger for r in rules])
+    """The one automaton of all rules; takes a few seconds, so jobs build it once and send it to their tasks.
+
+    It strikes as soon as a match is long enough to be kept, or so long that it
+    is rare in plain text.
+    """
+    return Automaton([least_match(r.pattern, r.group, r.least, LONG_ENOUGH.get(r.kind, r.least)) for r in rules])
 
 
 def find_spans(texts: list[str], automaton: Automaton, rules: tuple[Rule, ...] = RULES) -> dict[int, list[tuple[int, int, str]]]:

@@ -13,6 +13,9 @@ import numpy as np
 #: The split pattern of the vocabulary: contractions, letters, numbers, other marks and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's special token; its id comes after all others.
+SPECIAL = "<|endoftext|>"
+
 _LONG_GAP = re.compile(r"\s{1000}")
 
 
@@ -52,7 +55,7 @@ class _Words(dict):
 
 
 class TokenEncoder:
-    """Encodes texts to the ids of ``byte_bpe_50k``; strings of special tokens are ordinary text.
+    """Encodes texts to the ids of ``byte_bpe_50k``; where the special token's string stands in a text, it gives that token's id.
 
     No token reaches across a single space or line break between two words, so
     a text whose gaps are all of that kind is encoded word by word through a
@@ -68,7 +71,8 @@ class TokenEncoder:
         core = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})._core_bpe
         self._encode = core.encode_ordinary
         self._words = _Words(core, cached_words)
-        tokens = sorted(ranks, key=ranks.__getitem__)
+        tokens = [*sorted(ranks, key=ranks.__getitem__), SPECIAL.encode()]
+        self._special = np.array([len(ranks)], dtype="<u4")
         #: UTF-8 bytes of each id.
         self.byte_lengths = np.array([len(t) for t in tokens], dtype=np.int64)
         #: Whether a sentence or line may end after the id.
@@ -84,6 +88,9 @@ class TokenEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of the whole text, as unsigned 32-bit integers."""
+        if SPECIAL in text:
+            pieces = [self.encode(part) if part else self._special[:0] for part in text.split(SPECIAL)]
+            return np.concatenate([pieces[0], *[ids for piece in pieces[1:] for ids in (self._special, piece)]])
         if _single_gaps(text):
             words = text.replace("\n", " \n").split(" ")
             first = array("I", self._encode(words[0])).tobytes()

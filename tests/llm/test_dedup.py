@@ -115,6 +115,26 @@ def test_no_repeated_run_is_left_and_no_line_is_lost(spark):
     assert seen == {line for text in texts for line in text.split("\n")}
 
 
+def test_every_passage_of_short_repeating_lines_goes(spark):
+    x, y, z, w = (f"{c} line of some forty characters, made up"[:40] for c in "xyzw")
+    assert dedup(spark, ["\n".join([x, "y", x, z, "w", z]), f"{x}\n{z}"]) == ["\n".join([x, "y", x, z, "w", z]), ""]
+    assert dedup(spark, [f"{x}\n\n{y}", f"\n\n{x}\n\n{y}\n \n\t"], drop_emptied=True) == [f"{x}\n\n{y}"]
+
+    rng = random.Random(7)
+    alphabet = [x, y, z, w, "", "short", "a line of twenty chars"]
+    texts = [[rng.choice(alphabet) for _ in range(rng.randint(1, 14))] for _ in range(60)]
+    expected = []
+    for n, lines in enumerate(texts):
+        gone = set()
+        for start in range(len(lines)):
+            for end in range(start + 1, len(lines) + 1):
+                block = lines[start:end]
+                if sum(map(len, block)) >= 60 and any(block == other[i : i + len(block)] for other in texts[:n] for i in range(len(other))):
+                    gone.update(range(start, end))
+        expected.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    assert dedup(spark, ["\n".join(lines) for lines in texts]) == expected
+
+
 def test_odd_rows_keep_their_columns(odd_docs, no_docs):
     out = drop_repeated_lines(odd_docs)
     rows = {r.doc_id: r for r in out.collect()}

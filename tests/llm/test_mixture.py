@@ -3,20 +3,34 @@
 import random
 from collections import Counter, defaultdict
 
-from strideline.llm.mixture import apportion, mix_documents, mix_sizes
+from strideline.llm.mixture import mix_documents, mix_sizes, shard_quotas
 from strideline.llm.sharding import interleave
 
 
-def test_apportionment_equals_dealing_seat_by_seat(spark):
+def test_quotas_equal_dealing_seat_by_seat(spark):
     rng = random.Random(6)
-    rows = [(g, u, float(rng.choice([0, 1, 3, 10, 250])), seats) for g, seats in enumerate([0, 1, 2, 7, 100, 1001]) for u in range(9)]
-    found = {(r.g, r.u): r.quota for r in apportion(spark.createDataFrame(rows, "g int, u int, share double, seats long"), ["g"], ["u"]).collect()}
-    for g, seats in enumerate([0, 1, 2, 7, 100, 1001]):
-        shares = {u: s for gg, u, s, _ in rows if gg == g}
-        held = dict.fromkeys(shares, 0)
-        for _ in range(seats):
-            held[max(shares, key=lambda u: (shares[u] / (2 * held[u] + 1), -u))] += 1
-        assert {u: found[g, u] for u in shares} == held
+    for block, shards in ((1, 3), (7, 4), (50, 16)):
+        targets = {f"s{i}": float(rng.choice([0, 1, 3, 10, 250, 999])) for i in range(9)}
+        frame = spark.createDataFrame(list(targets.items()), "source string, target double")
+        found = {r.source: r.quotas for r in shard_quotas(frame, block, shards).collect()}
+        held, order = dict.fromkeys(targets, 0), []
+        while left := [s for s in targets if held[s] * block < targets[s]]:
+            order.append(min(left, key=lambda s: ((2 * held[s] + 1) / targets[s], s)))
+            held[order[-1]] += 1
+        expected = defaultdict(lambda: [0] * shards)
+        for seat, source in enumerate(order):
+            expected[source][seat * shards // len(order)] += 1
+        assert found == dict(expected)
+
+
+def test_shards_of_the_mixture_show_its_weights(spark):
+    docs = docs_of(spark, {"a": [40] * 500, "b": [30] * 2000, "c": [25] * 400})
+    words = defaultdict(Counter)
+    for r in mix_documents(docs, shards=4, shard_col="part").collect():
+        words[r.part][r.source] += len(r.text.split())
+    total = sum(words.values(), Counter())
+    assert sorted(words) == [0, 1, 2, 3]
+    assert all(abs(own[s] - total[s] / 4) <= 50 for own in words.values() for s in total)
 
 
 def docs_of(spark, sizes):

@@ -13,6 +13,8 @@ from strideline.llm.tokens import token_encoder
 TEXTS = ["", " ", "a  b", " a", "a ", "a\n\nb", "a \nb", "\n", "don't stop, now.", "a\tb c", "é\n a", "tab\r\nend", "x" * 3000, " " * 2000 + "y",
          "Größe und maß, 12,5 kg.", " wide gap", "emoji \U0001F600 end"]
 
+TEXTS += ["<|endoftext|>", "one <|endoftext|>  two<|endoftext|><|endoftext|>\n", " " * 2000 + "<|endoftext|>" + " " * 1500 + "z", "<|endoftext|", "a b<|endoftext|>c d"]
+
 
 def published(folder):
     from tokenizers import Tokenizer
