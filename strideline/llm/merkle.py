@@ -106,7 +106,7 @@ def manifest(docs: DataFrame, fields: list[str], group_col: str = "source", id_c
     """
     own = {"doc_id": F.col(id_col), "source": F.col(group_col), "leaf": leaf_digest([F.col(c) for c in fields])}
     leaves = docs.select(*[c.alias(name) for name, c in own.items()], F.struct(F.lit(0), *[c.alias(name) for name, c in kept.items()]).alias("kept"))
-    leaves = numbered(leaves, ["source", "doc_id", "leaf"], "at")
+    leaves = numbered(materialize(leaves), ["source", "doc_id", "leaf"], "at")  # texts are read and hashed once
     sources = leaves.groupBy(F.col("source").alias("of_source")).agg(F.min("at").alias("tree"), F.count("*").alias("left"))
     leaves = materialize(leaves.join(materialize(sources), F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source"))
 

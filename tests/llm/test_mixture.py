@@ -88,6 +88,9 @@ def test_shards_are_level_and_show_the_mixture(spark, odd_docs, no_docs):
         own = [r for r in found if r.shard == shard]
         assert sorted(r.slot for r in own) == list(range(len(own)))
         assert 66 <= sum(r.source == "big" for r in own) <= 68
+    single = interleave(spark.createDataFrame([(i, f"host {i}", i) for i in range(1000)], "doc_id long, source string, slot long"), 40).collect()
+    spread = Counter(r.doc_id // 25 for r in single if r.shard == 7)
+    assert len({r.shard for r in single}) == 40 and len(spread) > 10 and single[0].__fields__ == ["doc_id", "source", "shard", "slot"]
     odd = interleave(odd_docs, 40)
     assert odd.columns == [*odd_docs.columns, "shard", "slot"] and odd.count() == odd_docs.count()
     assert interleave(no_docs, 40).count() == 0
