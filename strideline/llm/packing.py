@@ -128,7 +128,7 @@ def pack(
     capacity: int = 1024,
     end_id: int = 0,
     folder: str | None = None,
-    gather: int = 2_000_000,
+    gather: int = 500_000,
 ) -> DataFrame:
     """Pack every document, followed by ``end_id``, into sequences of at most ``capacity`` tokens.
 

@@ -25,7 +25,7 @@ class _Hashes(dict):
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh3_64_intdigest(word) >> 1
         if len(word) < 40:
-            if len(self) >= 500_000:
+            if len(self) >= 100_000:
                 self.clear()
             self[word] = value
         return value
