@@ -11,7 +11,7 @@ from strideline.llm.line_dedup import drop_repeated_lines
 from strideline.llm.mixture import mix_documents
 from strideline.llm.packing import pack
 from strideline.llm.simhash import drop_near_duplicates
-from strideline.session import run_dir
+from strideline.session import run_dir, send_small_batches
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -21,6 +21,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like a language; the others go."""
+    send_small_batches(spark)
     found = identify_languages(docs, fit_language_model(docs), ["doc_id"], host_col="source")
     rejected = materialize(found.where("not accepted and doc_id is not null").select(F.col("doc_id").alias("rejected_id")).distinct())
     return carried(docs, key=F.col("doc_id")).join(rejected, F.col("key") == F.col("rejected_id"), "left_anti").select("row.*")
@@ -28,21 +29,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one holds; those of which nothing is left go."""
+    send_small_batches(spark)
     return _recounted(drop_repeated_lines(docs, drop_emptied=True))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose fingerprints link at three bits or fewer."""
+    send_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mixture of sources takes them; a document at a cut ends there."""
+    send_small_batches(spark)
     return _recounted(mix_documents(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of 1,024."""
+    send_small_batches(spark)
     return pack(docs, capacity=1024, end_id=0)
 
 

@@ -26,6 +26,11 @@ def build_session(app_name: str = "strideline", master: str | None = None, shuff
     return builder.getOrCreate()
 
 
+def send_small_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Let this session exchange texts with Python ``size`` at a time: each running task holds several copies of a batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
