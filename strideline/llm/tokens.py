@@ -62,7 +62,7 @@ class TokenEncoder:
     cache. Other texts are encoded as one.
     """
 
-    def __init__(self, folder: str, name: str = "byte_bpe_50k", cached_words: int = 100_000):
+    def __init__(self, folder: str, name: str = "byte_bpe_50k", cached_words: int = 200_000):
         import tiktoken
 
         self.folder, self.name = folder, name
