@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strideline.functions.fence import fence
 from strideline.functions.json import parse_json
+from strideline.functions.running import with_running_max
 from strideline.functions.time import clock_seconds
 from strideline.operators.metrics import BASE_AGE
 
@@ -97,6 +98,32 @@ def overlapping_activities(activities: DataFrame) -> DataFrame:
     )
 
 
+def body_state_by_activity(activities: DataFrame, body_log: DataFrame) -> DataFrame:
+    """Each activity with an id and its user's latest weigh-in up to its day, however old.
+
+    A weigh-in is a log row with a weight; of several on a day the one extracted
+    last counts, as a whole. Activities and weigh-ins of a user stand in one
+    sequence of days, and the latest weigh-in is carried forward in it, so a
+    long history is neither joined with itself nor sorted in one task.
+    """
+    measures = ["weight_kg", "body_fat_percentage", "muscle_mass_kg"]
+    known = activities.where("activity_id is not null").select("user_id", F.struct("activity_id", "start_time").alias("activity"))
+    known = known.withColumn("date", F.to_date("activity.start_time"))
+    weighed = body_log.where("weight_kg is not null").select("user_id", F.struct("date", "extracted_at", *measures).alias("weigh_in"), "date")
+    days = known.where("date is not null").unionByName(weighed, allowMissingColumns=True)
+    # A weigh-in comes before the activities of its day.
+    days = days.withColumn("place", F.struct("date", F.col("activity").isNotNull().alias("trains"))).withColumn("part", F.trunc("date", "year"))
+    days = with_running_max(days, "user_id", "part", "place", F.col("weigh_in"), "latest", current=True).where("activity is not null")
+    undated = known.where("date is null").withColumn("latest", F.lit(None).cast(days.schema["latest"].dataType))
+    return days.select(undated.columns).union(undated).select(
+        "user_id",
+        "activity.*",
+        F.col("latest.date").alias("weigh_in_date"),
+        F.datediff("date", "latest.date").alias("days_since"),
+        *[f"latest.{m}" for m in measures],
+    )
+
+
 def birth_dates(account: DataFrame) -> DataFrame:
     """``user_id`` and ``birth_date`` from each user's latest settings that hold a valid one."""
     settings = account.where((F.col("kind") == "user_settings") & F.col("error").isNull())

@@ -36,7 +36,8 @@ def classify(kind: Column, error: Column, rejected: Column, empty: Column) -> Co
 def outcomes_of(fetches: DataFrame, *carry: str) -> DataFrame:
     """Outcome of every landed fetch row (a copy of a fetch gets its own, identical row), with the columns ``carry``."""
     payload = F.when(F.col("error").isNull(), N.parse_json(F.col("payload")))
-    rows = fence(fetches.select(*OUTCOME_COLUMNS[:-1], "error", payload.alias("v")), ["v"])
+    carried = [c for c in carry if c != "error"]
+    rows = fence(fetches.select(*OUTCOME_COLUMNS[:-1], "error", *carried, payload.alias("v")), ["v"])
 
     def by_kind(of_object, activities: str, other: str) -> str:
         objects = " ".join(f"WHEN '{spec.kind}' THEN {of_object(spec)}" for spec in N.OBJECT_KINDS)
@@ -63,3 +64,11 @@ def payload_outcomes(raw: DataFrame, *carry: str) -> DataFrame:
     whole payloads up front.
     """
     return distinct_fetches(outcomes_of(raw, *carry))
+
+
+def rejected_fetches(raw: DataFrame) -> DataFrame:
+    """The landed rows that were fetched without an error and yet hold something typed staging rejects.
+
+    One pass over the landing table; the quarantine needs only these few rows.
+    """
+    return outcomes_of(raw, "payload", "error").where("outcome = 'error' and error is null").select(raw.columns)

@@ -344,3 +344,7 @@ def stress_episodes(spark: SparkSession, root: str, min_level: int = episodes.HI
 
 def payload_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return drift.payload_schema_drift(tables.raw_fetches(spark, root))
+
+
+def body_state_by_activity(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.body_state_by_activity(stage_activities(spark, root), stage_body_composition_log(spark, root))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strideline import schemas
 from strideline.functions.time import ntz
-from strideline.operators import bundles, dashboard, metrics, normalize, settings, upkeep
+from strideline.operators import activity_rollup, bundles, dashboard, metrics, normalize, outcomes, settings, upkeep
 from strideline.plans import erasure, replay, reports, sync, tables
 from strideline.plans.parsed import ParsedBatch
 from strideline.plans.warehouse import Warehouse
@@ -67,8 +67,10 @@ def stage_body_composition_log(spark: SparkSession, root: str) -> DataFrame:
 def conform_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantine of rejected payloads and activity elements and read it back."""
     wh = _warehouse(spark, "conform_rejects")
-    raw = tables.raw_fetches(spark, root)
-    wh.append_new("conform_rejects", normalize.conform_rejects(raw), wh.periods_of(raw))
+    rejected, out = outcomes.rejected_fetches(tables.raw_fetches(spark, root)), run_dir(spark, "rejected_fetches")
+    rejected.write.parquet(out)
+    rejected = spark.read.schema(schemas.RAW_FETCHES).parquet(out)
+    wh.append_new("conform_rejects", normalize.conform_rejects(rejected), wh.periods_of(rejected))
     return wh.read("conform_rejects").select(*normalize.REJECT_COLUMNS)
 
 
@@ -201,3 +203,10 @@ def erase_users(spark: SparkSession, root: str, user_ids=(TEST_ACCOUNT,)) -> Dat
     finally:
         parsed.release()
     return erasure.erase_users(wh, user_ids)
+
+
+def active_users_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary of the active users per requested date; weeks and months are counted from these alone."""
+    out = run_dir(spark, "active_user_summaries")
+    activity_rollup.daily_summaries(outcomes.payload_outcomes(tables.raw_fetches(spark, root))).write.parquet(out)
+    return activity_rollup.period_counts(spark.read.parquet(out))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strideline import schemas
-from strideline.operators import drift, episodes, staging
+from strideline.operators import activity_rollup, analysis, drift, episodes, staging
 from strideline.plans import erasure, sync
 from strideline.plans.parsed import ParsedBatch
 from strideline.plans.warehouse import TABLES, Warehouse
@@ -49,6 +49,37 @@ def test_merged_time_equals_a_second_by_second_count(spark):
     assert found[5, START.date()] == (3, 2, 120, 60)
 
 
+def test_latest_weigh_in_equals_a_search_through_all(spark):
+    rng = random.Random(8)
+    day = lambda n: dt.date(2023, 12, 1) + dt.timedelta(days=n)
+    log = [(u, day(rng.randint(0, 300)), *[rng.choice([None, float(i), 70.5]) for i in range(8)], START + dt.timedelta(hours=n)) for n, u in enumerate([1, 2, 2] * 12)]
+    acts = [(rng.choice([1, 2, 3]), i, dt.datetime.combine(day(rng.randint(-5, 320)), dt.time(rng.randint(0, 23)))) for i in range(200)]
+    acts += [(1, None, START), (1, 900, None)]
+    activities = spark.createDataFrame(acts, "user_id long, activity_id long, start_time timestamp_ntz")
+    body = spark.createDataFrame(log, schemas.STAGED_BODY_COMPOSITION)
+    at = {c: i for i, c in enumerate(body.columns)}
+    expected = []
+    for user, activity_id, start in acts:
+        if activity_id is None:
+            continue
+        seen = [r for r in log if start and r[0] == user and r[1] <= start.date() and r[at["weight_kg"]] is not None]
+        best = max(seen, key=lambda r: (r[1], r[at["extracted_at"]]), default=None)
+        state = [best[1], (start.date() - best[1]).days, *[best[at[c]] for c in ("weight_kg", "body_fat_percentage", "muscle_mass_kg")]] if best else [None] * 5
+        expected.append((user, activity_id, start, *state))
+    found = analysis.body_state_by_activity(activities, body)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_active_users_count_once_a_period(spark):
+    days = [dt.date(2024, 1, 29) + dt.timedelta(days=i) for i in range(10)]  # a Monday
+    rows = [(u, d, "ok" if u % 2 else "empty") for i, d in enumerate(days) for u in range(i * 5, i * 5 + 40)] + [(999, days[0], "error")]
+    rows += [(u, dt.date(2024, 5, 1), "ok") for u in range(20_000)]
+    summaries = activity_rollup.daily_summaries(spark.createDataFrame(rows * 2, "user_id long, date date, outcome string"))
+    found = {(r.period, r.start_date): r.users for r in activity_rollup.period_counts(summaries).collect()}
+    assert abs(found.pop(("month", dt.date(2024, 5, 1))) / 20_000 - 1) < 0.02 and found.pop(("week", dt.date(2024, 4, 29)))
+    assert found == {("week", days[0]): 70, ("week", days[7]): 50, ("month", dt.date(2024, 1, 1)): 50, ("month", dt.date(2024, 2, 1)): 70}
+
+
 def ms(time):
     return int((time - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
 
