@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strideline.operators import analysis, bundles, digests, drift, episodes, metrics, normalize, outcomes, planning, predictions, quality, serving, settings, staging, sync_report, upsert
+from strideline.operators import analysis, bundles, cohorts, digests, drift, episodes, levels, metrics, normalize, outcomes, planning, predictions, quality, serving, settings, staging, sync_report, upsert
 from strideline.plans import tables
 from strideline.sources import calendar, landing, stored
 
@@ -348,3 +348,15 @@ def payload_schema_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def body_state_by_activity(spark: SparkSession, root: str) -> DataFrame:
     return analysis.body_state_by_activity(stage_activities(spark, root), stage_body_composition_log(spark, root))
+
+
+def resting_rate_shifts(spark: SparkSession, root: str, penalty: float = levels.SHIFT_PENALTY) -> DataFrame:
+    return levels.resting_rate_shifts(stage_heart_rate(spark, root), penalty)
+
+
+def wearer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.wearer_retention(tables.wearers(spark, root), payload_outcomes(spark, root))
+
+
+def peer_standing(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.peer_standing(latest_metrics(spark, root), personal_aging(spark, root), tables.wearers(spark, root))
