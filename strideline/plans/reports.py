@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strideline.operators import analysis, bundles, cohorts, digests, drift, episodes, levels, metrics, normalize, outcomes, planning, predictions, quality, serving, settings, staging, sync_report, upsert
+from strideline.operators import analysis, bundles, cohorts, digests, drift, episodes, levels, metrics, normalize, outcomes, planning, predictions, quality, serving, settings, staging, sync_report, training, upsert
 from strideline.plans import tables
 from strideline.sources import calendar, landing, stored
 
@@ -360,3 +360,7 @@ def wearer_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def peer_standing(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.peer_standing(latest_metrics(spark, root), personal_aging(spark, root), tables.wearers(spark, root))
+
+
+def training_load(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return training.training_load(stage_activities(spark, root), as_of)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from strideline import schemas
 from strideline.functions.time import ntz
-from strideline.operators import activity_rollup, bundles, dashboard, metrics, normalize, outcomes, settings, upkeep
-from strideline.plans import erasure, replay, reports, sync, tables
+from strideline.operators import activity_rollup, bundles, compaction, dashboard, metrics, normalize, outcomes, settings, upkeep
+from strideline.plans import change_log, erasure, repair, replay, reports, sync, tables
 from strideline.plans.parsed import ParsedBatch
 from strideline.plans.warehouse import Warehouse
 from strideline.session import run_dir
@@ -210,3 +210,32 @@ def active_users_rollup(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "active_user_summaries")
     activity_rollup.daily_summaries(outcomes.payload_outcomes(tables.raw_fetches(spark, root))).write.parquet(out)
     return activity_rollup.period_counts(spark.read.parquet(out))
+
+
+def metric_changes(spark: SparkSession, root: str, now=reports.NOW) -> DataFrame:
+    """Upsert the daily metrics into a copy of the stored ones, logging each changed value; returns the log."""
+    wh = _warehouse(spark, "metric_changes")
+    wh.init_metrics(tables.stored_metrics(spark, root))
+    change_log.upsert_logged(wh, reports.daily_metrics(spark, root, now), now)
+    return change_log.read_changes(wh)
+
+
+def repair_staged_days(spark: SparkSession, root: str, now=reports.NOW) -> DataFrame:
+    """Stage all fetches, then fill what first fetches lacked and rescore those days; returns each value filled."""
+    wh = _warehouse(spark, "repair_staged_days")
+    wh.init_metrics(tables.stored_metrics(spark, root))
+    raw = tables.raw_fetches(spark, root)
+    periods = wh.periods_of(raw)
+    for table in ("staged_activities", *repair.REPAIRED):
+        wh.append_new(table, sync.STAGERS[table](raw), periods)
+    return repair.repair_staged_days(wh, raw, now, run_dir(spark, "late_measures"))
+
+
+def compact_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Write the landing table, by kind, without fetches that repeat the one before; returns those left out."""
+    out = run_dir(spark, "compact_landing")
+    raw = tables.raw_fetches(spark, root)
+    compaction.redundant_fetches(raw).write.parquet(f"{out}/redundant")
+    redundant = spark.read.parquet(f"{out}/redundant")
+    compaction.without_fetches(raw, redundant).hint("rebalance", "kind").write.partitionBy("kind").parquet(f"{out}/raw_fetches.parquet")
+    return redundant

@@ -149,21 +149,27 @@ class Warehouse(PartedTables):
         if self.read("daily_metrics").limit(1).count() == 0:
             self._write(store.select(*schemas.METRIC_COLUMNS), self.path("daily_metrics"), "overwrite", PERIOD)
 
-    def upsert_metrics(self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] = upsert_daily_metrics) -> None:
-        """Merge ``updates`` into the stored metrics, by default as an upsert, rewriting only the periods they touch.
+    def merge_days(self, name: str, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Merge ``updates``, which have a ``date``, into a table kept by period, rewriting only the periods they touch.
 
-        Rows of other users on those dates are carried along and other dates are
-        not rewritten. If the swap is interrupted, the next upsert finishes it
-        first.
+        ``merge`` takes the stored rows of those periods and the updates. If the
+        swap is interrupted, the next replacement finishes it first.
         """
         self.finish_interrupted_swaps()
-        updates = updates.select(*schemas.METRIC_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             periods = self._periods(updates)
             if not periods:
                 return
-            current = self._read("daily_metrics", periods)
-            merged = merge(current, updates).select(*schemas.METRIC_COLUMNS)
-            self.replace_parts("daily_metrics", merged.withColumn(PERIOD, self._partition_value(PERIOD)), PERIOD)
+            merged = merge(self._read(name, periods), updates).select(*TABLES[name][0].names)
+            self.replace_parts(name, merged.withColumn(PERIOD, self._partition_value(PERIOD)), PERIOD)
         finally:
             updates.unpersist()
+
+    def upsert_metrics(self, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] = upsert_daily_metrics) -> None:
+        """Merge ``updates`` into the stored metrics, by default as an upsert.
+
+        Rows of other users on those dates are carried along and other dates are
+        not rewritten.
+        """
+        self.merge_days("daily_metrics", updates.select(*schemas.METRIC_COLUMNS), merge)
