@@ -15,6 +15,9 @@ from strideline.llm.vectors import block, unpack
 #: Each round of histograms settles so many bits of every threshold.
 BITS = 11
 
+#: Scores that a task computes at a time, so that its memory doesn't grow with the blocks.
+_SCORES_AT_ONCE = 2**21
+
 
 def _scores(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Integer inner products, a row per query; the query's own row scores below everything."""
@@ -33,7 +36,7 @@ def _largest(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k]
 
 
-def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = 4096, block_queries: int = 512) -> DataFrame:
+def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = 8192, block_queries: int = 8192) -> DataFrame:
     """``query_id, rank`` (from 1)``, id, score`` of the ``k`` highest inner products of each query.
 
     ``vectors`` and ``queries`` hold ``id`` and ``vector`` (longs, all of one
@@ -41,8 +44,9 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int
     to the smaller id; with fewer rows than ``k``, all are returned. Scores must
     fit in a long.
 
-    Every block of queries meets every block of rows in a matrix product. Each
-    round sums score histograms over all blocks and narrows the interval that
+    Every block of queries meets every block of rows in matrix products of a few
+    queries each. The blocks of rows stay where they are and the queries are sent
+    to each, so no round copies ``vectors``. Each round sums score histograms over all blocks and narrows the interval that
     holds a query's kth score to one bin, until it is one value; the last round
     returns what reaches it. A block counts only the bins from its own kth score
     up, since the global one cannot lie below, and returns at most ``k`` ties.
@@ -54,23 +58,25 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int
     bound = (norm(vectors) or 0.0) * (norm(queries) or 0.0)
     width = min(62, max(1, int(np.ceil(np.log2(bound + 2))))) + 1  # all scores lie in [-2 ** (width - 1), 2 ** (width - 1))
 
-    rows = vectors.groupBy(part(row_parts).alias("row_part")).agg(block("id", "vector").alias("rows"))
-    rows = materialize(rows.select("row_part", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1))).alias("query_part"), "rows"))
+    rows = materialize(vectors.groupBy(part(row_parts).alias("row_part")).agg(block("id", "vector").alias("rows")))
     state = materialize(queries.select("id", "vector", F.lit(-(2 ** (width - 1))).cast("long").alias("low"), F.lit(k).alias("need")))
 
     def scan(state: DataFrame, schema: str, read: Callable) -> DataFrame:
         asked = state.groupBy(part(query_parts).alias("query_part")).agg(block("id", "vector", "low", "need").alias("queries"))
-        asked = asked.select("query_part", F.explode(F.sequence(F.lit(0), F.lit(row_parts - 1))).alias("row_part"), "queries")
+        asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(row_parts - 1))).alias("row_part"), "queries")
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows):
                     query_ids, matrix, low, need = unpack(batch.column(0), i)
                     ids, others = unpack(batch.column(1), i)
-                    found = read(query_ids, low, need, ids, _scores(query_ids, matrix, ids, others))
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], [c.split()[0] for c in schema.split(", ")])
+                    step = max(1, _SCORES_AT_ONCE // len(ids))
+                    for start in range(0, len(query_ids), step):
+                        some = slice(start, start + step)
+                        found = read(query_ids[some], low[some], need[some], ids, _scores(query_ids[some], matrix[some], ids, others))
+                        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], [c.split()[0] for c in schema.split(", ")])
 
-        return asked.join(rows, ["query_part", "row_part"]).select("queries", "rows").mapInArrow(run, schema)
+        return asked.join(rows, "row_part").select("queries", "rows").mapInArrow(run, schema)
 
     while width:
         shift = max(0, width - BITS)

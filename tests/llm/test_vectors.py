@@ -1,7 +1,9 @@
 """Vector searches against brute force, on small made-up tables with odd rows."""
 
 import numpy as np
+import pytest
 
+from strideline.llm import topk
 from strideline.llm.neighbours import fit_index, nearest_neighbours
 from strideline.llm.topk import exact_top_k
 from strideline.llm.vectors import usable_vectors
@@ -29,7 +31,9 @@ def test_unusable_vectors_take_no_part(spark):
     assert nearest_neighbours(empty, empty, 3, fit_index(empty)).count() == 0
 
 
-def test_exact_search_with_ties_and_small_blocks(spark):
+@pytest.mark.parametrize("at_once", [250, 2**21])
+def test_exact_search_with_ties_and_small_blocks(spark, monkeypatch, at_once):
+    monkeypatch.setattr(topk, "_SCORES_AT_ONCE", at_once)
     points = np.floor(table(700, copies=250) * 20).astype(int)
     frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, vector array<long>")
     found = exact_top_k(frame, frame.where("id % 50 = 0"), 10, block_rows=90, block_queries=4).collect()
