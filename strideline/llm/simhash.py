@@ -113,9 +113,15 @@ def spanning_links(prints: np.ndarray, start: int, max_bits: int) -> Iterator[tu
                 outside = outside[~near]
 
 
-def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Links (``a``, ``b``) between distinct ``fingerprint`` values that connect all pairs within ``max_bits``."""
+def near_links(prints: DataFrame, max_bits: int = 3, most: int = 20_000) -> DataFrame:
+    """Links (``a``, ``b``) between distinct ``fingerprint`` values that connect all pairs within ``max_bits``.
+
+    Fingerprints that share a key are compared in one task. If more than
+    ``most`` share it, they are divided into parts of about that size, and each
+    two parts are compared in a task of their own.
+    """
     starts_of = max(1, len(list(chain_keys(np.zeros(1, dtype=np.uint64), max_bits))) // SEGMENTS)
+    found_schema = "kind int, key long, a long, b long"  # a crowded key's fingerprints stand in ``a``, without a ``b``
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,34 +130,49 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
                 columns = [pa.array(np.full(len(values), kind, dtype=np.int32)), pa.array(key.view(np.int64)), batch.column(0)]
                 yield pa.RecordBatch.from_arrays(columns, ["kind", "key", "fingerprint"])
 
-    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, dtype=np.int64)] * 3
-
-        def links(kinds, keys, values) -> pa.RecordBatch:
-            bounds = np.flatnonzero((np.diff(keys) != 0) | (np.diff(kinds) != 0)) + 1
-            bounds = np.concatenate([[0], bounds, [len(keys)]])
-            sizes = np.diff(bounds)
-            pairs = []
-            for i in np.flatnonzero(sizes > 1).tolist():
-                run = values[bounds[i] : bounds[i + 1]].view(np.uint64)
-                pairs.extend(spanning_links(run, int(kinds[bounds[i]]) // starts_of, max_bits))
-            found = np.array(pairs, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
-
-        for batch in batches:
-            columns = [np.concatenate([h, c.to_numpy(zero_copy_only=False)]) for h, c in zip(held, batch.columns)]
-            kinds, keys, values = columns
-            if not len(keys):
-                continue
-            open_from = int(np.argmax((keys == keys[-1]) & (kinds == kinds[-1])))  # the last key may go on in the next batch
-            yield links(kinds[:open_from], keys[:open_from], values[:open_from])
-            held = [c[open_from:] for c in columns]
-        if len(held[0]):
-            yield links(*held)
-
-    keys = prints.select("fingerprint").mapInArrow(keyed, "kind int, key long, fingerprint long")
-    ordered = keys.repartition("kind", "key").sortWithinPartitions("kind", "key")
-    return ordered.mapInArrow(linked, "a long, b long").distinct()
+    def compared(rows: DataFrame, most: float) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = [np.zeros(0, dtype=np.int64)] * 3
+            crowded = None  # a key whose first fingerprints were passed on
+
+            def links(kinds, keys, values) -> Iterator[pa.RecordBatch]:
+                bounds = np.flatnonzero((np.diff(keys) != 0) | (np.diff(kinds) != 0)) + 1
+                bounds = [0, *bounds.tolist(), len(keys)]
+                pairs = []
+                for first, end in zip(bounds, bounds[1:]):
+                    if end - first > most or (end > first and (kinds[first], keys[first]) == crowded):
+                        columns = [pa.array(c[first:end], t) for c, t in zip((kinds, keys, values), (pa.int32(), pa.int64(), pa.int64()))]
+                        yield pa.RecordBatch.from_arrays([*columns, pa.nulls(end - first, pa.int64())], ["kind", "key", "a", "b"])
+                    elif end - first > 1:
+                        pairs.extend(spanning_links(values[first:end].view(np.uint64), int(kinds[first]) // starts_of, max_bits))
+                linked = np.array(pairs, dtype=np.uint64).reshape(-1, 2).view(np.int64)
+                none = [pa.nulls(len(linked), t) for t in (pa.int32(), pa.int64())]
+                yield pa.RecordBatch.from_arrays([*none, pa.array(linked[:, 0]), pa.array(linked[:, 1])], ["kind", "key", "a", "b"])
+
+            for batch in batches:
+                columns = [np.concatenate([h, c.to_numpy(zero_copy_only=False)]) for h, c in zip(held, batch.columns)]
+                kinds, keys, _ = columns
+                if not len(keys):
+                    continue
+                open_from = int(np.argmax((keys == keys[-1]) & (kinds == kinds[-1])))  # the last key may go on in the next batch
+                if len(keys) - open_from > most:
+                    crowded, open_from = (kinds[-1], keys[-1]), len(keys)
+                yield from links(*[c[:open_from] for c in columns])
+                held = [c[open_from:] for c in columns]
+            if len(held[0]):
+                yield from links(*held)
+
+        ordered = rows.select("kind", "key", "fingerprint").repartition("kind", "key").sortWithinPartitions("kind", "key")
+        return ordered.mapInArrow(run, found_schema)
+
+    found = materialize(compared(prints.select("fingerprint").mapInArrow(keyed, "kind int, key long, fingerprint long"), most))
+    crowded = found.where("b is null").select("kind", "key", F.col("a").alias("fingerprint"))
+    sizes = crowded.groupBy("kind", "key").agg(F.greatest(F.lit(2), F.ceil(F.count("*") / most)).cast("int").alias("parts"))
+    own, other = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int"), F.col("other")
+    split = crowded.join(sizes, ["kind", "key"]).withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    two = F.xxhash64("key", F.least("own", other), F.greatest("own", other))
+    split = split.where("own != other").select("kind", two.alias("key"), "fingerprint")
+    return found.where("b is not null").union(compared(split, float("inf"))).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

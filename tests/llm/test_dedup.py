@@ -57,9 +57,10 @@ def test_links_connect_what_brute_force_connects(spark):
     values = np.array(sorted(prints), dtype=np.uint64)
     close = [(int(a), int(b)) for i, a in enumerate(values) for b in values[i + 1 :][np.bitwise_count(a ^ values[i + 1 :]) <= 3]]
     signed = spark.createDataFrame([(int(v),) for v in values.view(np.int64)], "fingerprint long")
-    links = [(r.a % 2**64, r.b % 2**64) for r in near_links(signed, 3).collect()]
-    assert set(map(frozenset, links)) <= set(map(frozenset, close))
-    assert groups(links, prints) == groups(close, prints)
+    for most in (20_000, 7):  # with 7, most keys are too crowded for one task
+        links = [(r.a % 2**64, r.b % 2**64) for r in near_links(signed, 3, most).collect()]
+        assert set(map(frozenset, links)) <= set(map(frozenset, close))
+        assert groups(links, prints) == groups(close, prints)
 
 
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
