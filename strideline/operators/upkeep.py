@@ -19,11 +19,11 @@ def replace_days(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.select(*schemas.METRIC_COLUMNS).unionByName(updates.select(*schemas.METRIC_COLUMNS))
 
 
-def filled_days(metrics: DataFrame, daily_stats: DataFrame, heart_rate: DataFrame, now) -> DataFrame:
-    """The stored days whose steps, calories or maximum heart rate change when taken from the staged tables.
+def fill_days(metrics: DataFrame, daily_stats: DataFrame, heart_rate: DataFrame, now) -> DataFrame:
+    """``metrics`` with steps, calories and maximum heart rate taken from the staged tables.
 
     A missing or NULL staged value leaves the stored one; days that are not
-    stored are not added.
+    stored are not added. ``processed_at`` becomes ``now`` where a value changes.
     """
     staged = {c: f"staged_{c}" for c in [*FROM_DAILY_STATS, "max_heart_rate"]}
     stats = daily_stats.select("user_id", "date", *[F.col(c).alias(staged[c]) for c in FROM_DAILY_STATS])
@@ -33,7 +33,8 @@ def filled_days(metrics: DataFrame, daily_stats: DataFrame, heart_rate: DataFram
     for column, new in staged.items():
         changed = changed | (F.col(new).isNotNull() & ~F.col(new).eqNullSafe(F.col(column)))
     filled = {column: F.coalesce(new, column) for column, new in staged.items()}
-    return joined.where(changed).withColumns({**filled, "processed_at": ntz(now)}).select(*schemas.METRIC_COLUMNS)
+    processed = F.when(changed, ntz(now)).otherwise(F.col("processed_at"))
+    return joined.withColumns({**filled, "processed_at": processed}).select(*schemas.METRIC_COLUMNS)
 
 
 def outdated_days(metrics: DataFrame) -> DataFrame:

@@ -5,35 +5,56 @@ rejected, to find the days it touches, to classify its outcome and to
 summarise the sync. Parsing JSON is the expensive part, so the batch is typed
 once per kind and the narrow typed rows (not the payload text) are kept for
 the duration of the sync.
+
+Each kind is typed in its own way, and a landing table stores them mixed. The
+batch is therefore read once and stored by kind first, so that typing a kind
+reads the payloads of that kind alone.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from strideline.operators import normalize as N
 from strideline.operators import outcomes as O
-from strideline.schemas import BUNDLED_ONLY_KINDS
+from strideline.session import file_system, run_dir
 
 _KEYS = ["fetch_id", "user_id", "date"]
 
+#: How a split batch is stored: by kind if the kind is typed, and apart from those the failed fetches and all other kinds.
+PART, FAILED, OPAQUE = "part", "failed", "opaque"
+TYPED_KINDS = ["activities", *[spec.kind for spec in N.OBJECT_KINDS]]
+
+
+def part_of_fetch() -> Column:
+    """The part of a split batch that a fetch belongs to."""
+    typed = F.when(F.col("kind").isin(TYPED_KINDS), F.col("kind")).otherwise(OPAQUE)
+    return F.when(F.col("error").isNotNull(), FAILED).otherwise(typed)
+
 
 class ParsedBatch:
-    """Typed rows of every kind of one batch, shared by the steps of a sync."""
+    """Typed rows of every kind of one batch, shared by the steps of a sync until :meth:`release`.
 
-    def __init__(self, batch: DataFrame, persist: bool = True):
-        self.batch = batch
+    With ``keep`` false nothing is stored: for a single step that needs one or
+    two kinds.
+    """
+
+    def __init__(self, batch: DataFrame, keep: bool = True):
         self._cached: list[DataFrame] = []
+        self._folder = run_dir(batch.sparkSession, "parsed_batch") if keep else None
+        self.batch = self._split(batch) if keep else batch.withColumn(PART, part_of_fetch())
+        part = lambda name: self.batch.where(F.col(PART) == name)
         self.objects: dict[str, DataFrame] = {}
         for spec in N.OBJECT_KINDS:
-            typed = N.typed_payloads(batch, spec, dedup=False)
+            typed = N.typed_payloads(part(spec.kind), spec, dedup=False)
             raw = F.when(F.col("problem").isNotNull(), F.coalesce(F.to_json(F.col("v")), F.col("payload")))
             self.objects[spec.kind] = self._keep(
-                typed.select(*_KEYS, "kind", "extracted_at", *spec.columns, "problem", "yields", raw.alias("raw")), persist
+                typed.select(*_KEYS, "kind", "extracted_at", *spec.columns, "problem", "yields", raw.alias("raw"))
             )
-        lists = N.activity_payloads(batch, dedup=False)
+        lists = N.activity_payloads(part("activities"), dedup=False)
         self.activity_lists = self._keep(
             lists.select(
                 *_KEYS,
@@ -42,25 +63,31 @@ class ParsedBatch:
                 "problem",
                 (F.size("elements") == 0).alias("empty"),
                 F.when(F.col("problem").isNotNull(), F.coalesce(F.to_json(F.col("v")), F.col("payload"))).alias("raw"),
-            ),
-            persist,
+            )
         )
-        self.activity_elements = self._keep(N.typed_activity_elements(batch, dedup=False), persist)
-        failed = batch.where(F.col("error").isNotNull())
-        self.failed = failed.select(*_KEYS, "kind", "fetched_at", "error")
-        opaque = batch.where(F.col("error").isNull() & (F.col("kind").isin(BUNDLED_ONLY_KINDS) | ~F.col("kind").isin(N.KNOWN_KINDS)))
-        self.opaque = opaque.select(*_KEYS, "kind", "fetched_at", "error", N.parse_json(F.col("payload")).alias("v"))
-
-    def _keep(self, df: DataFrame, persist: bool) -> DataFrame:
-        if persist:
+        self.activity_elements = self._keep(N.typed_activity_elements(part("activities"), dedup=False))
+        self.failed = part(FAILED).select(*_KEYS, "kind", "fetched_at", "error")
+        self.opaque = part(OPAQUE).select(*_KEYS, "kind", "fetched_at", "error", N.parse_json(F.col("payload")).alias("v"))
+
+    def _split(self, batch: DataFrame) -> DataFrame:
+        batch.withColumn(PART, part_of_fetch()).write.partitionBy(PART).parquet(self._folder)
+        return batch.sparkSession.read.schema(StructType([*batch.schema.fields, StructField(PART, StringType())])).parquet(self._folder)
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if self._folder:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self._cached.append(df)
         return df
 
     def release(self) -> None:
+        """Drop the typed rows and the copy of the batch; what was derived from them must be written by then."""
         for df in self._cached:
             df.unpersist()
         self._cached = []
+        if self._folder:
+            fs, folder = file_system(self.batch.sparkSession, self._folder)
+            fs.delete(folder, True)
+            self._folder = None
 
     def normalized(self, kind: str) -> DataFrame:
         """The ``normalize_*`` rows of an object kind (copies of a fetch included)."""

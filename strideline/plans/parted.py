@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strideline.session import file_system
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -67,8 +69,7 @@ class PartedTables:
 
     def file_system(self, path: str) -> tuple:
         """The Hadoop file system of ``path``, and the path as it takes it."""
-        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+        return file_system(self.spark, path)
 
     def exists(self, path: str) -> bool:
         fs, hadoop_path = self.file_system(path)

@@ -134,7 +134,7 @@ def replay_into(raw: DataFrame, warehouse: Warehouse, now, out: str) -> DataFram
     day has seen all that is staged for it, so the stored metrics follow from
     the staged tables.
     """
-    parsed = ParsedBatch(raw)
+    parsed = ParsedBatch(raw.where(F.col("kind").isin("heart_rate", "activities")))
     try:
         hr_rows, act_rows = parsed.normalized("heart_rate"), parsed.activities()
         warehouse.append_new("staged_heart_rate", staging.stage_heart_rate(hr_rows), warehouse.periods_of(raw))
@@ -159,7 +159,7 @@ def replay_runs(raw: DataFrame, warehouse: Warehouse, now, out: str) -> DataFram
     for day in days:
         batch = raw.where(F.to_date("fetched_at") == F.lit(day))
         sync_batch(batch, warehouse, now, summary=False)
-        touched = ParsedBatch(batch, persist=False).touched()
+        touched = ParsedBatch(batch, keep=False).touched()
         written = warehouse.read("daily_metrics").join(touched, ["user_id", "date"], "left_semi")
         staged = warehouse.read("staged_heart_rate").select("user_id", "date")
         written = written.join(staged, ["user_id", "date"], "left_semi")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strideline import schemas
 from strideline.functions.time import ntz
-from strideline.operators import activity_rollup, bundles, compaction, dashboard, metrics, normalize, outcomes, settings, upkeep
+from strideline.operators import activity_rollup, bundles, compaction, dashboard, metrics, normalize, outcomes, settings, staging, upkeep, upsert
 from strideline.plans import change_log, erasure, repair, replay, reports, sync, tables
 from strideline.plans.parsed import ParsedBatch
 from strideline.plans.warehouse import Warehouse
@@ -99,7 +99,7 @@ def backfill_sync(spark: SparkSession, root: str, as_of=reports.AS_OF, days: int
 def rescore_touched_days(spark: SparkSession, root: str, cutoff=RESCORE_CUTOFF) -> DataFrame:
     """Rescore only the user-days touched by fetches from ``cutoff`` on; the typed rows are computed once."""
     out = run_dir(spark, "rescore_touched_days")
-    parsed = ParsedBatch(tables.raw_fetches(spark, root))
+    parsed = ParsedBatch(tables.raw_fetches(spark, root).where(F.col("kind").isin("heart_rate", "activities")))
     try:
         replay.rescore_from(parsed.normalized("heart_rate"), parsed.activities(), cutoff).write.mode("overwrite").parquet(out)
     finally:
@@ -147,17 +147,28 @@ def daily_health_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out).select(*days.columns)
 
 
-def _complete_metrics(spark: SparkSession, root: str, wh: Warehouse, now) -> None:
-    wh.init_metrics(tables.stored_metrics(spark, root))
-    wh.upsert_metrics(reports.daily_metrics(spark, root, now))
-    filled = upkeep.filled_days(wh.read("daily_metrics"), reports.stage_daily_stats(spark, root), reports.stage_heart_rate(spark, root), now)
-    wh.upsert_metrics(filled, upkeep.replace_days)
+def _complete_metrics(parsed: ParsedBatch, wh: Warehouse, now) -> None:
+    """Upsert the daily metrics of a batch and fill what they lack from its staged rows, in one rewrite of the months touched."""
+    heart_rate = staging.stage_heart_rate(parsed.normalized("heart_rate"))
+    stats = staging.stage_daily_stats(parsed.normalized("daily_stats"))
+    scored = metrics.daily_metrics(heart_rate, staging.stage_activities(parsed.activities()), now)
+    merge = lambda stored, updates: upkeep.fill_days(upsert.upsert_daily_metrics(stored, updates), stats, heart_rate, now)
+    wh.merge_days("daily_metrics", scored, merge, wh.periods_of(parsed.batch))
+
+
+def _metric_fetches(spark: SparkSession, root: str) -> DataFrame:
+    return tables.raw_fetches(spark, root).where(F.col("kind").isin("heart_rate", "activities", "daily_stats"))
 
 
 def complete_stored_metrics(spark: SparkSession, root: str, now=reports.NOW) -> DataFrame:
-    """Upsert the daily metrics, then fill steps, calories and maximum heart rate from the staged tables."""
+    """Upsert the daily metrics, with steps, calories and maximum heart rate filled in from the staged tables."""
     wh = _warehouse(spark, "complete_stored_metrics")
-    _complete_metrics(spark, root, wh, now)
+    wh.init_metrics(tables.stored_metrics(spark, root))
+    parsed = ParsedBatch(_metric_fetches(spark, root))
+    try:
+        _complete_metrics(parsed, wh, now)
+    finally:
+        parsed.release()
     return wh.read("daily_metrics")
 
 
@@ -181,9 +192,13 @@ def rescore_store(spark: SparkSession, root: str, now=reports.NOW) -> DataFrame:
 def publish_dashboard(spark: SparkSession, root: str, now=reports.NOW, as_of=reports.AS_OF) -> DataFrame:
     """Sync and complete the stored metrics, stage the activities, and write one dashboard document per wearer."""
     wh = _warehouse(spark, "publish_dashboard")
-    _complete_metrics(spark, root, wh, now)
-    raw = tables.raw_fetches(spark, root)
-    wh.append_new("staged_activities", sync.STAGERS["staged_activities"](raw))
+    wh.init_metrics(tables.stored_metrics(spark, root))
+    parsed = ParsedBatch(_metric_fetches(spark, root))
+    try:
+        _complete_metrics(parsed, wh, now)
+        wh.append_new("staged_activities", staging.stage_activities(parsed.activities(), traced=True))
+    finally:
+        parsed.release()
     documents = dashboard.dashboard_documents(wh.read("daily_metrics"), wh.read("staged_activities"), tables.wearers(spark, root), as_of)
     out = run_dir(spark, "dashboard_documents")
     documents.write.parquet(out)

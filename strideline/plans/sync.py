@@ -34,7 +34,7 @@ STAGERS = {
 
 def touched_days(batch: DataFrame) -> DataFrame:
     """The ``(user_id, date)`` pairs a batch can change: days of heart-rate rows and start days of accepted activities."""
-    return ParsedBatch(batch, persist=False).touched()
+    return ParsedBatch(batch, keep=False).touched()
 
 
 def rescore(heart_rate: DataFrame, activities: DataFrame, touched: DataFrame, now) -> DataFrame:

@@ -15,7 +15,7 @@ adds nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -149,16 +149,17 @@ class Warehouse(PartedTables):
         if self.read("daily_metrics").limit(1).count() == 0:
             self._write(store.select(*schemas.METRIC_COLUMNS), self.path("daily_metrics"), "overwrite", PERIOD)
 
-    def merge_days(self, name: str, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge_days(self, name: str, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], periods: Sequence = ()) -> None:
         """Merge ``updates``, which have a ``date``, into a table kept by period, rewriting only the periods they touch.
 
-        ``merge`` takes the stored rows of those periods and the updates. If the
-        swap is interrupted, the next replacement finishes it first.
+        ``merge`` takes the stored rows of those periods, and of any further
+        ``periods``, and the updates. If the swap is interrupted, the next
+        replacement finishes it first.
         """
         self.finish_interrupted_swaps()
         updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            periods = self._periods(updates)
+            periods = list({*self._periods(updates), *periods})
             if not periods:
                 return
             merged = merge(self._read(name, periods), updates).select(*TABLES[name][0].names)

@@ -66,7 +66,7 @@ def test_filling_keeps_what_the_staged_tables_lack(spark):
     f.add(2, "daily_stats", "2024-03-01", {"totalSteps": 5})
     metrics = stored(spark, (1, DAY, 52, 0, None, None)).selectExpr("* except (total_steps, total_calories)", "7 total_steps", "8 total_calories")
     raw = f.df(spark)
-    filled = upkeep.filled_days(metrics, staging.staged_daily_stats_from(raw), staging.staged_heart_rate_from(raw), T0).collect()
+    filled = upkeep.fill_days(metrics, staging.staged_daily_stats_from(raw), staging.staged_heart_rate_from(raw), T0).collect()
     assert [(r.user_id, r.total_steps, r.total_calories) for r in filled] == [(1, 0, 8)]
 
 

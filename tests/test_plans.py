@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 
 from strideline import schemas
-from strideline.plans import reports
+from strideline.plans import reports, tables
+from strideline.plans.parsed import ParsedBatch
 from strideline.sources.landing import read_payloads
 from strideline.sources.stored import read_stored_metrics
 
@@ -35,6 +36,20 @@ def test_outcomes_read_the_landing_table_once(spark, data_dir, name):
     assert len([line for line in plan.splitlines() if line.startswith("ReadSchema")]) == 1
 
 
+def test_a_sync_reads_each_landed_payload_once(spark, data_dir):
+    raw = tables.raw_fetches(spark, f"{data_dir}/sf0.001")
+    parsed = ParsedBatch(raw)
+    try:
+        steps = [*parsed.objects.values(), parsed.activity_lists, parsed.activity_elements, parsed.opaque, parsed.failed]
+        for step in steps:
+            assert "raw_fetches.parquet" not in _plan(step)
+        sleep = [line for line in _plan(parsed.objects["sleep"]).splitlines() if line.strip().startswith("PartitionFilters")]
+        assert sleep and all("= sleep" in line for line in sleep)
+        assert parsed.batch.count() == raw.count()
+    finally:
+        parsed.release()
+
+
 def test_kind_and_date_filters_reach_the_scan(spark, data_dir):
     df = read_payloads(spark, f"{data_dir}/sf0.001/raw_fetches.parquet", ["sleep"], dt.date(2024, 3, 1), dt.date(2024, 3, 31))
     pushed = [line for line in _plan(df).splitlines() if line.startswith("PushedFilters")]
