@@ -45,10 +45,11 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int
     fit in a long.
 
     Every block of queries meets every block of rows in matrix products of a few
-    queries each. The blocks of rows stay where they are and the queries are sent
-    to each, so no round copies ``vectors``. Each round sums score histograms over all blocks and narrows the interval that
-    holds a query's kth score to one bin, until it is one value; the last round
-    returns what reaches it. A block counts only the bins from its own kth score
+    queries each. Tasks read both kinds of block where they are stored, so no
+    round copies ``vectors``, and no queries pass through the driver. Each round
+    sums score histograms over all blocks and narrows the interval that holds a
+    query's kth score to one bin, until it is one value; the last round returns
+    what reaches it. A block counts only the bins from its own kth score
     up, since the global one cannot lie below, and returns at most ``k`` ties.
     """
     counts = [vectors.count(), queries.count()]
@@ -62,8 +63,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int
     state = materialize(queries.select("id", "vector", F.lit(-(2 ** (width - 1))).cast("long").alias("low"), F.lit(k).alias("need")))
 
     def scan(state: DataFrame, schema: str, read: Callable) -> DataFrame:
-        asked = state.groupBy(part(query_parts).alias("query_part")).agg(block("id", "vector", "low", "need").alias("queries"))
-        asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(row_parts - 1))).alias("row_part"), "queries")
+        asked = materialize(state.groupBy(part(query_parts).alias("query_part")).agg(block("id", "vector", "low", "need").alias("queries")))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -76,7 +76,8 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int
                         found = read(query_ids[some], low[some], need[some], ids, _scores(query_ids[some], matrix[some], ids, others))
                         yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], [c.split()[0] for c in schema.split(", ")])
 
-        return asked.join(rows, "row_part").select("queries", "rows").mapInArrow(run, schema)
+        # A broadcast would gather the blocks of one side on the driver.
+        return rows.crossJoin(asked.hint("shuffle_replicate_nl")).select("queries", "rows").mapInArrow(run, schema)
 
     while width:
         shift = max(0, width - BITS)

@@ -50,6 +50,13 @@ def test_exact_search_returns_all_of_a_small_table(spark):
     assert exact_top_k(frame, frame, 10).count() == 12
 
 
+def test_exact_search_gathers_no_blocks_on_the_driver(spark):
+    frame = spark.createDataFrame([(i, [i, -i]) for i in range(60)], "id long, vector array<long>")
+    found = exact_top_k(frame, frame.where("id % 5 = 0"), 3, block_rows=10, block_queries=4)
+    assert found.count() == 36
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_neighbours_reach_the_recall(spark):
     points = table(3000, copies=900)
     frame = vectors(spark, [*ODD, (8000, [0.0] * 16), *((i, p.tolist()) for i, p in enumerate(points))])
