@@ -1,10 +1,12 @@
 """Plan checks: no Python UDFs, no single-partition exchanges, filters reach the scan, missing tables read as empty."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from strideline import schemas
+from strideline.operators import normalize as N
 from strideline.plans import reports, tables
 from strideline.plans.parsed import ParsedBatch
 from strideline.sources.landing import read_payloads
@@ -68,3 +70,12 @@ def test_projection_reaches_the_scan(spark, data_dir):
 def test_missing_table_reads_empty_and_typed(spark, tmp_path):
     df = read_stored_metrics(spark, str(tmp_path / "absent"))
     assert df.count() == 0 and df.schema == schemas.DAILY_METRICS
+
+
+@pytest.mark.parametrize("spec", N.OBJECT_KINDS, ids=lambda spec: spec.kind)
+def test_typing_a_payload_stays_small_enough_for_the_jvm_to_compile(spark, tmp_path, capsys, spec):
+    spark.createDataFrame([], schemas.RAW_FETCHES).write.parquet(f"{tmp_path}/raw")
+    raw = spark.read.schema(schemas.RAW_FETCHES).parquet(f"{tmp_path}/raw")
+    N.typed_payloads(raw, spec, dedup=False).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
